@@ -79,3 +79,36 @@ def account_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+TRAILING_ACCOUNT_CHANGES_SQL = """
+SELECT * FROM account_info
+WHERE last_modified >= TIMESTAMP '2024-08-01 00:00:00' AND last_modified < TIMESTAMP '2024-11-01 00:00:00'
+"""
+
+REPORTING_YEAR_LAST_SQL = """
+SELECT * EXCLUDE (reporting_year), reporting_year FROM account_info
+"""
+
+QUARTER_OVER_QUARTER_VALUE_SQL = """
+WITH f AS (SELECT reporting_year, reporting_quarter, account_tkn_id,
+                  arg_max(market_value, (last_modified, coalesce(market_value, -1e308), market_value IS NOT NULL))
+                    AS market_value
+           FROM (SELECT *, max(last_modified) OVER (PARTITION BY reporting_year, reporting_quarter, account_tkn_id) AS mx
+                 FROM account_info) WHERE last_modified = mx GROUP BY ALL)
+SELECT a.reporting_year, a.reporting_quarter, a.account_tkn_id, a.market_value, p.market_value AS prev_market_value,
+       a.market_value - p.market_value AS change
+FROM f a LEFT JOIN f p ON p.account_tkn_id = a.account_tkn_id
+  AND p.reporting_year * 4 + p.reporting_quarter = a.reporting_year * 4 + a.reporting_quarter - 1
+"""
+
+ACCOUNT_VERSION_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM account_info),
+t AS (SELECT DISTINCT reporting_year, reporting_quarter, account_tkn_id, last_modified FROM d),
+n AS (SELECT *, lead(last_modified) OVER (PARTITION BY reporting_year, reporting_quarter, account_tkn_id
+                                          ORDER BY last_modified) AS valid_to FROM t)
+SELECT d.* EXCLUDE (last_modified), d.last_modified AS valid_from, n.valid_to, n.valid_to IS NULL AS is_current
+FROM d JOIN n USING (reporting_year, reporting_quarter, account_tkn_id, last_modified)
+"""

@@ -99,3 +99,41 @@ def holding_value_percentiles(spark: SparkSession, data_dir: str, accuracy: int
         "reporting_year", "reporting_quarter", "n", "mean", "min",
         *[F.col("q")[i].alias(n) for i, n in enumerate(names)], "max",
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+CURRENT_HOLDINGS_SQL = """
+SELECT * EXCLUDE (mx) FROM (
+  SELECT *, max(last_modified) OVER (PARTITION BY account_tkn_id, security_id, reporting_year, reporting_quarter) AS mx
+  FROM holdings) WHERE last_modified = mx
+"""
+
+HOLDING_MAXIMA_SQL = """
+SELECT account_tkn_id, security_id, reporting_year, reporting_quarter, max(last_modified) AS last_modified
+FROM holdings GROUP BY ALL
+"""
+
+TIED_HOLDING_VERSIONS_SQL = """
+WITH c AS (""" + CURRENT_HOLDINGS_SQL + """)
+SELECT account_tkn_id, security_id, reporting_year, reporting_quarter, last_modified,
+       count(*) AS tied_rows,
+       count(DISTINCT (as_of_date, quantity, market_value, cost_basis, currency)) AS distinct_values
+FROM c GROUP BY ALL HAVING count(*) >= 2
+"""
+
+HOLDINGS_AS_OF_SQL = """
+SELECT * EXCLUDE (mx) FROM (
+  SELECT *, max(last_modified) OVER (PARTITION BY account_tkn_id, security_id, reporting_year, reporting_quarter) AS mx
+  FROM holdings WHERE last_modified < TIMESTAMP '2024-07-01 00:00:00') WHERE last_modified = mx
+"""
+
+LARGE_2024_POSITIONS_SQL = """
+SELECT * FROM holdings WHERE reporting_year = 2024 AND market_value > 1000000
+"""
+
+DISTINCT_HOLDERS_SQL = """
+SELECT reporting_year, reporting_quarter,
+       count(DISTINCT account_tkn_id)::DOUBLE AS accounts, count(DISTINCT security_id)::DOUBLE AS securities
+FROM holdings GROUP BY ALL
+"""

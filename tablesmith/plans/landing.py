@@ -207,3 +207,133 @@ def snapshot_values(lines: DataFrame, location: str = APX_HOLDINGS_RAW) -> DataF
 def distinct_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct snapshot_date values of the raw holdings snapshots, ascending."""
     return snapshot_values(read_table(spark, data_dir, "landing_lines")).orderBy("snapshot_date")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# tables registered as views under their own names.
+
+NOTES_OR_BLANK_SQL = """
+SELECT path, line_no, coalesce(nullif(string_split(line, '☺')[8], ''), '') AS notes
+FROM landing_lines WHERE starts_with(path, 'raw/apx_holdings/')
+"""
+
+MANAGE_TRANSACTION_AS_INT_SQL = """
+WITH f AS (SELECT path, line_no, nullif(string_split(line, '☺')[5], '') AS raw
+           FROM landing_lines WHERE starts_with(path, 'raw/account_contacts/'))
+SELECT path, line_no, raw,
+       CASE WHEN regexp_full_match(raw, '[0-9]+') THEN TRY_CAST(raw AS INTEGER) ELSE 0 END AS value
+FROM f
+"""
+
+QUANTITY_AS_DOUBLE_SQL = """
+WITH f AS (SELECT path, line_no, nullif(string_split(line, '☺')[3], '') AS raw
+           FROM landing_lines WHERE starts_with(path, 'raw/apx_holdings/'))
+SELECT path, line_no, raw,
+       CASE WHEN regexp_full_match(raw, '(?i)\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)\\s*')
+                THEN TRY_CAST(trim(raw) AS DOUBLE)
+            WHEN regexp_full_match(raw, '(?i)\\s*[+-]?nan\\s*') THEN CAST('nan' AS DOUBLE)
+            ELSE 0.0 END AS value
+FROM f
+"""
+
+LAST_MODIFIED_AS_DATE_SQL = """
+WITH f AS (SELECT path, line_no, nullif(string_split(line, '☺')[6], '') AS raw
+           FROM landing_lines WHERE starts_with(path, 'raw/account_contacts/'))
+SELECT path, line_no, raw,
+       CASE WHEN regexp_matches(raw, '^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+            THEN TRY_CAST(substr(raw, 1, 10) AS DATE) END AS value
+FROM f
+"""
+
+TRADE_DATE_WITH_FORMAT_SQL = """
+WITH f AS (SELECT path, line_no, nullif(string_split(line, '☺')[5], '') AS raw
+           FROM landing_lines WHERE starts_with(path, 'raw/apx_holdings/'))
+SELECT path, line_no, raw,
+       CASE WHEN regexp_full_match(raw, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+            THEN TRY_CAST(substr(raw, 7, 4) || '-' || substr(raw, 1, 2) || '-' || substr(raw, 4, 2) AS DATE) END AS value
+FROM f
+"""
+
+REVIEW_DATE_OR_SENTINEL_SQL = """
+WITH f AS (SELECT path, line_no, nullif(string_split(line, ',')[4], '') AS raw
+           FROM landing_lines WHERE starts_with(path, 'raw/model_targets/') AND line_no > 1)
+SELECT path, line_no, raw,
+       coalesce(CASE WHEN regexp_full_match(raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\\.[0-9]+)?)?)?')
+                     THEN TRY_CAST(substr(raw, 1, 10) AS DATE) END, DATE '1900-01-01') AS value
+FROM f
+"""
+
+RUN_ERRORS_STRIPPED_SQL = """
+SELECT run_id, replace(replace(replace(error_message, chr(10), ''), chr(13), ''), chr(1), '') AS error_message
+FROM activity_runs
+"""
+
+VALIDATE_RAW_LINES_SQL = """
+WITH expected AS (
+  SELECT upper(table_name) AS t, count(DISTINCT column_name)::INTEGER AS n
+  FROM catalog_columns WHERE table_schema = 'dbo' GROUP BY 1),
+counted AS (
+  SELECT path, line_no, 'APX_HOLDINGS' AS t, len(string_split(line, '☺'))::INTEGER AS actual
+  FROM landing_lines WHERE starts_with(path, 'raw/apx_holdings/')
+  UNION ALL
+  SELECT path, line_no, 'ACCOUNT_CONTACTS', len(string_split(line, '☺'))::INTEGER
+  FROM landing_lines WHERE starts_with(path, 'raw/account_contacts/')
+  UNION ALL
+  SELECT path, line_no, 'MODEL_TARGETS',
+         len(string_split(regexp_replace(line, '"([^"]|"")*"', '', 'g'), ','))::INTEGER
+  FROM landing_lines WHERE starts_with(path, 'raw/model_targets/') AND line_no > 1)
+SELECT path, line_no, n AS expected, actual
+FROM counted JOIN expected USING (t) WHERE n <> actual
+"""
+
+LOAD_HISTORY_SQL = """
+WITH l AS (SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, path, line FROM landing_lines)
+SELECT folder,
+       nullif(split_part(folder, '/', 2), '') AS table_name,
+       nullif(regexp_extract(folder, '(^|/)([^/=]+=[^/]*)$', 2), '') AS partition,
+       count(DISTINCT path) AS files, count(*) AS lines,
+       sum(octet_length(encode(line)) + 1)::BIGINT AS bytes
+FROM l GROUP BY folder
+"""
+
+RAW_CONTACTS_SQL = """
+WITH s AS (SELECT string_split(line, '☺') AS a FROM landing_lines WHERE starts_with(path, 'raw/account_contacts/'))
+SELECT nullif(a[1], '') AS _c0, nullif(a[2], '') AS _c1, nullif(a[3], '') AS _c2,
+       nullif(a[4], '') AS _c3, nullif(a[5], '') AS _c4, nullif(a[6], '') AS _c5
+FROM s
+"""
+
+CONTACTS_BOUND_SQL = """
+WITH s AS (SELECT string_split(line, '☺') AS a FROM landing_lines WHERE starts_with(path, 'raw/account_contacts/'))
+SELECT nullif(a[1], '') AS ACCOUNT_TKN_ID, nullif(a[2], '') AS CONTACT_TKN_ID, nullif(a[3], '') AS EMAIL,
+       nullif(a[4], '') AS QTR_REPORT, nullif(a[5], '') AS MANAGE_TRANSACTION, nullif(a[6], '') AS LAST_MODIFIED
+FROM s
+"""
+
+CONTACTS_TYPED_SQL = """
+WITH b AS (""" + CONTACTS_BOUND_SQL + """)
+SELECT ACCOUNT_TKN_ID, CONTACT_TKN_ID, EMAIL, QTR_REPORT,
+       CASE WHEN regexp_full_match(MANAGE_TRANSACTION, '[0-9]+') THEN TRY_CAST(MANAGE_TRANSACTION AS INTEGER) ELSE 0 END
+         AS MANAGE_TRANSACTION,
+       CASE WHEN regexp_matches(LAST_MODIFIED, '^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+            THEN TRY_CAST(substr(LAST_MODIFIED, 1, 10) AS DATE) END AS LAST_MODIFIED
+FROM b
+"""
+
+# Model-target data lines hold no quoted fields, so a plain comma split states them.
+MODEL_TARGETS_BOUND_SQL = """
+WITH s AS (SELECT string_split(line, ',') AS a, regexp_extract(path, 'as_of=([^/]*)/', 1) AS as_of
+           FROM landing_lines WHERE starts_with(path, 'raw/model_targets/') AND line_no > 1)
+SELECT nullif(a[1], '') AS ACCOUNT_TKN_ID, nullif(a[2], '') AS SECURITY_ID, nullif(a[3], '') AS TARGET_WEIGHT,
+       nullif(a[4], '') AS REVIEW_DATE, as_of
+FROM s
+"""
+
+MODEL_TARGETS_OUTPUT_COLUMNS_SQL = """
+SELECT ACCOUNT_TKN_ID, TARGET_WEIGHT, REVIEW_DATE, as_of FROM (""" + MODEL_TARGETS_BOUND_SQL + """)
+"""
+
+DISTINCT_SNAPSHOTS_SQL = """
+SELECT DISTINCT regexp_extract(path, 'snapshot_date=([^/]*)/', 1) AS snapshot_date
+FROM landing_lines WHERE starts_with(path, 'raw/apx_holdings/') ORDER BY 1
+"""

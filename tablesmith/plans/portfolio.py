@@ -236,3 +236,130 @@ def restricted_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("positions"),
         F.sum("value").alias("market_value"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+POSITIONS_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, max(last_modified) OVER (
+      PARTITION BY account_tkn_id, security_id, reporting_year, reporting_quarter) AS mx FROM holdings)
+  WHERE last_modified = mx)
+SELECT account_tkn_id, security_id, reporting_year, reporting_quarter, sum(market_value) AS value
+FROM cur GROUP BY ALL HAVING count(market_value) > 0
+"""
+
+WEIGHTED_POSITIONS_SQL = """
+WITH pos AS (""" + POSITIONS_SQL + """),
+tot AS (SELECT account_tkn_id, reporting_year, reporting_quarter, sum(value) AS total FROM pos GROUP BY ALL)
+SELECT pos.*, CASE WHEN total <> 0 THEN 100.0 * value / total END AS portfolio_weight
+FROM pos JOIN tot USING (account_tkn_id, reporting_year, reporting_quarter)
+"""
+
+TOP_HOLDINGS_SQL = """
+WITH w AS (""" + WEIGHTED_POSITIONS_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY account_tkn_id, reporting_year, reporting_quarter
+                                   ORDER BY portfolio_weight DESC NULLS LAST, security_id) AS weight_rank FROM w)
+SELECT reporting_year, reporting_quarter, account_tkn_id, weight_rank::INTEGER AS weight_rank, r.security_id,
+       s.company_name AS security_name, portfolio_weight
+FROM r LEFT JOIN securities s ON s.id = r.security_id WHERE weight_rank <= 10
+"""
+
+SECTOR_WEIGHTS_SQL = """
+WITH pos AS (""" + POSITIONS_SQL + """),
+tot AS (SELECT account_tkn_id, reporting_year, reporting_quarter, sum(value) AS total FROM pos GROUP BY ALL),
+g AS (SELECT account_tkn_id, reporting_year, reporting_quarter, s.sector_id, sum(value) AS v, count(*) AS positions
+      FROM pos LEFT JOIN securities s ON s.id = pos.security_id GROUP BY ALL)
+SELECT reporting_year, reporting_quarter, account_tkn_id, sector_id, positions,
+       CASE WHEN total <> 0 THEN 100.0 * v / total END AS portfolio_weight
+FROM g JOIN tot USING (account_tkn_id, reporting_year, reporting_quarter)
+"""
+
+COUNTRY_EXPOSURE_SQL = """
+WITH pos AS (""" + POSITIONS_SQL + """),
+tot AS (SELECT account_tkn_id, reporting_year, reporting_quarter, sum(value) AS total FROM pos GROUP BY ALL),
+g AS (SELECT account_tkn_id, reporting_year, reporting_quarter, nullif(lower(trim(s.country)), '') AS country,
+             sum(value) AS v
+      FROM pos LEFT JOIN securities s ON s.id = pos.security_id GROUP BY ALL)
+SELECT reporting_year, reporting_quarter, account_tkn_id, country,
+       CASE WHEN total <> 0 THEN 100.0 * v / total END AS portfolio_weight
+FROM g JOIN tot USING (account_tkn_id, reporting_year, reporting_quarter)
+"""
+
+PORTFOLIO_VALUE_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, max(last_modified) OVER (
+      PARTITION BY account_tkn_id, security_id, reporting_year, reporting_quarter) AS mx FROM holdings)
+  WHERE last_modified = mx),
+k AS (SELECT account_tkn_id, security_id, reporting_year, reporting_quarter,
+             sum(market_value) AS value, count(market_value) AS n, sum(cost_basis) AS cost,
+             sum(CASE WHEN market_value - cost_basis > 0 THEN market_value - cost_basis END) AS gains,
+             sum(CASE WHEN market_value - cost_basis < 0 THEN market_value - cost_basis END) AS losses
+      FROM cur GROUP BY ALL)
+SELECT reporting_year, reporting_quarter, account_tkn_id, count(*) FILTER (WHERE n > 0) AS positions,
+       sum(value) FILTER (WHERE n > 0) AS market_value, sum(cost) AS cost_basis,
+       coalesce(sum(gains), 0.0) AS unrealized_gains, coalesce(sum(losses), 0.0) AS unrealized_losses
+FROM k GROUP BY ALL HAVING count(*) FILTER (WHERE n > 0) > 0
+"""
+
+PORTFOLIO_CHARACTERISTICS_SQL = """
+WITH pos AS (""" + POSITIONS_SQL + """),
+j AS (SELECT pos.*, s.dividend_yield AS dy, s.market_capitalization AS cap
+      FROM pos LEFT JOIN securities s ON s.id = pos.security_id)
+SELECT reporting_year, reporting_quarter, account_tkn_id, count(*) AS number_of_holdings,
+       CASE WHEN sum(value) FILTER (WHERE dy IS NOT NULL) <> 0
+            THEN sum(value * dy) FILTER (WHERE dy IS NOT NULL) / sum(value) FILTER (WHERE dy IS NOT NULL) END
+         AS dividend_yield,
+       CASE WHEN sum(value) FILTER (WHERE cap IS NOT NULL) <> 0
+            THEN sum(value * cap) FILTER (WHERE cap IS NOT NULL) / sum(value) FILTER (WHERE cap IS NOT NULL) END
+         AS weighted_average_cap
+FROM j GROUP BY ALL
+"""
+
+BENCHMARK_ACTIVE_SHARE_SQL = """
+WITH w AS (""" + WEIGHTED_POSITIONS_SQL + """),
+ai AS (SELECT * FROM (SELECT *, max(last_modified) OVER (
+         PARTITION BY reporting_year, reporting_quarter, account_tkn_id) AS mx FROM account_info)
+       WHERE last_modified = mx),
+b AS (SELECT account_tkn_id, reporting_year, reporting_quarter, min(benchmark_long_name) AS name FROM ai GROUP BY ALL),
+idx AS (SELECT DISTINCT index_long_name FROM index_constituents),
+bm AS (SELECT b.account_tkn_id, b.reporting_year, b.reporting_quarter, idx.index_long_name AS benchmark
+       FROM b JOIN idx ON lower(trim(regexp_replace(b.name, '\\s+', ' ', 'g')))
+                        = lower(trim(regexp_replace(idx.index_long_name, '\\s+', ' ', 'g')))),
+iw AS (SELECT index_long_name, security_id, sum(weight) AS bw FROM index_constituents
+       WHERE weight IS NOT NULL GROUP BY ALL),
+pairs AS (
+  SELECT bm.*, w.security_id, w.portfolio_weight AS pw, coalesce(iw.bw, 0) AS bw
+  FROM bm JOIN w USING (account_tkn_id, reporting_year, reporting_quarter)
+  LEFT JOIN iw ON iw.index_long_name = bm.benchmark AND iw.security_id = w.security_id
+  UNION ALL
+  SELECT bm.*, iw.security_id, 0 AS pw, iw.bw
+  FROM bm JOIN iw ON iw.index_long_name = bm.benchmark
+  WHERE EXISTS (SELECT 1 FROM w WHERE w.account_tkn_id = bm.account_tkn_id AND w.reporting_year = bm.reporting_year
+                AND w.reporting_quarter = bm.reporting_quarter)
+    AND NOT EXISTS (SELECT 1 FROM w WHERE w.account_tkn_id = bm.account_tkn_id AND w.reporting_year = bm.reporting_year
+                    AND w.reporting_quarter = bm.reporting_quarter AND w.security_id = iw.security_id))
+SELECT reporting_year, reporting_quarter, account_tkn_id, benchmark, 0.5 * sum(abs(pw - bw)) AS active_share
+FROM pairs GROUP BY ALL
+"""
+
+RESTRICTION_CLOSURE_SQL = """
+WITH RECURSIVE walk(restriction_id, ancestor_id, depth) AS (
+  SELECT id, id, 0 FROM restrictions
+  UNION
+  SELECT w.restriction_id, r.parent_restriction_id, w.depth + 1
+  FROM walk w JOIN restrictions r ON r.id = w.ancestor_id
+  WHERE r.parent_restriction_id IN (SELECT id FROM restrictions)
+    AND w.depth < (SELECT count(*) FROM restrictions))
+SELECT restriction_id, ancestor_id, min(depth)::INTEGER AS depth FROM walk GROUP BY ALL
+"""
+
+RESTRICTED_HOLDINGS_SQL = """
+WITH clo AS (""" + RESTRICTION_CLOSURE_SQL + """),
+under AS (SELECT DISTINCT l.security_id, clo.ancestor_id AS restriction_id
+          FROM security_restrictions l JOIN clo ON clo.restriction_id = l.restriction_id),
+pos AS (""" + POSITIONS_SQL + """)
+SELECT u.restriction_id, reporting_year, reporting_quarter, count(DISTINCT account_tkn_id) AS accounts,
+       count(*) AS positions, sum(value) AS market_value
+FROM pos JOIN under u USING (security_id) GROUP BY ALL
+"""

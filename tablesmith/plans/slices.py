@@ -177,3 +177,65 @@ def copy_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(secs).alias("mean_seconds"),
         F.max("attempt").alias("max_attempt"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+HOLDING_QUARTER_SLICES_SQL = """
+WITH k AS (SELECT holding_id, last_modified AS ts,
+                  (datediff('month', TIMESTAMP '2022-01-01', last_modified - INTERVAL 12 DAY)) AS m FROM holdings),
+k2 AS (SELECT holding_id, ts,
+              CASE WHEN ts - INTERVAL 12 DAY < TIMESTAMP '2022-01-01' + to_months(m) THEN m - 1 ELSE m END AS m FROM k),
+k3 AS (SELECT holding_id, floor(m / 3)::INTEGER AS q FROM k2)
+SELECT holding_id, TIMESTAMP '2022-01-01' + to_months(q * 3) + INTERVAL 12 DAY AS slice_start,
+       TIMESTAMP '2022-01-01' + to_months(q * 3 + 3) + INTERVAL 12 DAY AS slice_end
+FROM k3
+"""
+
+FAILED_RUNS_SQL = """
+WITH f AS (SELECT DISTINCT factory_name, dataset_name, slice_start, slice_end FROM data_slices
+           WHERE state = 'Failed' AND slice_start >= TIMESTAMP '2024-07-01' - INTERVAL 92 DAY
+             AND slice_start < TIMESTAMP '2024-07-01')
+SELECT run_id, r.slice_start, r.slice_end, error_message, activity_name, pipeline_name
+FROM activity_runs r
+WHERE status = 'Failed' AND run_start >= TIMESTAMP '2024-07-01' - INTERVAL 92 DAY
+  AND EXISTS (SELECT 1 FROM f WHERE f.factory_name = r.factory_name AND f.dataset_name = r.dataset_name
+              AND f.slice_start = r.slice_start AND f.slice_end = r.slice_end)
+"""
+
+LATEST_FAILED_SLICE_SQL = """
+SELECT factory_name, dataset_name, arg_max(slice_start, (slice_end, slice_start)) AS slice_start,
+       max(slice_end) AS slice_end
+FROM data_slices
+WHERE state = 'Failed' AND slice_start >= TIMESTAMP '2024-06-01' AND slice_end <= TIMESTAMP '2024-07-01'
+GROUP BY ALL
+"""
+
+_WINDOW_SLICES_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY factory_name, dataset_name, slice_start) AS rn
+               FROM data_slices WHERE slice_start >= TIMESTAMP '2024-10-01' AND slice_end <= TIMESTAMP '2025-01-01')
+WHERE rn = 1
+"""
+
+RERUN_CANDIDATES_SQL = """
+SELECT factory_name, dataset_name, slice_start, slice_end, state, sub_state FROM (""" + _WINDOW_SLICES_SQL + """)
+WHERE sub_state IS NULL OR sub_state <> 'ScheduledTime'
+"""
+
+SLICE_STATUS_SQL = """
+SELECT factory_name, dataset_name, count(*) AS slices,
+       CASE WHEN bool_or(state = 'Failed') THEN 'Failed' WHEN bool_and(state = 'Ready') THEN 'Ready'
+            ELSE 'Pending' END AS status
+FROM (""" + _WINDOW_SLICES_SQL + """) GROUP BY ALL
+"""
+
+COPY_RUN_STATS_SQL = """
+SELECT factory_name, pipeline_name, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'Succeeded') AS succeeded,
+       count(*) FILTER (WHERE status = 'Failed') AS failed,
+       count(*) FILTER (WHERE status = 'InProgress') AS in_progress,
+       (count(*) FILTER (WHERE status = 'Failed'))::DOUBLE / count(*) AS failure_rate,
+       avg(epoch_us(run_end) - epoch_us(run_start)) / 1e6 AS mean_seconds,
+       max(attempt) AS max_attempt
+FROM activity_runs GROUP BY ALL
+"""
