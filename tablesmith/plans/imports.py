@@ -83,3 +83,28 @@ def load_account_info(spark: SparkSession, data_dir: str) -> DataFrame:
     if result.status != "cooked":
         raise RuntimeError(f"cooking account_info {result.status}: {result.message}")
     return read_orc(spark, result.location, spark.table(result.table_name).schema)
+
+
+# Reference SQL (DuckDB dialect) stating what load_account_info returns.
+
+LOAD_ACCOUNT_INFO_SQL = """
+WITH d AS (SELECT *, strftime(last_modified, '%Y-%m-%d %H:%M:%S.%f') AS lm_text,
+                  max(strftime(last_modified, '%Y-%m-%d %H:%M:%S.%f'))
+                    OVER (PARTITION BY reporting_year, reporting_quarter, account_tkn_id) AS mx
+           FROM account_info)
+SELECT reporting_quarter AS REPORTING_QUARTER, CAST(account_tkn_id AS VARCHAR) AS ACCOUNT_TKN_ID,
+       nullif(replace(replace(replace(account_short_name, chr(10), ''), chr(13), ''), chr(1), ''), '')
+         AS ACCOUNT_SHORT_NAME,
+       nullif(replace(replace(replace(account_long_name, chr(10), ''), chr(13), ''), chr(1), ''), '')
+         AS ACCOUNT_LONG_NAME,
+       coalesce(market_value, 0.0) AS MARKET_VALUE, coalesce(cost_basis, 0.0) AS COST_BASIS,
+       coalesce(net_gains, 0.0) AS NET_GAINS,
+       nullif(replace(replace(replace(benchmark_long_name, chr(10), ''), chr(13), ''), chr(1), ''), '')
+         AS BENCHMARK_LONG_NAME,
+       CASE WHEN is_taxable THEN 'true' WHEN NOT is_taxable THEN 'false' END AS IS_TAXABLE,
+       CASE WHEN is_international THEN 'true' WHEN NOT is_international THEN 'false' END AS IS_INTERNATIONAL,
+       nullif(replace(replace(replace(custodian_account_id, chr(10), ''), chr(13), ''), chr(1), ''), '')
+         AS CUSTODIAN_ACCOUNT_ID,
+       CAST(last_modified AS DATE) AS LAST_MODIFIED, reporting_year AS REPORTING_YEAR
+FROM d WHERE lm_text = mx
+"""

@@ -128,3 +128,105 @@ def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("cooked_rows", F.lit(0)).cast("bigint").alias("cooked_rows"),
         (F.col("raw_lines") - F.coalesce("cooked_rows", F.lit(0))).cast("bigint").alias("superseded"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the cook jobs above return.
+
+COOKED_CONTACTS_SQL = """
+WITH s AS (SELECT string_split(line, '☺') AS a FROM landing_lines WHERE starts_with(path, 'raw/account_contacts/')),
+b AS (SELECT nullif(a[1], '') AS ACCOUNT_TKN_ID, nullif(a[2], '') AS CONTACT_TKN_ID, nullif(a[3], '') AS EMAIL,
+             nullif(a[4], '') AS QTR_REPORT, nullif(a[5], '') AS MANAGE_TRANSACTION, nullif(a[6], '') AS LAST_MODIFIED
+      FROM s),
+r AS (SELECT *, max(coalesce(LAST_MODIFIED, 'None')) OVER (PARTITION BY ACCOUNT_TKN_ID, CONTACT_TKN_ID) AS mx FROM b)
+SELECT ACCOUNT_TKN_ID, CONTACT_TKN_ID, EMAIL, QTR_REPORT,
+       CASE WHEN regexp_full_match(MANAGE_TRANSACTION, '[0-9]+') THEN TRY_CAST(MANAGE_TRANSACTION AS INTEGER) ELSE 0 END
+         AS MANAGE_TRANSACTION,
+       CASE WHEN regexp_matches(LAST_MODIFIED, '^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+            THEN TRY_CAST(substr(LAST_MODIFIED, 1, 10) AS DATE) END AS LAST_MODIFIED
+FROM r WHERE coalesce(LAST_MODIFIED, 'None') = mx
+"""
+
+COOKED_SNAPSHOTS_SQL = """
+WITH s AS (SELECT string_split(line, '☺') AS a, regexp_extract(path, 'snapshot_date=([^/]*)/', 1) AS snapshot_date
+           FROM landing_lines WHERE starts_with(path, 'raw/apx_holdings/')),
+b AS (SELECT nullif(a[1], '') AS PORTFOLIO_CODE, nullif(a[2], '') AS SECURITY_ID, nullif(a[3], '') AS QUANTITY,
+             nullif(a[4], '') AS MARKET_VALUE, nullif(a[5], '') AS TRADE_DATE, nullif(a[6], '') AS ROW_VERSION,
+             nullif(a[7], '') AS PRICE_SOURCE, nullif(a[8], '') AS NOTES, snapshot_date FROM s),
+r AS (SELECT *, max(coalesce(ROW_VERSION, 'None')) OVER (PARTITION BY snapshot_date, PORTFOLIO_CODE, SECURITY_ID) AS mx
+      FROM b)
+SELECT PORTFOLIO_CODE, SECURITY_ID,
+       CASE WHEN regexp_full_match(QUANTITY, '(?i)\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)\\s*')
+                THEN TRY_CAST(trim(QUANTITY) AS DOUBLE)
+            WHEN regexp_full_match(QUANTITY, '(?i)\\s*[+-]?nan\\s*') THEN CAST('nan' AS DOUBLE)
+            ELSE 0.0 END AS QUANTITY,
+       MARKET_VALUE,
+       CASE WHEN regexp_full_match(TRADE_DATE, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+            THEN TRY_CAST(substr(TRADE_DATE, 7, 4) || '-' || substr(TRADE_DATE, 1, 2) || '-' || substr(TRADE_DATE, 4, 2)
+                          AS DATE) END AS TRADE_DATE,
+       ROW_VERSION, PRICE_SOURCE, NOTES, snapshot_date
+FROM r WHERE coalesce(ROW_VERSION, 'None') = mx
+"""
+
+COOKED_MODEL_TARGETS_SQL = """
+WITH s AS (SELECT string_split(line, ',') AS a, regexp_extract(path, 'as_of=([^/]*)/', 1) AS as_of
+           FROM landing_lines WHERE starts_with(path, 'raw/model_targets/') AND line_no > 1),
+b AS (SELECT nullif(a[1], '') AS ACCOUNT_TKN_ID, nullif(a[3], '') AS TARGET_WEIGHT, nullif(a[4], '') AS REVIEW_DATE,
+             as_of FROM s)
+SELECT ACCOUNT_TKN_ID,
+       CASE WHEN regexp_full_match(TARGET_WEIGHT, '(?i)\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)\\s*')
+                THEN TRY_CAST(trim(TARGET_WEIGHT) AS DOUBLE)
+            WHEN regexp_full_match(TARGET_WEIGHT, '(?i)\\s*[+-]?nan\\s*') THEN CAST('nan' AS DOUBLE)
+            ELSE 0.0 END AS TARGET_WEIGHT,
+       CASE WHEN regexp_matches(REVIEW_DATE, '^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+            THEN TRY_CAST(substr(REVIEW_DATE, 1, 10) AS DATE) END AS REVIEW_DATE,
+       as_of
+FROM b
+"""
+
+SNAPSHOT_RECONCILIATION_SQL = """
+WITH raw AS (SELECT regexp_extract(path, 'snapshot_date=([^/]*)/', 1) AS snapshot_date, count(*) AS raw_lines,
+                    count(DISTINCT (nullif(string_split(line, '☺')[1], ''), nullif(string_split(line, '☺')[2], '')))
+                      AS keys
+             FROM landing_lines WHERE starts_with(path, 'raw/apx_holdings/') GROUP BY 1),
+cooked AS (SELECT snapshot_date, count(*) AS cooked_rows FROM (""" + COOKED_SNAPSHOTS_SQL + """) GROUP BY 1)
+SELECT snapshot_date, raw_lines, keys, coalesce(cooked_rows, 0) AS cooked_rows,
+       raw_lines - coalesce(cooked_rows, 0) AS superseded
+FROM raw LEFT JOIN cooked USING (snapshot_date)
+"""
+
+REGISTERED_SNAPSHOT_PARTITIONS_SQL = """
+SELECT DISTINCT 'snapshot_date=' || regexp_extract(path, 'snapshot_date=([^/]*)/', 1) AS partition
+FROM landing_lines WHERE starts_with(path, 'raw/apx_holdings/')
+"""
+
+REGISTERED_SNAPSHOT_COLUMNS_SQL = """
+WITH c AS (SELECT DISTINCT column_name, ordinal_position, data_type FROM catalog_columns
+           WHERE table_schema = 'dbo' AND upper(table_name) = 'APX_HOLDINGS')
+SELECT ordinal_position::INTEGER AS position, column_name AS col_name,
+       CASE WHEN data_type IN ('datetime', 'datetime2') THEN 'date' WHEN data_type = 'int' THEN 'int'
+            WHEN data_type IN ('float', 'double') THEN 'double' ELSE 'string' END AS data_type,
+       false AS is_partition
+FROM c
+UNION ALL
+SELECT (SELECT count(*) FROM c)::INTEGER + 1, 'snapshot_date', 'string', true
+"""
+
+COOK_ALL_SQL = """
+WITH m AS (SELECT lower(catalog_table) AS catalog_table, lower(trim(load_type)) AS load_type, target_location_raw,
+                  upper(coalesce(source_table, catalog_table)) AS n1,
+                  upper(coalesce(source_database, '') || '_' || coalesce(source_table, catalog_table)) AS n2,
+                  upper(catalog_table) AS n3 FROM load_manifest),
+has_meta AS (SELECT DISTINCT m.catalog_table FROM m JOIN catalog_columns c
+             ON c.table_schema = 'dbo' AND upper(c.table_name) IN (m.n1, m.n2, m.n3)),
+has_raw AS (SELECT DISTINCT m.catalog_table FROM m JOIN landing_lines l
+            ON starts_with(l.path, rtrim(m.target_location_raw, '/') || '/')),
+counts AS (SELECT 'account_contacts' AS catalog_table, count(*) AS n FROM (""" + COOKED_CONTACTS_SQL + """)
+           UNION ALL SELECT 'apx_holdings', count(*) FROM (""" + COOKED_SNAPSHOTS_SQL + """)
+           UNION ALL SELECT 'model_targets', count(*) FROM (""" + COOKED_MODEL_TARGETS_SQL + """))
+SELECT m.catalog_table, m.load_type,
+       CASE WHEN hm.catalog_table IS NULL THEN 'skipped' WHEN hr.catalog_table IS NULL THEN 'failed' ELSE 'cooked' END
+         AS status,
+       CASE WHEN hm.catalog_table IS NOT NULL AND hr.catalog_table IS NOT NULL THEN counts.n END AS rows_written
+FROM m LEFT JOIN has_meta hm USING (catalog_table) LEFT JOIN has_raw hr USING (catalog_table)
+LEFT JOIN counts USING (catalog_table)
+"""

@@ -58,3 +58,31 @@ def restrictions_raw_round_trip(spark: SparkSession, data_dir: str) -> DataFrame
     path = f"{new_work_dir(spark, 'raw')}/restrictions"
     write_raw(src, path)
     return read_raw(spark, path, src.columns)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+ACCOUNT_VIEW_SQL = """
+WITH d AS (SELECT DISTINCT * FROM account_info WHERE last_modified < TIMESTAMP '2025-01-01'),
+l AS (SELECT *, max(last_modified) OVER (PARTITION BY reporting_year, reporting_quarter, account_tkn_id) AS mx FROM d)
+SELECT account_tkn_id, market_value, cost_basis, net_gains, last_modified,
+       reporting_year::VARCHAR || 'Q' || reporting_quarter::VARCHAR AS reportingperiod
+FROM l WHERE last_modified = mx
+"""
+
+SECURITIES_COPY_SCAN_SQL = """
+SELECT id, company_name, country, market_capitalization, dividend_yield, pe_ratio, pb_ratio, sedol, cusip, ticker,
+       sector_id, sedol_chk, ticker_region, isin, cusip_chk
+FROM securities
+"""
+
+RESTRICTIONS_RAW_ROUND_TRIP_SQL = """
+SELECT CAST(id AS VARCHAR) AS id,
+       nullif(replace(replace(replace(name, chr(10), ''), chr(13), ''), chr(1), ''), '') AS name,
+       nullif(replace(replace(replace(description, chr(10), ''), chr(13), ''), chr(1), ''), '') AS description,
+       CAST(parent_restriction_id AS VARCHAR) AS parent_restriction_id,
+       CAST(restriction_category_id AS VARCHAR) AS restriction_category_id,
+       nullif(replace(replace(replace(internal_name, chr(10), ''), chr(13), ''), chr(1), ''), '') AS internal_name,
+       CASE WHEN has_related THEN 'true' WHEN NOT has_related THEN 'false' END AS has_related
+FROM restrictions
+"""
