@@ -41,10 +41,10 @@ class ManagedTable:
         return f"{quote_identifier(self.database)}.{quote_identifier(self.table)}"
 
     def exists(self, spark: SparkSession) -> bool:
-        return spark.catalog.tableExists(self.table, self.database)
+        return spark.catalog.tableExists(f"{self.database}.{self.table}")
 
     def partition_column(self, spark: SparkSession) -> str | None:
-        cols = [c.name for c in spark.catalog.listColumns(self.table, self.database) if c.isPartition]
+        cols = [c.name for c in spark.catalog.listColumns(f"{self.database}.{self.table}") if c.isPartition]
         return cols[0] if cols else None
 
     def read(self, spark: SparkSession) -> DataFrame:
