@@ -17,8 +17,9 @@ def ancestor_closure(
     Breadth-first: each round joins the newest pairs to the parent edges and
     keeps only pairs not seen before, so cycles end and the first depth found
     is the least.  A walk stops at a NULL parent or at a parent id with no node
-    row.  Each round's result is checkpointed to the shared checkpoint folder
-    so the plan's lineage stays one round long however deep the hierarchy is.
+    row.  Each round's new pairs are checkpointed to the shared checkpoint
+    folder, so no round recomputes an earlier one however deep the hierarchy
+    is; the result is the union of the rounds.
     Output columns: ``node_id``, ``ancestor_id``, ``depth``.
     """
     known = nodes.select(F.col(id_col).alias("__known")).distinct()
@@ -31,22 +32,21 @@ def ancestor_closure(
     base = nodes.select(
         F.col(id_col).alias("node_id"), F.col(id_col).alias("ancestor_id"), F.lit(0).alias("depth")
     ).distinct()
-    closure = base.checkpoint()
-    frontier = closure
+    seen = base.checkpoint()
+    frontier = seen
     depth = 0
-    while True:
+    while max_depth is None or depth < max_depth:
         depth += 1
-        if max_depth is not None and depth > max_depth:
-            break
         step = (
             frontier.join(edges, frontier["ancestor_id"] == edges["child"], "inner")
             .select("node_id", F.col("parent").alias("ancestor_id"))
             .distinct()
         )
-        new = step.join(closure, ["node_id", "ancestor_id"], "left_anti").withColumn("depth", F.lit(depth))
-        new = new.checkpoint()
+        new = step.join(seen.select("node_id", "ancestor_id"), ["node_id", "ancestor_id"], "left_anti")
+        new = new.withColumn("depth", F.lit(depth)).checkpoint()
         if new.isEmpty():
             break
-        closure = closure.unionByName(new).checkpoint()
+        # each round's pairs are materialized once; the union only lists them
+        seen = seen.unionByName(new)
         frontier = new
-    return closure
+    return seen
