@@ -81,6 +81,15 @@ def account_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def current_reporting_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest reporting year and quarter present in the account figures."""
+    latest = F.max(F.struct("reporting_year", "reporting_quarter")).alias("p")
+    return account_info(spark, data_dir).agg(latest).select(
+        F.col("p.reporting_year").alias("reporting_year"), F.col("p.reporting_quarter").alias("reporting_quarter")
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 TRAILING_ACCOUNT_CHANGES_SQL = """
@@ -112,3 +121,8 @@ n AS (SELECT *, lead(last_modified) OVER (PARTITION BY reporting_year, reporting
 SELECT d.* EXCLUDE (last_modified), d.last_modified AS valid_from, n.valid_to, n.valid_to IS NULL AS is_current
 FROM d JOIN n USING (reporting_year, reporting_quarter, account_tkn_id, last_modified)
 """
+
+CURRENT_REPORTING_PERIOD_SQL = """
+SELECT reporting_year, reporting_quarter FROM account_info
+ORDER BY reporting_year DESC, reporting_quarter DESC LIMIT 1
+"""

@@ -238,6 +238,123 @@ def restricted_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def _benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account-quarter, its matched benchmark index name (``benchmark``)."""
+    bench = account_benchmarks(read_table(spark, data_dir, "account_info")).filter(
+        F.col("benchmark_long_name").isNotNull()
+    )
+    names = read_table(spark, data_dir, "index_constituents").select("index_long_name").distinct()
+    names = names.select("index_long_name", normalized_name("index_long_name").alias("__norm"))
+    return bench.withColumn("__norm", normalized_name("benchmark_long_name")).join(
+        broadcast_if_small(names), "__norm"
+    ).select(*ACCOUNT_QUARTER, F.col("index_long_name").alias("benchmark"))
+
+
+def _index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per index and security, the sum of its non-NULL weights (``bench_weight``)."""
+    ic = read_table(spark, data_dir, "index_constituents").filter(F.col("weight").isNotNull())
+    return ic.groupBy(F.col("index_long_name").alias("benchmark"), "security_id").agg(
+        F.sum("weight").alias("bench_weight")
+    )
+
+
+def sector_weights_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account-quarter and sector: portfolio weight next to the benchmark's.
+
+    Rows cover sectors held or present in the account's benchmark; a side
+    without the sector counts 0.  Account-quarters without a matched benchmark
+    get NULL benchmark weights.  The benchmark side is aggregated per index and
+    sector first (bounded by the index table) and joined per account-quarter.
+    """
+    keys = (*ACCOUNT_QUARTER, "sector_id")
+    held = sector_weights(spark, data_dir).select(*[F.col(c).alias(f"h_{c}") for c in keys], "portfolio_weight")
+    sectors = _securities(spark, data_dir, "sector_id")
+    index_sectors = (
+        _index_weights(spark, data_dir).join(sectors, "security_id", "left")
+        .groupBy("benchmark", "sector_id").agg(F.sum("bench_weight").alias("benchmark_weight"))
+    )
+    accounts = (
+        held.select(*[F.col(f"h_{c}").alias(c) for c in ACCOUNT_QUARTER]).distinct()
+        .join(_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER), "left")
+    )
+    bench_side = accounts.join(broadcast_if_small(index_sectors), "benchmark").select(
+        *[F.col(c).alias(f"b_{c}") for c in keys], "benchmark_weight"
+    )
+    cond = [F.col(f"h_{c}") == F.col(f"b_{c}") for c in ACCOUNT_QUARTER]
+    cond.append(F.col("h_sector_id").eqNullSafe(F.col("b_sector_id")))
+    joined = held.join(bench_side, cond, "full_outer").select(
+        *[F.coalesce(F.col(f"h_{c}"), F.col(f"b_{c}")).alias(c) for c in keys], "portfolio_weight", "benchmark_weight"
+    )
+    out = joined.join(accounts, list(ACCOUNT_QUARTER))
+    return out.select(
+        "reporting_year", "reporting_quarter", "account_tkn_id", "sector_id",
+        F.coalesce(F.col("portfolio_weight"), F.lit(0.0)).alias("portfolio_weight"),
+        F.when(F.col("benchmark").isNotNull(), F.coalesce(F.col("benchmark_weight"), F.lit(0.0)))
+        .alias("benchmark_weight"),
+    )
+
+
+def top_holdings_vs_benchmark(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """Top holdings with the security's weight in the account's benchmark.
+
+    0 when the security is not in the benchmark; NULL without a matched
+    benchmark.
+    """
+    top = top_holdings(spark, data_dir, top_n)
+    with_bench = top.join(_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER), "left")
+    weights = broadcast_if_small(_index_weights(spark, data_dir))
+    out = with_bench.join(weights, ["benchmark", "security_id"], "left")
+    bw = F.when(F.col("benchmark").isNotNull(), F.coalesce(F.col("bench_weight"), F.lit(0.0)))
+    return out.select(
+        "reporting_year", "reporting_quarter", "account_tkn_id", "weight_rank", "security_id", "security_name",
+        "portfolio_weight", bw.alias("benchmark_weight"),
+    )
+
+
+def benchmark_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account-quarter with a matched benchmark: the index's holdings count,
+    weight-weighted dividend yield and weight-weighted market capitalization.
+
+    Computed once per index (a reference-sized table), then joined to the
+    account-quarters.
+    """
+    w = _index_weights(spark, data_dir).join(
+        _securities(spark, data_dir, "dividend_yield", "market_capitalization"), "security_id", "left"
+    )
+    per_index = w.groupBy("benchmark").agg(
+        F.count(F.lit(1)).alias("benchmark_number_of_holdings"),
+        _weighted("bench_weight", "dividend_yield").alias("benchmark_dividend_yield"),
+        _weighted("bench_weight", "market_capitalization").alias("benchmark_weighted_average_cap"),
+    )
+    held = positions(read_table(spark, data_dir, "holdings")).select(*ACCOUNT_QUARTER).distinct()
+    accounts = held.join(_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER))
+    return accounts.join(broadcast_if_small(per_index), "benchmark").select(
+        "reporting_year", "reporting_quarter", "account_tkn_id", "benchmark",
+        "benchmark_number_of_holdings", "benchmark_dividend_yield", "benchmark_weighted_average_cap",
+    )
+
+
+def account_restriction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account-quarter with positions: how many positions are in restricted
+    securities (linked to any known restriction) and whether any are."""
+    known = read_table(spark, data_dir, "restrictions").select(F.col("id").alias("restriction_id"))
+    restricted = (
+        read_table(spark, data_dir, "security_restrictions")
+        .join(known, "restriction_id", "left_semi")
+        .select("security_id").distinct()
+        .withColumn("__r", F.lit(1))
+    )
+    pos = positions(read_table(spark, data_dir, "holdings"))
+    flagged = pos.join(broadcast_if_small(restricted), "security_id", "left")
+    return flagged.groupBy(*ACCOUNT_QUARTER).agg(
+        F.count("__r").alias("restricted_positions")
+    ).select(
+        "reporting_year", "reporting_quarter", "account_tkn_id", "restricted_positions",
+        (F.col("restricted_positions") > 0).alias("has_restriction"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 POSITIONS_SQL = """
@@ -363,3 +480,72 @@ SELECT u.restriction_id, reporting_year, reporting_quarter, count(DISTINCT accou
        count(*) AS positions, sum(value) AS market_value
 FROM pos JOIN under u USING (security_id) GROUP BY ALL
 """
+
+_BENCHMARKS_SQL = """
+SELECT b.account_tkn_id, b.reporting_year, b.reporting_quarter, idx.index_long_name AS benchmark
+FROM (SELECT account_tkn_id, reporting_year, reporting_quarter, min(benchmark_long_name) AS name
+      FROM (SELECT *, max(last_modified) OVER (PARTITION BY reporting_year, reporting_quarter, account_tkn_id) AS mx
+            FROM account_info) WHERE last_modified = mx GROUP BY ALL) b
+JOIN (SELECT DISTINCT index_long_name FROM index_constituents) idx
+  ON lower(trim(regexp_replace(b.name, '\\s+', ' ', 'g'))) = lower(trim(regexp_replace(idx.index_long_name, '\\s+', ' ', 'g')))
+"""
+
+_INDEX_WEIGHTS_SQL = """
+SELECT index_long_name AS benchmark, security_id, sum(weight) AS bw FROM index_constituents
+WHERE weight IS NOT NULL GROUP BY ALL
+"""
+
+SECTOR_WEIGHTS_VS_BENCHMARK_SQL = """
+WITH held AS (SELECT reporting_year, reporting_quarter, account_tkn_id, sector_id, portfolio_weight
+              FROM (""" + SECTOR_WEIGHTS_SQL + """)),
+acc AS (SELECT h.*, bm.benchmark FROM (SELECT DISTINCT reporting_year, reporting_quarter, account_tkn_id FROM held) h
+        LEFT JOIN (""" + _BENCHMARKS_SQL + """) bm USING (reporting_year, reporting_quarter, account_tkn_id)),
+isec AS (SELECT w.benchmark, s.sector_id, sum(w.bw) AS bw
+         FROM (""" + _INDEX_WEIGHTS_SQL + """) w LEFT JOIN securities s ON s.id = w.security_id GROUP BY ALL),
+bside AS (SELECT acc.reporting_year, acc.reporting_quarter, acc.account_tkn_id, isec.sector_id, isec.bw
+          FROM acc JOIN isec ON isec.benchmark = acc.benchmark),
+keys AS (SELECT reporting_year, reporting_quarter, account_tkn_id, sector_id FROM held
+         UNION SELECT reporting_year, reporting_quarter, account_tkn_id, sector_id FROM bside)
+SELECT k.reporting_year, k.reporting_quarter, k.account_tkn_id, k.sector_id,
+       coalesce(h.portfolio_weight, 0.0) AS portfolio_weight,
+       CASE WHEN acc.benchmark IS NOT NULL THEN coalesce(b.bw, 0.0) END AS benchmark_weight
+FROM keys k
+JOIN acc USING (reporting_year, reporting_quarter, account_tkn_id)
+LEFT JOIN held h ON h.reporting_year = k.reporting_year AND h.reporting_quarter = k.reporting_quarter
+  AND h.account_tkn_id = k.account_tkn_id AND h.sector_id IS NOT DISTINCT FROM k.sector_id
+LEFT JOIN bside b ON b.reporting_year = k.reporting_year AND b.reporting_quarter = k.reporting_quarter
+  AND b.account_tkn_id = k.account_tkn_id AND b.sector_id IS NOT DISTINCT FROM k.sector_id
+"""
+
+TOP_HOLDINGS_VS_BENCHMARK_SQL = """
+WITH t AS (""" + TOP_HOLDINGS_SQL + """)
+SELECT t.*, CASE WHEN bm.benchmark IS NOT NULL THEN coalesce(w.bw, 0.0) END AS benchmark_weight
+FROM t LEFT JOIN (""" + _BENCHMARKS_SQL + """) bm USING (reporting_year, reporting_quarter, account_tkn_id)
+LEFT JOIN (""" + _INDEX_WEIGHTS_SQL + """) w ON w.benchmark = bm.benchmark AND w.security_id = t.security_id
+"""
+
+BENCHMARK_CHARACTERISTICS_SQL = """
+WITH w AS (SELECT w.*, s.dividend_yield AS dy, s.market_capitalization AS cap
+           FROM (""" + _INDEX_WEIGHTS_SQL + """) w LEFT JOIN securities s ON s.id = w.security_id),
+per AS (SELECT benchmark, count(*) AS benchmark_number_of_holdings,
+               CASE WHEN sum(bw) FILTER (WHERE dy IS NOT NULL) <> 0
+                    THEN sum(bw * dy) FILTER (WHERE dy IS NOT NULL) / sum(bw) FILTER (WHERE dy IS NOT NULL) END
+                 AS benchmark_dividend_yield,
+               CASE WHEN sum(bw) FILTER (WHERE cap IS NOT NULL) <> 0
+                    THEN sum(bw * cap) FILTER (WHERE cap IS NOT NULL) / sum(bw) FILTER (WHERE cap IS NOT NULL) END
+                 AS benchmark_weighted_average_cap
+        FROM w GROUP BY benchmark),
+held AS (SELECT DISTINCT reporting_year, reporting_quarter, account_tkn_id FROM (""" + POSITIONS_SQL + """))
+SELECT reporting_year, reporting_quarter, account_tkn_id, bm.benchmark, benchmark_number_of_holdings,
+       benchmark_dividend_yield, benchmark_weighted_average_cap
+FROM held JOIN (""" + _BENCHMARKS_SQL + """) bm USING (reporting_year, reporting_quarter, account_tkn_id)
+JOIN per USING (benchmark)
+"""
+
+ACCOUNT_RESTRICTION_FLAGS_SQL = """
+WITH r AS (SELECT DISTINCT security_id FROM security_restrictions WHERE restriction_id IN (SELECT id FROM restrictions)),
+pos AS (""" + POSITIONS_SQL + """)
+SELECT reporting_year, reporting_quarter, account_tkn_id, count(r.security_id) AS restricted_positions,
+       count(r.security_id) > 0 AS has_restriction
+FROM pos LEFT JOIN r USING (security_id) GROUP BY ALL
+"""
