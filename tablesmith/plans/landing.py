@@ -102,33 +102,32 @@ def validate_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Expected counts come from the dbo catalog: one field per column.  Header
     lines of the comma-separated model-target files are skipped and their
-    fields are counted with CSV quoting.
+    fields are counted with CSV quoting.  One pass over the lines: each line's
+    location picks its expected count and counting rule.
     """
     catalog = read_table(spark, data_dir, "catalog_columns")
-    lines = read_table(spark, data_dir, "landing_lines")
     checks = [
         (APX_HOLDINGS_RAW, "APX_HOLDINGS", DEFAULT_SEPARATOR, False, False),
         (ACCOUNT_CONTACTS_RAW, "ACCOUNT_CONTACTS", DEFAULT_SEPARATOR, False, False),
         (MODEL_TARGETS_RAW, "MODEL_TARGETS", ",", True, True),
     ]
-    parts = []
+    lines = read_table(spark, data_dir, "landing_lines")
+    in_any = F.lit(False)
+    expected = actual = None
     for location, table, sep, quoted, header in checks:
-        expected = len(table_specs(catalog, table))
-        sel = under(lines, location)
+        n = len(table_specs(catalog, table))
+        here = F.col("path").startswith(location.rstrip("/") + "/")
         if header:
-            sel = sel.filter(F.col("line_no") > 1)
-        parts.append(
-            sel.select(
-                "path",
-                "line_no",
-                F.lit(expected).alias("expected"),
-                field_count("line", sep, quoted).alias("actual"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("expected") != F.col("actual"))
+            here = here & (F.col("line_no") > 1)
+        in_any = in_any | here
+        expected = (F.when(here, F.lit(n)) if expected is None else expected.when(here, F.lit(n)))
+        count = field_count("line", sep, quoted)
+        actual = (F.when(here, count) if actual is None else actual.when(here, count))
+    return (
+        lines.filter(in_any)
+        .select("path", "line_no", expected.alias("expected"), actual.alias("actual"))
+        .filter(F.col("expected") != F.col("actual"))
+    )
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:

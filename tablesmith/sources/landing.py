@@ -96,37 +96,51 @@ def fields_from_lines(
     )
 
 
-def read_landed_files(spark: SparkSession, root: str, location: str) -> DataFrame:
-    """Read the text files under ``root/location`` as landed lines.
+def _full_paths(root: str, locations) -> list[str]:
+    base = root.rstrip("/")
+    locs = [locations] if isinstance(locations, str) else list(locations)
+    return [f"{base}/{loc.strip('/')}" for loc in locs]
+
+
+def _relative_path(location: str):
+    """``path`` relative to the landing root, from the file's full path."""
+    anchor = location.strip("/")
+    return F.regexp_extract(F.col("_metadata.file_path"), r"(?:\A|/)(" + re.escape(anchor) + r"/.*)\z", 1)
+
 
-    ``path`` is relative to ``root``.  Files are split across tasks by size;
-    ``line_no`` is NULL because a split does not know its line offset, so
+def read_landed_files(spark: SparkSession, root: str, locations, anchor: str | None = None) -> DataFrame:
+    """Read the text files under one or more ``root/location`` folders as lines.
+
+    One scan covers every folder.  ``path`` is relative to ``root`` (it starts
+    at ``anchor``, by default the first location);
+    ``line_no`` is NULL because a file split does not know its line offset, so
     header-bearing files are read with :func:`read_delimited_files` instead.
     """
-    base = root.rstrip("/")
-    full = f"{base}/{location.strip('/')}"
-    df = spark.read.option("recursiveFileLookup", "true").text(full)
-    rel = F.regexp_replace(F.col("_metadata.file_path"), r"\A.*?/" + re.escape(location.strip("/")) + "/",
-                           location.strip("/") + "/")
-    return df.select(rel.alias("path"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+    paths = _full_paths(root, locations)
+    first = anchor or (locations if isinstance(locations, str) else list(locations)[0])
+    df = spark.read.option("recursiveFileLookup", "true").text(paths)
+    return df.select(
+        _relative_path(first).alias("path"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
+    )
 
 
 def read_delimited_files(
     spark: SparkSession,
     root: str,
-    location: str,
+    locations,
     n_fields: int,
     sep: str,
     header: bool,
     quoted: bool,
+    anchor: str | None = None,
 ) -> DataFrame:
     """Read delimited files with Spark's CSV reader as ``path`` + string fields.
 
     Used for header-bearing files: the reader skips the first line of each
     file.  Values are all strings; partition folders stay in ``path``.
     """
-    base = root.rstrip("/")
-    full = f"{base}/{location.strip('/')}"
+    paths = _full_paths(root, locations)
+    first = anchor or (locations if isinstance(locations, str) else list(locations)[0])
     names = [f"_c{i}" for i in range(n_fields)]
     schema = StructType([StructField(n, StringType()) for n in names])
     reader = (
@@ -141,7 +155,5 @@ def read_delimited_files(
         reader = reader.option("quote", '"').option("escape", '"')
     else:
         reader = reader.option("quote", "\u0000")
-    df = reader.csv(full)
-    rel = F.regexp_replace(F.col("_metadata.file_path"), r"\A.*?/" + re.escape(location.strip("/")) + "/",
-                           location.strip("/") + "/")
-    return df.select(rel.alias("path"), *[F.nullif(F.col(n), F.lit("")).alias(n) for n in names])
+    df = reader.csv(paths)
+    return df.select(_relative_path(first).alias("path"), *[F.nullif(F.col(n), F.lit("")).alias(n) for n in names])
