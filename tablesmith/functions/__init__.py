@@ -8,14 +8,22 @@ from tablesmith.functions.conversions import (
     to_int_or_zero,
 )
 from tablesmith.functions.text import (
+    clean_name,
     effective_precision,
     fold_case,
+    materialized_table_name,
     null_blank,
+    published_name,
+    published_table_name,
     split_name_list,
     strip_delimiters,
 )
 
 __all__ = [
+    "clean_name",
+    "materialized_table_name",
+    "published_name",
+    "published_table_name",
     "date_or_sentinel",
     "date_with_format",
     "datetime_to_date",

@@ -68,6 +68,33 @@ def materialize_partitioned(
     return target.read(spark)
 
 
+def materialize_view(
+    spark: SparkSession,
+    database: str,
+    view: str,
+    base_path: str,
+    partition_column: str | None = None,
+    dest: str | None = None,
+    periods_table: str = "current_reporting_period",
+    restrict_to_periods: bool = False,
+) -> DataFrame:
+    """Refresh ``database.m_<view>`` (or ``dest``) from ``database.view``.
+
+    With a partition column, the current periods are read from
+    ``database.<periods_table>`` (its first column) and the partitioned refresh
+    runs; without one the table is replaced whole.
+    """
+    from tablesmith.functions.text import clean_name, materialized_table_name
+    from tablesmith.sinks.tables import quote_identifier
+
+    source = spark.table(f"{quote_identifier(clean_name(database))}.{quote_identifier(clean_name(view))}")
+    target = ManagedTable(clean_name(database), clean_name(dest) if dest else materialized_table_name(view), base_path)
+    if partition_column:
+        periods = spark.table(f"{quote_identifier(clean_name(database))}.{quote_identifier(periods_table)}")
+        return materialize_partitioned(spark, source, target, partition_column, periods, restrict_to_periods)
+    return materialize_full(spark, source, target)
+
+
 def materialize_full(spark: SparkSession, view: DataFrame, target: ManagedTable) -> DataFrame:
     """Replace every row of an unpartitioned materialized table with the view's.
 

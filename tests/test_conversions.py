@@ -68,3 +68,21 @@ def test_effective_precision(spark):
     df = spark.createDataFrame([(255, None, None), (None, 19, None), (None, None, 7), (None, None, None)],
                                "a int, b int, c int")
     assert [r[0] for r in df.select(effective_precision("a", "b", "c")).collect()] == [255, 19, 7, None]
+
+
+def test_name_cleaning(spark):
+    from tablesmith.functions import materialized_table_name, published_name, published_table_name
+
+    assert materialized_table_name("`vw_x`") == "m_vw_x"
+    assert published_table_name("VW_SECTOR_WEIGHTS") == "SECTOR_WEIGHTS"
+    df = spark.createDataFrame([("VW_TOP_HOLDINGS",), ("`Securities`",)], "n string")
+    assert [r[0] for r in df.select(published_name("n")).collect()] == ["TOP_HOLDINGS", "Securities"]
+
+
+def test_metadata_from_schema(spark):
+    from tablesmith.plans.ingest import metadata_from_schema
+
+    df = spark.createDataFrame([], "id bigint not null, price decimal(18,6), name string, at timestamp_ntz")
+    rows = [tuple(r) for r in metadata_from_schema(spark, df, "T").collect()]
+    assert rows == [("T", "id", 1, "NO", "bigint", None, None), ("T", "price", 2, "YES", "decimal", 18, 6),
+                    ("T", "name", 3, "YES", "nvarchar", None, None), ("T", "at", 4, "YES", "datetime2", None, None)]

@@ -7,6 +7,7 @@ from tablesmith.plans.publish import (
     export_replace_slice,
     materialize_full,
     materialize_partitioned,
+    materialize_view,
     merge_into,
     truncate_reload,
     write_export,
@@ -81,3 +82,14 @@ def test_truncate_reload_keeps_definition(spark, scratch):
     target.replace(spark, stale)
     out = truncate_reload(spark, src, ["id", "name"], target)
     assert out.columns == ["id", "name"] and _rows(out, "id", "name") == [(1, " x ")]
+
+
+def test_materialize_view_by_name(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS mv_test LOCATION '{scratch}/mv_test.db'")
+    spark.createDataFrame([(1, "q1"), (2, "q2")], "v int, reportingperiod string").write.mode("overwrite") \
+        .saveAsTable("mv_test.src_view")
+    spark.createDataFrame([("q2",)], "reportingperiod string").write.mode("overwrite") \
+        .saveAsTable("mv_test.current_reporting_period")
+    out = materialize_view(spark, "mv_test", "`src_view`", scratch + "/mart", "ReportingPeriod")
+    assert _rows(out, "v", "reportingperiod") == [(1, "q1"), (2, "q2")]
+    assert spark.catalog.tableExists("mv_test.m_src_view")
