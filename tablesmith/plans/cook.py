@@ -333,16 +333,25 @@ def cook_manifest(
     row_filter: str | None = None,
     date_formats: Mapping[str, str] | None = None,
     raise_on_failure: bool = False,
+    filter_column: str | None = None,
+    filter_value: str | None = None,
 ) -> tuple[DataFrame, list[CookResult]]:
     """Cook every selected manifest row; failures are counted, the rest go on.
 
+    Rows are selected by a SQL predicate (``row_filter``) and/or by a column
+    equal to a value ignoring case (``filter_column``/``filter_value``).
+
     A row without column metadata is skipped with a warning; a row whose raw
     location is empty, or whose cook raises, fails.  Returns one status row
     per manifest row and the detailed results; totals, failures and elapsed
     time are logged.
     """
     started = time.monotonic()
-    rows_df = manifest if not row_filter else manifest.filter(F.expr(row_filter))
+    from tablesmith.operators.filters import filter_equals_ci, filter_where
+
+    rows_df = filter_where(manifest, row_filter)
+    if filter_column:
+        rows_df = filter_equals_ci(rows_df, filter_column, filter_value)
     results: list[CookResult] = []
     for row in rows_df.collect():
         spec = LoadSpec.from_row(row, date_formats)

@@ -81,6 +81,34 @@ def slice_bounds(
     return start_of(k), start_of(k + 1)
 
 
+def slice_calendar(
+    spark: SparkSession,
+    frequency: str,
+    interval: int,
+    anchor: dt.datetime,
+    start: dt.datetime,
+    end: dt.datetime,
+    offset: dt.timedelta = dt.timedelta(0),
+) -> DataFrame:
+    """Every slice (slice_start, slice_end) overlapping [start, end).
+
+    The slice numbers are generated with ``sequence`` and ``explode`` on the
+    executors, so a long calendar is never built on the driver.
+    """
+    ts0, ts1 = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    first_start, _ = slice_bounds(ts0, frequency, interval, anchor, offset)
+    base = spark.range(1).select(first_start.alias("s0"))
+    f = frequency.strip().lower()
+    unit = "MONTH" if f.startswith("month") else ("DAY" if f.startswith("day") else "HOUR")
+    count = F.timestamp_diff(unit, F.col("s0"), ts1) / F.lit(interval)
+    ks = base.select("s0", F.explode(F.sequence(F.lit(0), F.ceil(count).cast("int"))).alias("k"))
+    shifted = F.timestamp_add(unit, F.col("k") * F.lit(interval), F.col("s0"))
+    nxt = F.timestamp_add(unit, (F.col("k") + 1) * F.lit(interval), F.col("s0"))
+    return ks.select(shifted.alias("slice_start"), nxt.alias("slice_end")).filter(
+        (F.col("slice_start") < ts1) & (F.col("slice_end") > ts0)
+    )
+
+
 def holding_quarter_slices(
     spark: SparkSession,
     data_dir: str,
@@ -140,10 +168,23 @@ def _window_slices(slices: DataFrame, as_of: dt.datetime, frequency: str) -> Dat
 
 
 def rerun_candidates(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2025, 1, 1), frequency: str = "quarterly"
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.datetime = dt.datetime(2025, 1, 1),
+    frequency: str = "quarterly",
+    datasets: tuple[str, ...] = (),
+    patterns: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Slices in the trailing window that a resume may reset and rerun."""
+    """Slices in the trailing window that a resume may reset and rerun.
+
+    ``datasets`` / ``patterns`` restrict the datasets (names or regexes,
+    ignoring case); with neither, every dataset is considered.
+    """
+    from tablesmith.operators.filters import filter_include_list
+
     slices = _window_slices(read_table(spark, data_dir, "data_slices"), as_of, frequency)
+    if datasets or patterns:
+        slices = filter_include_list(slices, "dataset_name", datasets, patterns)
     keep = F.col("sub_state").isNull() | (F.col("sub_state") != "ScheduledTime")
     return slices.filter(keep).select(
         "factory_name", "dataset_name", "slice_start", "slice_end", "state", "sub_state"

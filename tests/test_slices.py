@@ -37,3 +37,17 @@ def test_day_slices(spark):
     got = [(r[0], r[1]) for r in df.select(s, e).collect()]
     assert got == [(dt.datetime(2024, 1, 5, 6), dt.datetime(2024, 1, 6, 6)),
                    (dt.datetime(2023, 12, 30, 6), dt.datetime(2023, 12, 31, 6))]
+
+
+def test_slice_calendar_covers_range(spark):
+    from tablesmith.plans.slices import slice_calendar
+
+    cal = slice_calendar(spark, "month", 3, dt.datetime(2022, 1, 1), dt.datetime(2022, 2, 1),
+                         dt.datetime(2022, 12, 31), dt.timedelta(days=12))
+    got = sorted((r[0], r[1]) for r in cal.collect())
+    assert got[0] == (dt.datetime(2022, 1, 13), dt.datetime(2022, 4, 13))
+    assert got[-1] == (dt.datetime(2022, 10, 13), dt.datetime(2023, 1, 13))
+    assert len(got) == 4
+    days = slice_calendar(spark, "day", 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 3),
+                          dt.datetime(2024, 1, 5))
+    assert [r[0].day for r in days.orderBy("slice_start").collect()] == [3, 4]
