@@ -1,0 +1,94 @@
+"""The next greater value per key, without sending a key to one task.
+
+``lead`` over a window partitioned by key needs every row of a key in one
+task.  Here the distinct (key, value) pairs are range-partitioned on key *and*
+value, so one key's values may span many tasks, sorted within each task, and
+each value is paired with its successor inside the task.  The last pair of a
+task takes its successor from the first pair of the next non-empty task, read
+from a table of one first pair per task (as many rows as tasks).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+_PID = "__pid"
+
+
+def _same_key(a: pd.DataFrame, b: pd.DataFrame, keys: Sequence[str]):
+    same = None
+    for k in keys:
+        x, y = a[k].reset_index(drop=True), b[k].reset_index(drop=True)
+        eq = (x == y) | (x.isna() & y.isna())
+        same = eq if same is None else same & eq
+    return same.to_numpy()
+
+
+def next_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    out_col: str = "next_value",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Distinct (keys, order_col) pairs with ``out_col`` = the least greater
+    ``order_col`` of the same key (NULL for the greatest).  NULL values are
+    left out.  The sorted pairs are checkpointed once so the per-task first
+    pairs and the pairing read identical tasks.
+    """
+    spark = df.sparkSession
+    keys = list(keys)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = df.select(*keys, order_col).filter(F.col(order_col).isNotNull()).distinct()
+    ordered = (
+        pairs.repartitionByRange(n, *keys, order_col)
+        .sortWithinPartitions(*keys, order_col)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint()
+    )
+    firsts = ordered.groupBy(_PID).agg(F.min(F.struct(*keys, order_col)).alias("f")).collect()
+    first_of = {r[_PID]: r["f"].asDict() for r in firsts}
+    pids = sorted(first_of)
+    successor = {p: first_of[q] for p, q in zip(pids, pids[1:])}
+
+    in_schema = ordered.schema
+    out_schema = StructType(
+        [f for f in in_schema.fields if f.name != _PID]
+        + [StructField(out_col, in_schema[order_col].dataType, True)]
+    )
+
+    def pair(batches):
+        carry = None
+        pid = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pid = int(pdf[_PID].iloc[0])
+            pdf = pdf.drop(columns=[_PID])
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            nxt = pdf[order_col].shift(-1)
+            same = _same_key(pdf.iloc[:-1], pdf.iloc[1:], keys)
+            out = pdf.iloc[:-1].copy()
+            out[out_col] = nxt.iloc[:-1].where(same, None)
+            carry = pdf.iloc[-1:].reset_index(drop=True)
+            if len(out):
+                yield out
+        if carry is not None:
+            last = carry.copy()
+            nxt_first = successor.get(pid)
+            value = None
+            if nxt_first is not None and all(
+                (last[k].iloc[0] == nxt_first[k]) or (pd.isna(last[k].iloc[0]) and nxt_first[k] is None)
+                for k in keys
+            ):
+                value = nxt_first[order_col]
+            last[out_col] = pd.Series([value], dtype=last[order_col].dtype if value is not None else "object")
+            yield last
+
+    return ordered.mapInPandas(pair, out_schema)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.operators.binding import partition_column_last
+from tablesmith.operators.sequence import next_in_order
 from tablesmith.plans.slices import trailing_window
 from tablesmith.session import read_table
 
@@ -64,14 +65,12 @@ def account_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals per account-quarter version.
 
     Exact repeats collapse.  ``valid_to`` is the next greater last_modified
-    of the same key.  The ordering window runs over the distinct version
-    times only (one row per key and time), then joins back, so repeated and
-    tied rows never enter the sort.
+    of the same key, found by :func:`next_in_order`, which never sends one
+    key's versions to a single task; the result joins back to the rows on
+    (key, last_modified), so tied distinct rows share an interval.
     """
     info = account_info(spark, data_dir).distinct()
-    times = info.select(*ACCOUNT_KEY, "last_modified").distinct()
-    w = Window.partitionBy(*ACCOUNT_KEY).orderBy("last_modified")
-    times = times.withColumn("valid_to", F.lead("last_modified").over(w))
+    times = next_in_order(info, ACCOUNT_KEY, "last_modified", "valid_to")
     cols = [c for c in info.columns if c != "last_modified"]
     return info.join(times, [*ACCOUNT_KEY, "last_modified"]).select(
         *cols,
@@ -80,8 +79,6 @@ def account_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"),
     )
 
-
-
 def current_reporting_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reporting year and quarter present in the account figures."""
     latest = F.max(F.struct("reporting_year", "reporting_quarter")).alias("p")

@@ -1,0 +1,32 @@
+import datetime as dt
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tablesmith.operators.sequence import next_in_order
+
+
+def _brute(rows):
+    out = {}
+    for k, t in set(rows):
+        later = [u for kk, u in set(rows) if kk == k and u > t]
+        out[(k, t)] = min(later) if later else None
+    return out
+
+
+def test_next_in_order_spans_tasks_for_one_hot_key(spark):
+    base = dt.datetime(2024, 1, 1)
+    rows = [("hot", base + dt.timedelta(minutes=i)) for i in range(300)] + [("cold", base), ("cold", base)]
+    rows += [(None, base), (None, base + dt.timedelta(hours=1))]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz")
+    got = {(r["k"], r["t"]): r["nxt"] for r in next_in_order(df, ["k"], "t", "nxt", num_partitions=7).collect()}
+    assert got == _brute(rows)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 20)), min_size=1, max_size=60),
+       st.integers(1, 9))
+def test_next_in_order_matches_brute_force(spark, pairs, parts):
+    df = spark.createDataFrame(pairs, "k string, t int")
+    got = {(r["k"], r["t"]): r["n"] for r in next_in_order(df, ["k"], "t", "n", num_partitions=parts).collect()}
+    assert got == _brute(pairs)
