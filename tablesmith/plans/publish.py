@@ -42,8 +42,8 @@ def materialize_partitioned(
     """Refresh a partitioned materialized table from a view.
 
     The table's rows of the current periods are dropped and every view row is
-    inserted.  Rows of other periods stay, so by default (as the loader has
-    always done) a view holding other periods adds them again;
+    inserted.  Rows of other periods stay, so by default a view holding other
+    periods adds its rows for them again (the refresh inserts the whole view);
     ``restrict_to_periods=True`` inserts only the current periods' view rows,
     which makes the refresh repeatable.  The table is created from the view's
     columns, partition column last, when missing.  ``current_periods`` has one
