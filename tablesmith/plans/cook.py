@@ -33,7 +33,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablesmith.functions.text import split_name_list
 from tablesmith.operators.binding import (
     ColumnSpec,
     bind_by_ordinal,
@@ -43,7 +42,6 @@ from tablesmith.operators.binding import (
     output_column_names,
 )
 from tablesmith.operators.dedup import latest_per_key_text
-from tablesmith.operators.filters import manifest_catalog_names
 from tablesmith.sinks.tables import (
     ensure_database,
     list_partition_values,
@@ -335,6 +333,7 @@ def cook_manifest(
     raise_on_failure: bool = False,
     filter_column: str | None = None,
     filter_value: str | None = None,
+    max_parallel_tables: int = 4,
 ) -> tuple[DataFrame, list[CookResult]]:
     """Cook every selected manifest row; failures are counted, the rest go on.
 
@@ -347,23 +346,45 @@ def cook_manifest(
     time are logged.
     """
     started = time.monotonic()
+    from concurrent.futures import ThreadPoolExecutor
+
     from tablesmith.operators.filters import filter_equals_ci, filter_where
 
     rows_df = filter_where(manifest, row_filter)
     if filter_column:
         rows_df = filter_equals_ci(rows_df, filter_column, filter_value)
-    results: list[CookResult] = []
-    for row in rows_df.collect():
-        spec = LoadSpec.from_row(row, date_formats)
+    specs_list = [LoadSpec.from_row(row, date_formats) for row in rows_df.collect()]
+
+    def run(spec: LoadSpec) -> CookResult:
         try:
             specs = specs_for(catalog, spec)
             if not specs:
                 log.warning("no column metadata for %s; skipped", spec.catalog_table)
-            result = cook_table(spark, raw, spec, specs, warehouse, current)
+            return cook_table(spark, raw, spec, specs, warehouse, current)
         except Exception as exc:  # one bad table must not stop the others
             log.error("cooking %s failed: %s", spec.catalog_table, exc)
-            result = CookResult(spec.catalog_table, spec.load_type, "failed", message=str(exc))
-        results.append(result)
+            return CookResult(spec.catalog_table, spec.load_type, "failed", message=str(exc))
+
+    # Tables cook concurrently: each thread submits its own Spark jobs, so small
+    # tables share the cluster instead of waiting in line.  Rows sharing a
+    # cooked location or a catalog name run one after the other, in order.
+    owner: dict[tuple[str, str], int] = {}
+    groups: dict[int, list[int]] = {}
+    for i, spec in enumerate(specs_list):
+        names = [("loc", spec.cooked_location), ("name", f"{spec.catalog_database}.{spec.catalog_table}")]
+        gid = next((owner[n] for n in names if n in owner), i)
+        for n in names:
+            owner.setdefault(n, gid)
+        groups.setdefault(gid, []).append(i)
+    results_by_index: dict[int, CookResult] = {}
+
+    def run_group(indexes: list[int]) -> None:
+        for i in indexes:
+            results_by_index[i] = run(specs_list[i])
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel_tables)) as pool:
+        list(pool.map(run_group, groups.values()))
+    results = [results_by_index[i] for i in range(len(specs_list))]
     failures = sum(r.status == "failed" for r in results)
     log.info(
         "cooked %d tables, %d failed, %d skipped, in %.1f s",
@@ -376,8 +397,3 @@ def cook_manifest(
     )
     return status, results
 
-
-def manifest_names(manifest: DataFrame) -> DataFrame:
-    """Helper view of the names each manifest row answers to (for reports)."""
-    return manifest.select("catalog_table", F.array(*manifest_catalog_names(
-        "source_database", "source_table", "catalog_table")).alias("names"), split_name_list("unique_identifiers").alias("keys"))
