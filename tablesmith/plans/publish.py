@@ -57,17 +57,31 @@ def materialize_partitioned(
     if not target.exists(spark):
         target.create(spark, view.schema, part)
     periods = current_periods.select(F.col(current_periods.columns[0]).cast("string").alias("__p")).distinct()
-    periods = broadcast_if_small(periods)
     old = target.read(spark)
     tpart = target.partition_column(spark) or part
-    kept = old.join(periods, old[tpart].cast("string") == periods["__p"], "left_anti")
     new_rows = by_position(view, old.schema)
     if restrict_to_periods:
-        new_rows = new_rows.join(periods, new_rows[tpart].cast("string") == periods["__p"], "left_semi")
-    target.replace(spark, kept.unionByName(new_rows))
+        new_rows = new_rows.join(broadcast_if_small(periods), new_rows[tpart].cast("string") == periods["__p"],
+                                 "left_semi")
+    # Only partitions of current periods or receiving view rows change.
+    current = [r["__p"] for r in periods.collect()]
+    incoming = [r[0] for r in new_rows.select(F.col(tpart).cast("string")).distinct().collect()]
+    affected = sorted(set(current) | set(incoming), key=lambda v: (v is None, v))
+    touched = old.filter(F.col(tpart).cast("string").isin([v for v in affected if v is not None])
+                         | (F.col(tpart).isNull() if None in affected else F.lit(False)))
+    kept = touched.filter(~F.coalesce(F.col(tpart).cast("string").isin(current), F.lit(False)))
+    target.replace_partitions(spark, kept.unionByName(new_rows), _typed(affected, old.schema[tpart].dataType))
     return target.read(spark)
 
 
+def _typed(values: list, dtype) -> list:
+    """Partition values (as text) back in the partition column's type."""
+    name = dtype.simpleString()
+    if name in ("int", "bigint", "smallint", "tinyint"):
+        return [None if v is None else int(v) for v in values]
+    return values
+
+
 def materialize_view(
     spark: SparkSession,
     database: str,
@@ -163,6 +177,14 @@ def merge_into(spark: SparkSession, stage: DataFrame, target: ManagedTable, keys
     """
     old = target.read(spark)
     aligned = by_position(stage.select(*old.columns), old.schema)
+    part = target.partition_column(spark)
+    if part is not None and part in keys and not delete_missing:
+        # only partitions holding stage keys change
+        values = [r[0] for r in aligned.select(part).distinct().collect()]
+        touched = old.filter(F.col(part).isin([v for v in values if v is not None]))
+        kept = touched.join(aligned.select(*keys), list(keys), "left_anti")
+        target.replace_partitions(spark, kept.unionByName(aligned), values)
+        return target.read(spark)
     kept = old.limit(0) if delete_missing else old.join(aligned.select(*keys), list(keys), "left_anti")
     target.replace(spark, kept.unionByName(aligned))
     return target.read(spark)
@@ -275,6 +297,12 @@ def export_replace_slice(
     rows = scan_export_slice(spark, root, schema, period_col, period, version_col, version, sep)
     old = target.read(spark)
     in_slice = (F.col(period_col) == F.lit(period)) & (F.col(version_col) == F.lit(version))
+    new_rows = by_position(rows.select(*old.columns), old.schema)
+    if target.partition_column(spark) == period_col:
+        # only the period's partition changes
+        kept = old.filter(F.col(period_col) == F.lit(period)).filter(~F.coalesce(in_slice, F.lit(False)))
+        target.replace_partitions(spark, kept.unionByName(new_rows), [period])
+        return target.read(spark)
     kept = old.filter(~F.coalesce(in_slice, F.lit(False)))
-    target.replace(spark, kept.unionByName(by_position(rows.select(*old.columns), old.schema)))
+    target.replace(spark, kept.unionByName(new_rows))
     return target.read(spark)

@@ -25,6 +25,7 @@ from tablesmith.sinks.tables import (
     quote_identifier,
     register_partitions,
     register_table,
+    sql_string,
 )
 
 
@@ -73,6 +74,59 @@ class ManagedTable:
             register_partitions(spark, self.name)
 
 
+    def replace_partitions(self, spark: SparkSession, content: DataFrame, values: list) -> None:
+        """Make ``content`` the rows of the partitions ``values``; others stay.
+
+        Only the affected partitions are written (to a fresh folder) and
+        re-pointed in the catalog; a value without rows in ``content`` loses
+        its partition.  The work is proportional to the changed partitions,
+        not to the table.
+        """
+        part = self.partition_column(spark)
+        if part is None:
+            raise ValueError(f"{self.name} is not partitioned")
+        schema = self.read(spark).schema
+        aligned = content.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        location = self._new_location()
+        _write(aligned, location, part)
+        written = _partition_folders(spark, location, part)
+        ptype = schema[part].dataType.simpleString()
+        for value in values:
+            key = None if value is None else str(value)
+            spec = f"PARTITION ({quote_identifier(part)} = {_partition_literal(value, ptype)})"
+            if key in written:
+                path = sql_string(f"{location}/{written[key]}")
+                spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {spec} LOCATION {path}")
+                spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {path}")
+            else:
+                spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
+        spark.catalog.refreshTable(self.name)
+
+
+def _partition_literal(value, type_name: str) -> str:
+    if value is None:
+        return "NULL"
+    if type_name in ("int", "bigint", "smallint", "tinyint"):
+        return str(int(value))
+    return sql_string(str(value))
+
+
+def _partition_folders(spark: SparkSession, location: str, column: str) -> dict:
+    """Partition value (unescaped text) -> folder name under ``location``."""
+    import urllib.parse
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(location)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = {}
+    if fs.exists(hpath):
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(column + "="):
+                out[urllib.parse.unquote(name[len(column) + 1:])] = name
+    return out
+
+
 def _write(df: DataFrame, location: str, partition_col: str | None) -> None:
     writer = df.write.mode("errorifexists")
     if partition_col:

@@ -93,3 +93,42 @@ def test_materialize_view_by_name(spark, scratch):
     out = materialize_view(spark, "mv_test", "`src_view`", scratch + "/mart", "ReportingPeriod")
     assert _rows(out, "v", "reportingperiod") == [(1, "q1"), (2, "q2")]
     assert spark.catalog.tableExists("mv_test.m_src_view")
+
+
+def _partition_locations(spark, table):
+    rows = spark.sql(f"SHOW PARTITIONS {table.name}").collect()
+    out = {}
+    for r in rows:
+        spec = r[0]
+        name, value = spec.split("=", 1)
+        desc = spark.sql(f"DESCRIBE TABLE EXTENDED {table.name} PARTITION ({name} = {value})").collect()
+        out[spec] = [d[1] for d in desc if d[0] == "Location"][0]
+    return out
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark, scratch):
+    target = ManagedTable("serve_test", "pmerge", scratch)
+    start = spark.createDataFrame([(1, "old", 2023), (2, "old", 2024), (3, "old", 2024)], "k int, s string, y int")
+    target.create(spark, start.schema, "y")
+    target.replace(spark, start)
+    before = _partition_locations(spark, target)
+    stage = spark.createDataFrame([(2, "new", 2024), (4, "new", 2025)], "k int, s string, y int")
+    out = merge_into(spark, stage, target, ["k", "y"])
+    assert _rows(out, "k", "s", "y") == [(1, "old", 2023), (2, "new", 2024), (3, "old", 2024), (4, "new", 2025)]
+    after = _partition_locations(spark, target)
+    assert after["y=2023"] == before["y=2023"]
+    assert after["y=2024"] != before["y=2024"] and "y=2025" in after
+    again = merge_into(spark, stage, target, ["k", "y"])
+    assert _rows(again, "k", "s", "y") == _rows(out, "k", "s", "y")
+
+
+def test_partitioned_slice_replacement(spark, scratch):
+    schema = "v int, version int, period string"
+    target = ManagedTable("serve_test", "pslice", scratch + "/serving")
+    start = spark.createDataFrame([(1, 1, "q1"), (2, 2, "q1"), (5, 2, "q2")], schema)
+    target.create(spark, start.schema, "period")
+    target.replace(spark, start)
+    export = spark.createDataFrame([(9, 2, "q1")], schema).select("v", "period", "version")
+    write_export(export, scratch + "/export", "period", "version")
+    out = export_replace_slice(spark, scratch + "/export", export.schema, target, "period", "q1", "version", 2)
+    assert _rows(out, "v", "version", "period") == [(1, 1, "q1"), (5, 2, "q2"), (9, 2, "q1")]
