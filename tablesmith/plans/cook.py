@@ -31,7 +31,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tablesmith.operators.binding import (
     ColumnSpec,
@@ -50,7 +50,7 @@ from tablesmith.sinks.tables import (
     write_orc,
     write_partitions,
 )
-from tablesmith.sources.landing import DEFAULT_SEPARATOR, partition_name
+from tablesmith.sources.landing import DEFAULT_SEPARATOR
 from tablesmith.sources.raw import RawLanding
 
 log = logging.getLogger(__name__)
@@ -131,6 +131,7 @@ class CookResult:
     table_name: str | None = None
     cooked_partitions: list[str] = field(default_factory=list)
     message: str | None = None
+    schema: StructType | None = None
 
 
 def specs_for(catalog: DataFrame, spec: LoadSpec, schema: str = "dbo") -> list[ColumnSpec]:
@@ -261,61 +262,40 @@ def cook_table(
     if part_col:
         register_partitions(spark, name)
     rows = spark.read.schema(schema).orc(location).count()
-    return CookResult(spec.catalog_table, spec.load_type, "cooked", rows, location, name, cooked_parts)
+    return CookResult(spec.catalog_table, spec.load_type, "cooked", rows, location, name, cooked_parts,
+                      schema=schema)
 
 
 def _folder_name(raw: RawLanding, spec: LoadSpec) -> str:
-    """The ``column`` of the first ``column=value`` folder of a folder load."""
-    from tablesmith.sources.raw import LandedLines
+    """The ``column`` of the ``column=value`` folders of a folder load."""
+    name = raw.folder_partition_name(spec.raw_location)
+    if name is None:
+        raise ValueError(f"cannot tell the partition column of {spec.raw_location!r}")
+    return name.lower()
 
-    if isinstance(raw, LandedLines):
-        from tablesmith.sources.landing import under
 
-        names = under(raw.lines, spec.raw_location).select(partition_name("path").alias("n"))
-        found = names.filter(F.col("n").isNotNull()).limit(1).collect()
-        if found:
-            return found[0]["n"].lower()
-    raise ValueError(f"cannot tell the partition column of {spec.raw_location!r}")
+_STORED = {"date": DateType(), "int": IntegerType(), "double": DoubleType(), "string": StringType()}
 
 
 def _cooked_schema(spec: LoadSpec, specs: Sequence[ColumnSpec], part_col: str | None) -> StructType:
     """Schema of the cooked table: output columns typed, partition column last."""
-    from pyspark.sql.types import DateType, DoubleType, IntegerType
-
-    types = {"date": DateType(), "int": IntegerType(), "double": DoubleType(), "string": StringType()}
     ordered = sorted(specs, key=lambda s: s.ordinal)
     names = output_column_names(ordered, spec.output_columns)
     by_name = {s.name: s for s in ordered}
-    fields = [StructField(n, types[by_name[n].stored_type]) for n in names if n != part_col]
+    fields = [StructField(n, _STORED[by_name[n].stored_type]) for n in names if n != part_col]
     if part_col:
-        if part_col in by_name:
-            fields.append(StructField(part_col, types[by_name[part_col].stored_type]))
-        else:
-            fields.append(StructField(part_col, StringType()))
+        stored = by_name[part_col].stored_type if part_col in by_name else "string"
+        fields.append(StructField(part_col, _STORED[stored]))
     return StructType(fields)
 
 
-def read_cooked(spark: SparkSession, result: CookResult, spec: LoadSpec, specs: Sequence[ColumnSpec]) -> DataFrame:
-    """Read a cooked table back by path, partition values as declared (text)."""
-    part = spec.partition_column
-    if spec.folder_load:
-        part = spec.partition_column or (result.table_name and _partition_of(spark, result.table_name))
-    schema = _cooked_schema(spec, specs, _resolve_or(specs, part))
-    return spark.read.schema(schema).orc(result.location)
-
+def read_cooked(spark: SparkSession, result: CookResult) -> DataFrame:
+    """Read a cooked table back by path, with its declared schema.
 
-def _resolve_or(specs, name):
-    if name is None:
-        return None
-    for s in specs:
-        if s.name.lower() == name.lower():
-            return s.name
-    return name
-
-
-def _partition_of(spark: SparkSession, table_name: str) -> str | None:
-    cols = [c.name for c in spark.catalog.listColumns(table_name.replace("`", "")) if c.isPartition]
-    return cols[0] if cols else None
+    Partition values keep the declared type (text for folder values), never
+    an inferred one.
+    """
+    return spark.read.schema(result.schema).orc(result.location)
 
 
 STATUS_SCHEMA = "catalog_table string, load_type string, status string, rows_written bigint"

@@ -62,20 +62,20 @@ def cook_one(
 
 def cook_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cook the incremental contact landings into the current typed table."""
-    result, spec, specs = cook_one(spark, data_dir, "account_contacts")
-    return read_cooked(spark, result, spec, specs)
+    result, _, _ = cook_one(spark, data_dir, "account_contacts")
+    return read_cooked(spark, result)
 
 
 def cook_holding_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cook every month-end holdings snapshot folder into its own snapshot."""
-    result, spec, specs = cook_one(spark, data_dir, "apx_holdings")
-    return read_cooked(spark, result, spec, specs)
+    result, _, _ = cook_one(spark, data_dir, "apx_holdings")
+    return read_cooked(spark, result)
 
 
 def cook_model_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cook the header-bearing model-target CSV files, partitioned by as_of."""
-    result, spec, specs = cook_one(spark, data_dir, "model_targets")
-    return read_cooked(spark, result, spec, specs)
+    result, _, _ = cook_one(spark, data_dir, "model_targets")
+    return read_cooked(spark, result)
 
 
 def read_back_holding_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
