@@ -59,3 +59,20 @@ def test_latest_table_batches_retry_and_equal_batch_result(spark, scratch):
     table.merge_batch(b1, 1)
     table.merge_batch(b1, 1)  # a retried batch recomputes the same version
     assert sorted(r["v"] for r in table.current().collect()) == [2, 3, 5]
+
+
+def test_latest_table_folds_deltas_into_bases(spark, scratch):
+    import random
+
+    rng = random.Random(7)
+    rows = [(rng.choice("abcde"), rng.randint(0, 5), i) for i in range(60)]
+    table = LatestTable(spark, scratch + "/fold", ["k"], "d", compact_every=3)
+    for b in range(7):
+        chunk = rows[b * 9:(b + 1) * 9] or rows[-1:]
+        table.merge_batch(spark.createDataFrame(chunk, "k string, d int, v int"), b)
+    table.merge_batch(spark.createDataFrame(rows[54:], "k string, d int, v int"), 6)  # a retried batch
+    table.merge_batch(spark.createDataFrame(rows[45:54], "k string, d int, v int"), 5)  # retried fold batch
+    seen = rows[:63]
+    best = {k: max(d for kk, d, _ in seen if kk == k) for k, _, _ in seen}
+    expected = sorted(v for k, d, v in seen if d == best[k])
+    assert sorted(r["v"] for r in table.current().collect()) == expected
