@@ -87,7 +87,7 @@ def trade_date_with_format(spark: SparkSession, data_dir: str, fmt: str = "MM-dd
 def review_date_or_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-target REVIEW_DATE as a date, 1900-01-01 when missing or bad."""
     lines = _lines(spark, data_dir, MODEL_TARGETS_RAW).filter(F.col("line_no") > 1)
-    df = _field(lines, 4, sep=",", quoted=True)
+    df = _field(lines, 4, sep=",", quoted=False)
     return df.withColumn("value", date_or_sentinel("raw"))
 
 
@@ -145,7 +145,7 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "folder",
             F.nullif(F.split_part(F.col("folder"), F.lit("/"), F.lit(2)), F.lit("")).alias("table_name"),
-            F.nullif(F.regexp_extract("folder", r"(?:\A|/)([^/=]+=[^/]*)\z", 1), F.lit("")).alias("partition"),
+            F.nullif(F.regexp_extract("folder", r"(?:\A|/)([^/=]+=[^/]*)(?:/|\z)", 1), F.lit("")).alias("partition"),
             "files",
             "lines",
             "bytes",
@@ -289,7 +289,7 @@ LOAD_HISTORY_SQL = """
 WITH l AS (SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, path, line FROM landing_lines)
 SELECT folder,
        nullif(split_part(folder, '/', 2), '') AS table_name,
-       nullif(regexp_extract(folder, '(^|/)([^/=]+=[^/]*)$', 2), '') AS partition,
+       nullif(regexp_extract(folder, '(^|/)([^/=]+=[^/]*)(/|$)', 2), '') AS partition,
        count(DISTINCT path) AS files, count(*) AS lines,
        sum(octet_length(encode(line)) + 1)::BIGINT AS bytes
 FROM l GROUP BY folder
