@@ -130,6 +130,25 @@ def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def quarterly_report_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the e-mail addresses of current contacts flagged for the
+    quarterly report, trimmed and lower-cased, with how many contact rows use
+    each.  The current contacts are the contact cook's rows, computed here
+    without writing the cooked table.
+    """
+    from tablesmith.plans.cook import cook_frame
+
+    spec = load_spec(spark, data_dir, "account_contacts")
+    specs = specs_for(read_table(spark, data_dir, "catalog_columns"), spec)
+    contacts, _ = cook_frame(landed(spark, data_dir), spec, specs)
+    email = F.nullif(F.lower(F.trim("EMAIL")), F.lit(""))
+    flagged = contacts.filter(F.col("QTR_REPORT") == "1").select(
+        F.col("ACCOUNT_TKN_ID").alias("account_tkn_id"), email.alias("email")
+    ).filter(F.col("email").isNotNull())
+    return flagged.groupBy("account_tkn_id", "email").agg(F.count(F.lit(1)).alias("contacts"))
+
+
 # Reference SQL (DuckDB dialect) stating what the cook jobs above return.
 
 COOKED_CONTACTS_SQL = """
@@ -230,3 +249,10 @@ SELECT m.catalog_table, m.load_type,
 FROM m LEFT JOIN has_meta hm USING (catalog_table) LEFT JOIN has_raw hr USING (catalog_table)
 LEFT JOIN counts USING (catalog_table)
 """
+
+QUARTERLY_REPORT_RECIPIENTS_SQL = """
+SELECT ACCOUNT_TKN_ID AS account_tkn_id, nullif(lower(trim(EMAIL)), '') AS email, count(*) AS contacts
+FROM (""" + COOKED_CONTACTS_SQL + """)
+WHERE QTR_REPORT = '1' AND nullif(lower(trim(EMAIL)), '') IS NOT NULL
+GROUP BY ALL
+"""

@@ -355,6 +355,23 @@ def account_restriction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account-quarter and currency: share of current portfolio value.
+
+    Currency codes are trimmed and upper-cased; NULL or blank codes form the
+    group NULL.  Current rows without a market value do not count.
+    """
+    current = dedup.latest_per_key(read_table(spark, data_dir, "holdings"), HOLDING_KEY, DELTA)
+    rows = current.filter(F.col("market_value").isNotNull()).select(
+        *ACCOUNT_QUARTER, F.nullif(F.upper(F.trim("currency")), F.lit("")).alias("currency"),
+        F.col("market_value").alias("value"),
+    )
+    return _share_by(rows, "currency").select(
+        "reporting_year", "reporting_quarter", "account_tkn_id", "currency", "portfolio_weight"
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 POSITIONS_SQL = """
@@ -549,3 +566,16 @@ SELECT reporting_year, reporting_quarter, account_tkn_id, count(r.security_id) A
        count(r.security_id) > 0 AS has_restriction
 FROM pos LEFT JOIN r USING (security_id) GROUP BY ALL
 """
+
+CURRENCY_EXPOSURE_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, max(last_modified) OVER (
+      PARTITION BY account_tkn_id, security_id, reporting_year, reporting_quarter) AS mx FROM holdings)
+  WHERE last_modified = mx AND market_value IS NOT NULL),
+tot AS (SELECT account_tkn_id, reporting_year, reporting_quarter, sum(market_value) AS total FROM cur GROUP BY ALL),
+g AS (SELECT account_tkn_id, reporting_year, reporting_quarter, nullif(upper(trim(currency)), '') AS currency,
+             sum(market_value) AS v FROM cur GROUP BY ALL)
+SELECT reporting_year, reporting_quarter, account_tkn_id, currency,
+       CASE WHEN total <> 0 THEN 100.0 * v / total END AS portfolio_weight
+FROM g JOIN tot USING (account_tkn_id, reporting_year, reporting_quarter)
+"""

@@ -54,6 +54,13 @@ CASES = [
     (imports.load_account_info, imports.LOAD_ACCOUNT_INFO_SQL),
     (views.read_account_view, views.ACCOUNT_VIEW_SQL),
     (views.restrictions_raw_round_trip, views.RESTRICTIONS_RAW_ROUND_TRIP_SQL),
+    (portfolio.sector_weights_vs_benchmark, portfolio.SECTOR_WEIGHTS_VS_BENCHMARK_SQL),
+    (portfolio.top_holdings_vs_benchmark, portfolio.TOP_HOLDINGS_VS_BENCHMARK_SQL),
+    (portfolio.benchmark_characteristics, portfolio.BENCHMARK_CHARACTERISTICS_SQL),
+    (portfolio.account_restriction_flags, portfolio.ACCOUNT_RESTRICTION_FLAGS_SQL),
+    (portfolio.currency_exposure, portfolio.CURRENCY_EXPOSURE_SQL),
+    (accounts.current_reporting_period, accounts.CURRENT_REPORTING_PERIOD_SQL),
+    (lake.quarterly_report_recipients, lake.QUARTERLY_REPORT_RECIPIENTS_SQL),
 ]
 
 
