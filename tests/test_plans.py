@@ -4,10 +4,8 @@ import contextlib
 import io
 import os
 
-from pyspark.sql import functions as F
 
 from tablesmith.operators.binding import ColumnSpec
-from tablesmith.operators.dedup import latest_per_key
 from tablesmith.plans import holdings, portfolio
 from tablesmith.plans.cook import LoadSpec, cook_frame
 from tablesmith.plans.publish import scan_export_slice, write_export
