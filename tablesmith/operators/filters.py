@@ -55,12 +55,11 @@ def filter_any_name(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Matching ignores case.  Each manifest row's distinct upper-cased names are
     exploded and equi-joined to the catalog, so each pair appears once however
-    many of the names match.  Output: the manifest's columns, ``__mid`` (a row
-    id of the manifest) and the catalog's columns prefixed ``cat_``.
+    many of the names match.  Output: the manifest's columns and the catalog's
+    columns prefixed ``cat_``.
     """
-    m = manifest.withColumn("__mid", F.monotonically_increasing_id())
     names = manifest_catalog_names("source_database", "source_table", "catalog_table")
-    m = m.select("*", F.explode(F.array_distinct(F.array(*[F.upper(n) for n in names]))).alias("__name"))
+    m = manifest.select("*", F.explode(F.array_distinct(F.array(*[F.upper(n) for n in names]))).alias("__name"))
     c = catalog.select(*[F.col(x).alias(f"cat_{x}") for x in catalog.columns])
     c = c.withColumn("__name", F.upper(F.col("cat_table_name")))
     return m.join(c, "__name", "inner").drop("__name")
