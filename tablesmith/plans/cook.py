@@ -49,6 +49,7 @@ from tablesmith.sinks.tables import (
     register_table,
     write_orc,
     write_partitions,
+    write_snapshot,
 )
 from tablesmith.sources.landing import DEFAULT_SEPARATOR
 from tablesmith.sources.raw import RawLanding
@@ -250,7 +251,12 @@ def cook_table(
         cooked_parts = sorted(r[0] for r in todo.collect())
         if cooked_parts:
             df, part_col = cook_frame(raw, spec, specs, (column, cooked_parts))
+            before = {v: _folder_files(spark, f"{location}/{column}={v}") for v in cooked_parts}
             write_partitions(df, location, part_col)
+            for v, files in before.items():
+                # a pending folder the write did not touch produced no rows: empty it
+                if files and _folder_files(spark, f"{location}/{column}={v}") == files:
+                    write_snapshot(df.limit(0), location, f"{column}={v}")
         part_col = column
     else:
         df, part_col = cook_frame(raw, spec, specs)
@@ -266,6 +272,19 @@ def cook_table(
                       schema=schema)
 
 
+def _folder_files(spark: SparkSession, path: str) -> frozenset:
+    """Names of the data files directly in a folder (empty when it is missing)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return frozenset()
+    return frozenset(
+        st.getPath().getName() for st in fs.listStatus(hpath)
+        if st.isFile() and not st.getPath().getName().startswith(("_", "."))
+    )
+
+
 def _folder_name(raw: RawLanding, spec: LoadSpec) -> str:
     """The ``column`` of the ``column=value`` folders of a folder load."""
     name = raw.folder_partition_name(spec.raw_location)

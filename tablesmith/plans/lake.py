@@ -8,6 +8,7 @@ the cooked table read back from its location.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from tablesmith.session import new_work_dir, read_table
 from tablesmith.sinks.tables import describe_columns, register_partitions
 from tablesmith.sources.raw import LandedLines, RawLanding
 
+log = logging.getLogger(__name__)
+
 # Source tables whose datetime columns hold text in a fixed date format.
 FIXED_DATE_FORMATS = {"apx_holdings": "MM-dd-yyyy"}
 
@@ -55,6 +58,8 @@ def cook_one(
     specs = specs_for(read_table(spark, data_dir, "catalog_columns"), spec)
     wh = warehouse or new_work_dir(spark, "lake")
     result = cook_table(spark, raw or landed(spark, data_dir), spec, specs, wh, current)
+    log.info("%s: %s, %s rows, partitions cooked: %s", result.catalog_table, result.status,
+             result.rows_written, ", ".join(result.cooked_partitions) or "-")
     if result.status != "cooked":
         raise RuntimeError(f"cooking {catalog_table} {result.status}: {result.message}")
     return result, spec, specs
