@@ -76,3 +76,20 @@ def test_latest_table_folds_deltas_into_bases(spark, scratch):
     best = {k: max(d for kk, d, _ in seen if kk == k) for k, _, _ in seen}
     expected = sorted(v for k, d, v in seen if d == best[k])
     assert sorted(r["v"] for r in table.current().collect()) == expected
+
+
+def test_full_import_round_trips_exactly(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tablesmith.plans.imports import import_holdings_full
+    from tablesmith.session import read_table
+
+    for folder in ("sf0.001", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        src = read_table(spark, data_dir, "holdings")
+        back = import_holdings_full(spark, data_dir)
+        typed = typed_like(back.select(*[F.col(c).alias(c.lower()) for c in back.columns]), src.schema)
+        typed = typed.select(*src.columns)
+        assert typed.exceptAll(src).isEmpty() and src.exceptAll(typed).isEmpty()
