@@ -16,6 +16,7 @@ ACCOUNT_KEY = ("reporting_year", "reporting_quarter", "account_tkn_id")
 
 
 def account_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ACCOUNT_INFO change log as delivered."""
     return read_table(spark, data_dir, "account_info")
 
 

@@ -21,6 +21,7 @@ VALUE_COLUMNS = ("as_of_date", "quantity", "market_value", "cost_basis", "curren
 
 
 def holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HOLDINGS change log as delivered."""
     return read_table(spark, data_dir, "holdings")
 
 

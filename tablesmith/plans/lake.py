@@ -43,6 +43,7 @@ def load_spec(spark: SparkSession, data_dir: str, catalog_table: str,
 
 
 def landed(spark: SparkSession, data_dir: str) -> RawLanding:
+    """The landed lines table as a raw landing."""
     return LandedLines(read_table(spark, data_dir, "landing_lines"))
 
 
@@ -54,6 +55,7 @@ def cook_one(
     current: str | None = None,
     raw: RawLanding | None = None,
 ) -> tuple[CookResult, LoadSpec, list]:
+    """Cook one catalog table by its manifest row; raise unless it cooked."""
     spec = load_spec(spark, data_dir, catalog_table)
     specs = specs_for(read_table(spark, data_dir, "catalog_columns"), spec)
     wh = warehouse or new_work_dir(spark, "lake")
