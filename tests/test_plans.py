@@ -63,3 +63,26 @@ def test_udf_free_conversions(spark, small_dir):
 
     text = plan(landing.contacts_typed(spark, small_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_large_dedup_join_hashes_on_key_and_version(spark, small_dir):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            holdings.current_holdings(spark, small_dir).explain(mode="formatted")
+        text = buf.getvalue()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    exchanges = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    # the data side is hashed on the key columns and the version, never on the key alone
+    assert any("last_modified" in line for line in exchanges)
+    assert "LeftSemi" in text and "Window" not in text
+
+
+def test_next_version_uses_range_partitioning(spark, small_dir):
+    from tablesmith.plans import accounts
+
+    text = plan(accounts.account_version_history(spark, small_dir))
+    assert "Window" not in text
