@@ -93,3 +93,31 @@ def test_full_import_round_trips_exactly(spark, data_root):
         typed = typed_like(back.select(*[F.col(c).alias(c.lower()) for c in back.columns]), src.schema)
         typed = typed.select(*src.columns)
         assert typed.exceptAll(src).isEmpty() and src.exceptAll(typed).isEmpty()
+
+
+def test_incremental_file_cook_resumes_and_matches_batch_cook(spark, scratch):
+    import os
+
+    from tablesmith.plans.cook import LoadSpec, cook_table, read_cooked
+    from tablesmith.sources.raw import LandedFiles
+    from tablesmith.streaming.cook import cook_new_files
+
+    specs = [ColumnSpec("ID", 1, "bigint"), ColumnSpec("N", 2, "int"), ColumnSpec("TS", 3, "datetime2")]
+    spec = LoadSpec(load_type="incremental", catalog_table="inc", raw_location="raw/inc", cooked_location="cooked/inc",
+                    delta_column="ts", keys=("id",), catalog_database="lake_stream")
+
+    def land(name, text):
+        os.makedirs(f"{scratch}/land/raw/inc", exist_ok=True)
+        with open(f"{scratch}/land/raw/inc/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+    land("part-0", "1☺5☺2024-01-01 00:00:00\n2☺6☺2024-01-01 00:00:00\n")
+    cook_new_files(spark, f"{scratch}/land", spec, specs, f"{scratch}/lake", f"{scratch}/state").awaitTermination()
+    # a later batch: a newer version, a late older one, and a tie
+    land("part-1", "1☺7☺2024-02-01 00:00:00\n2☺1☺2023-12-01 00:00:00\n2☺9☺2024-01-01 00:00:00\n")
+    cook_new_files(spark, f"{scratch}/land", spec, specs, f"{scratch}/lake", f"{scratch}/state").awaitTermination()
+    streamed = sorted(tuple(r) for r in spark.read.orc(f"{scratch}/lake/cooked/inc").collect())
+    batch = cook_table(spark, LandedFiles(spark, f"{scratch}/land"), LoadSpec(**{**spec.__dict__,
+                       "catalog_database": "lake_batch"}), specs, f"{scratch}/batch")
+    assert streamed == sorted(tuple(r) for r in read_cooked(spark, batch).collect())
+    assert sorted((r[0], r[1]) for r in streamed) == [("1", 7), ("2", 6), ("2", 9)]
