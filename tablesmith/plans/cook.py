@@ -25,6 +25,7 @@ driver; every data row stays in Spark.
 from __future__ import annotations
 
 import logging
+import re
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -197,7 +198,7 @@ def cook_frame(
         part_col = partition[0] if partition else spec.partition_column
         if part_col is None:
             raise ValueError("a folder load needs a partition column or a column=value argument")
-        value = F.regexp_extract("path", r"(?:\A|/)" + part_col.replace(".", r"\.") + r"=([^/]*)/", 1)
+        value = F.regexp_extract("path", r"(?i)(?:\A|/)" + re.escape(part_col) + r"=([^/]*)/", 1)
         fields = fields.withColumn(part_col, F.nullif(value, F.lit("")))
         keep = (part_col,)
 
@@ -209,11 +210,16 @@ def cook_frame(
         bound = latest_per_key_text(bound, [*keys, *keep], delta)
 
     names = output_column_names(ordered, spec.output_columns)
+    data_part = _resolve(ordered, spec.partition_column, "partition column") if (
+        spec.partition_column and not spec.folder_load) else None
+    if data_part and data_part not in names:
+        # the partition column is kept even when the output list leaves it out
+        names = [s.name for s in ordered if s.name in names or s.name == data_part]
     selected = bound.select(*names, *keep)
     typed = cast_by_metadata(selected, [s for s in ordered if s.name in names], spec.date_format, keep=keep)
 
-    if not spec.folder_load and spec.partition_column:
-        part_col = _resolve(ordered, spec.partition_column, "partition column")
+    if data_part:
+        part_col = data_part
         typed = typed.select(*[c for c in typed.columns if c != part_col], part_col)
     return typed, part_col
 

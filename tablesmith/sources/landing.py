@@ -34,7 +34,7 @@ def folder_of(path: Column | str) -> Column:
 def partition_value(path: Column | str, name: str) -> Column:
     """Value of the ``name=value`` folder segment of a path, NULL if absent."""
     p = F.col(path) if isinstance(path, str) else path
-    pattern = r"(?:\A|/)" + re.escape(name) + r"=([^/]*)/"
+    pattern = r"(?i)(?:\A|/)" + re.escape(name) + r"=([^/]*)/"
     return F.nullif(F.regexp_extract(p, pattern, 1), F.lit(""))
 
 
