@@ -306,3 +306,34 @@ def export_replace_slice(
     kept = old.filter(~F.coalesce(in_slice, F.lit(False)))
     target.replace(spark, kept.unionByName(new_rows))
     return target.read(spark)
+
+
+def export_replace_slice_jdbc(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    url: str,
+    table: str,
+    period_col: str,
+    period: str,
+    version_col: str,
+    version: int,
+    properties: dict | None = None,
+    batch_size: int = 10_000,
+    sep: str = EXPORT_SEPARATOR,
+) -> int:
+    """Publish one export slice to a relational table: delete it, then insert it.
+
+    The slice's folder must exist; the delete is one parameterised statement
+    and a failure stops the job before anything is inserted; the insert is
+    Spark's batched JDBC append.  Returns the number of rows deleted.
+    """
+    from tablesmith.sinks.serving import jdbc_append, jdbc_delete_where
+
+    folder = f"{root.rstrip('/')}/{period_col}={period}/{version_col}={version}"
+    if not path_exists(spark, folder):
+        raise FileNotFoundError(f"export slice {folder} does not exist")
+    rows = scan_export_slice(spark, root, schema, period_col, period, version_col, version, sep)
+    deleted = jdbc_delete_where(spark, url, table, {period_col: period, version_col: version}, properties)
+    jdbc_append(rows, url, table, properties, batch_size)
+    return deleted

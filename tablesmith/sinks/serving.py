@@ -161,3 +161,31 @@ def jdbc_truncate_reload(df: DataFrame, url: str, table: str, properties: dict |
     props = dict(properties or {})
     props["batchsize"] = str(batch_size)
     df.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=props)
+
+
+_PLAIN_NAME = __import__("re").compile(r"\A[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?\Z")
+
+
+def jdbc_delete_where(spark: SparkSession, url: str, table: str, equal: dict, properties: dict | None = None) -> int:
+    """Run one ``DELETE FROM table WHERE c1 = ? AND ...`` through JDBC.
+
+    Values are bound as statement parameters, never spliced into the text;
+    table and column names must be plain identifiers.  Returns the number of
+    deleted rows; a failure raises, so a caller stops before inserting.
+    """
+    names = [table, *equal]
+    if not all(_PLAIN_NAME.match(n) for n in names):
+        raise ValueError(f"not plain identifiers: {names}")
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        props.setProperty(str(k), str(v))
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        where = " AND ".join(f"{c} = ?" for c in equal)
+        stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {where}")
+        for i, value in enumerate(equal.values(), start=1):
+            stmt.setObject(i, value)
+        return int(stmt.executeUpdate())
+    finally:
+        conn.close()

@@ -131,3 +131,12 @@ def test_partitioned_slice_replacement(spark, scratch):
     write_export(export, scratch + "/export", "period", "version")
     out = export_replace_slice(spark, scratch + "/export", export.schema, target, "period", "q1", "version", 2)
     assert _rows(out, "v", "version", "period") == [(1, 1, "q1"), (5, 2, "q2"), (9, 2, "q1")]
+
+
+def test_jdbc_delete_refuses_non_identifiers(spark):
+    from tablesmith.sinks.serving import jdbc_delete_where
+
+    with pytest.raises(ValueError):
+        jdbc_delete_where(spark, "jdbc:none", "t; drop table x", {"p": 1})
+    with pytest.raises(ValueError):
+        jdbc_delete_where(spark, "jdbc:none", "t", {"p = 1 or 1": 1})
