@@ -13,6 +13,7 @@ write through Spark's JDBC writer in batches.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -163,7 +164,7 @@ def jdbc_truncate_reload(df: DataFrame, url: str, table: str, properties: dict |
     df.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=props)
 
 
-_PLAIN_NAME = __import__("re").compile(r"\A[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?\Z")
+_PLAIN_NAME = re.compile(r"\A[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?\Z")
 
 
 def jdbc_delete_where(spark: SparkSession, url: str, table: str, equal: dict, properties: dict | None = None) -> int:
