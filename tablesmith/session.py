@@ -54,11 +54,15 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
     """Mark ``df`` for broadcast only when its size is proven to be bounded.
 
-    Beyond the bound the plain DataFrame is returned and the join shuffles
-    (adaptive execution may still switch to a broadcast at run time).
+    The bound is ``max_rows`` rows, lowered so that rows of the schema's
+    estimated width stay under ``max_bytes``; it is checked by counting at
+    most bound + 1 rows.  Beyond it the plain DataFrame is returned and the
+    join shuffles (adaptive execution may still switch to a broadcast at run
+    time from measured sizes).
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
+    width = max(1, sum(f.dataType.defaultSize() for f in df.schema.fields))
+    bound = max(1, min(max_rows, max_bytes // width))
+    return F.broadcast(df) if has_at_most(df, bound) else df
