@@ -54,6 +54,18 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+# Estimated bytes per value by type, for the broadcast size bound (text as
+# Spark's own planning estimate for strings).
+_TYPE_WIDTH = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4, "bigint": 8,
+               "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 20, "binary": 100}
+
+
+def _estimated_width(type_name: str) -> int:
+    if type_name.startswith("decimal"):
+        return 16
+    return _TYPE_WIDTH.get(type_name, 100)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
     """Mark ``df`` for broadcast only when its size is proven to be bounded.
 
@@ -63,6 +75,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int
     join shuffles (adaptive execution may still switch to a broadcast at run
     time from measured sizes).
     """
-    width = max(1, sum(f.dataType.defaultSize() for f in df.schema.fields))
+    width = max(1, sum(_estimated_width(f.dataType.simpleString()) for f in df.schema.fields))
     bound = max(1, min(max_rows, max_bytes // width))
     return F.broadcast(df) if has_at_most(df, bound) else df
