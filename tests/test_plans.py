@@ -86,3 +86,14 @@ def test_next_version_uses_range_partitioning(spark, small_dir):
 
     text = plan(accounts.account_version_history(spark, small_dir))
     assert "Window" not in text
+
+
+def test_broadcast_only_behind_a_size_bound(spark):
+    from tablesmith.session import broadcast_if_small
+
+    df = spark.range(100).selectExpr("id", "cast(id as string) AS s")
+    assert "BroadcastHashJoin" in plan(spark.range(5).join(broadcast_if_small(df), "id"))
+    small = broadcast_if_small(df)
+    wide = broadcast_if_small(df, max_rows=10_000, max_bytes=28 * 50)  # 28 bytes a row: at most 50 rows
+    assert "ResolvedHint" in str(small._jdf.queryExecution().analyzed())
+    assert "ResolvedHint" not in str(wide._jdf.queryExecution().analyzed())
