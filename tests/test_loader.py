@@ -10,6 +10,7 @@ def _write(path, text):
 
 
 def test_cook_from_manifest_metadata_and_raw_files(spark, scratch):
+    # manifest, metadata and customer rows below are made up for the test
     root = scratch
     header = ("LoadType|Database|Table|DeltaColumn|UniqueIdentifiers|PartitionColumn|TargetLocationRaw|"
               "TargetLocationCooked|TargetLocationTableSchema|HiveDatabase|HiveTable|FieldSeparator|Header|OutputColumns\n")
