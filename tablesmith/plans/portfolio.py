@@ -372,6 +372,48 @@ def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def model_target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, security and target date: model target weight against the
+    actual portfolio weight of the quarter ending on that date.
+
+    Targets come from the model-target landings bound by position (they keep
+    the security id, which the cooked table's output list drops).  A repeated
+    target keeps the line with the latest review time text, then the largest
+    weight.  ``portfolio_weight`` is 0 for a security the account does not
+    hold that quarter and NULL when the account holds nothing then; ``drift``
+    = portfolio_weight - target_weight.
+    """
+    from tablesmith.functions.conversions import to_double_or_zero
+    from tablesmith.plans.landing import model_targets_bound
+
+    bound = model_targets_bound(spark, data_dir)
+    day = F.to_date("as_of")
+    targets = bound.select(
+        F.col("ACCOUNT_TKN_ID").try_cast("bigint").alias("account_tkn_id"),
+        F.col("SECURITY_ID").try_cast("bigint").alias("security_id"),
+        day.alias("as_of"),
+        F.year(day).alias("reporting_year"),
+        F.quarter(day).alias("reporting_quarter"),
+        F.struct(F.coalesce(F.col("REVIEW_DATE"), F.lit("")), to_double_or_zero("TARGET_WEIGHT")).alias("__t"),
+    ).filter(F.col("account_tkn_id").isNotNull() & F.col("security_id").isNotNull() & F.col("as_of").isNotNull())
+    targets = targets.groupBy("account_tkn_id", "security_id", "as_of", "reporting_year", "reporting_quarter").agg(
+        F.max("__t").alias("__t")
+    ).select("*", F.col("__t.col2").alias("target_weight")).drop("__t")
+    weights = with_portfolio_weight(positions(read_table(spark, data_dir, "holdings")))
+    held_accounts = weights.select(*ACCOUNT_QUARTER).distinct().withColumn("__held", F.lit(True))
+    out = (
+        targets.join(weights.select(*ACCOUNT_QUARTER, "security_id", "portfolio_weight"),
+                     [*ACCOUNT_QUARTER, "security_id"], "left")
+        .join(held_accounts, list(ACCOUNT_QUARTER), "left")
+    )
+    actual = F.when(F.col("__held"), F.coalesce(F.col("portfolio_weight"), F.lit(0.0)))
+    return out.select(
+        "account_tkn_id", "security_id", "as_of", "target_weight", actual.alias("portfolio_weight"),
+        (actual - F.col("target_weight")).alias("drift"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 POSITIONS_SQL = """
@@ -579,3 +621,27 @@ SELECT reporting_year, reporting_quarter, account_tkn_id, currency,
        CASE WHEN total <> 0 THEN 100.0 * v / total END AS portfolio_weight
 FROM g JOIN tot USING (account_tkn_id, reporting_year, reporting_quarter)
 """
+
+MODEL_TARGET_DRIFT_SQL = """
+WITH s AS (SELECT string_split(line, ',') AS a, CAST(regexp_extract(path, 'as_of=([^/]*)/', 1) AS DATE) AS as_of
+           FROM landing_lines WHERE starts_with(path, 'raw/model_targets/') AND line_no > 1),
+t0 AS (SELECT TRY_CAST(nullif(a[1], '') AS BIGINT) AS account_tkn_id, TRY_CAST(nullif(a[2], '') AS BIGINT) AS security_id,
+              as_of, coalesce(nullif(a[4], ''), '') AS review,
+              CASE WHEN regexp_full_match(nullif(a[3], ''), '(?i)\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)\\s*')
+                       THEN TRY_CAST(trim(nullif(a[3], '')) AS DOUBLE)
+                   WHEN regexp_full_match(nullif(a[3], ''), '(?i)\\s*[+-]?nan\\s*') THEN CAST('nan' AS DOUBLE)
+                   ELSE 0.0 END AS w
+       FROM s),
+t AS (SELECT account_tkn_id, security_id, as_of, arg_max(w, (review, w)) AS target_weight
+      FROM t0 WHERE account_tkn_id IS NOT NULL AND security_id IS NOT NULL AND as_of IS NOT NULL GROUP BY ALL),
+w AS (""" + WEIGHTED_POSITIONS_SQL + """),
+held AS (SELECT DISTINCT account_tkn_id, reporting_year, reporting_quarter FROM w)
+SELECT t.account_tkn_id, t.security_id, t.as_of, t.target_weight,
+       CASE WHEN held.account_tkn_id IS NOT NULL THEN coalesce(w.portfolio_weight, 0.0) END AS portfolio_weight,
+       CASE WHEN held.account_tkn_id IS NOT NULL THEN coalesce(w.portfolio_weight, 0.0) END - t.target_weight AS drift
+FROM t
+LEFT JOIN w ON w.account_tkn_id = t.account_tkn_id AND w.security_id = t.security_id
+  AND w.reporting_year = year(t.as_of) AND w.reporting_quarter = quarter(t.as_of)
+LEFT JOIN held ON held.account_tkn_id = t.account_tkn_id AND held.reporting_year = year(t.as_of)
+  AND held.reporting_quarter = quarter(t.as_of)
+"""

@@ -61,6 +61,7 @@ CASES = [
     (portfolio.currency_exposure, portfolio.CURRENCY_EXPOSURE_SQL),
     (accounts.current_reporting_period, accounts.CURRENT_REPORTING_PERIOD_SQL),
     (lake.quarterly_report_recipients, lake.QUARTERLY_REPORT_RECIPIENTS_SQL),
+    (portfolio.model_target_drift, portfolio.MODEL_TARGET_DRIFT_SQL),
 ]
 
 
