@@ -141,7 +141,3 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> list[s
             values.append(urllib.parse.unquote(name[len(prefix):]))
     return sorted(values)
 
-
-def values_frame(spark: SparkSession, values: list[str], column: str) -> DataFrame:
-    """A one-column DataFrame of partition values (a small list)."""
-    return spark.createDataFrame([(v,) for v in values], f"{quote_identifier(column)} string").select(F.col(column))
