@@ -17,7 +17,7 @@ A ranking window would instead send every row of a key to one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +86,33 @@ def latest_per_key_text(df: DataFrame, keys: Sequence[str], delta: str, null_tex
     return latest_per_key(with_text, keys, tmp).drop(tmp)
 
 
+def latest_aggregates(
+    df: DataFrame,
+    keys: Sequence[str],
+    delta: str,
+    aggs: Mapping[str, Column],
+    null_delta_wins: bool = True,
+) -> DataFrame:
+    """Aggregates over each key's latest rows, without joining back to the rows.
+
+    ``aggs`` (name -> aggregate expression) are computed per (key, delta)
+    group -- hashed on key *and* delta, so a hot key spreads over tasks --
+    and each key then keeps the group with its greatest delta through a
+    ``max`` over a struct, combined map-side.  One scan and two narrow
+    shuffles replace the max / semi-join / re-aggregate of
+    :func:`latest_per_key`.  Output: keys, ``delta`` (the key's latest value)
+    and one column per aggregate.  NULL deltas rank as in
+    :func:`latest_per_key`.
+    """
+    names = list(aggs)
+    per_version = df.groupBy(*keys, delta).agg(*[aggs[n].alias(n) for n in names])
+    fields = [F.col(delta).alias("__d"), *[F.col(n).alias(n) for n in names]]
+    if null_delta_wins:
+        fields.insert(0, F.col(delta).isNull().alias("__null"))
+    best = per_version.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("__best"))
+    return best.select(*keys, F.col("__best.__d").alias(delta), *[F.col(f"__best.{n}").alias(n) for n in names])
+
+
 def tied_versions(
     df: DataFrame,
     keys: Sequence[str],
@@ -97,13 +124,12 @@ def tied_versions(
     Returns keys, ``delta``, ``tied_rows`` and ``distinct_values`` (distinct
     value tuples among the tied rows, NULL equal to NULL).
     """
-    latest = latest_per_key(df, keys, delta)
     values = F.struct(*[F.col(c) for c in value_columns])
-    return (
-        latest.groupBy(*keys, delta)
-        .agg(F.count(F.lit(1)).alias("tied_rows"), F.count_distinct(values).alias("distinct_values"))
-        .filter(F.col("tied_rows") >= 2)
+    latest = latest_aggregates(
+        df, keys, delta,
+        {"tied_rows": F.count(F.lit(1)), "distinct_values": F.count_distinct(values)},
     )
+    return latest.filter(F.col("tied_rows") >= 2)
 
 
 def as_of(df: DataFrame, keys: Sequence[str], delta: str, moment) -> DataFrame:

@@ -3,7 +3,9 @@
 All reports start from *positions*: the current rows of each holding key
 (greatest ``last_modified``; ties and repeats all count) summed per key into
 one market value, NULLs ignored; a key with no value at all is not a
-position.  Account totals are computed with a grouped aggregate and joined
+position.  Positions are aggregated per (key, version) and each key keeps
+its newest version's sums (``latest_aggregates``), so no join back to the
+rows is needed.  Account totals are computed with a grouped aggregate and joined
 back rather than with a window, so an account holding a large share of all
 positions is combined map-side and its join can be split by adaptive
 execution.  Reference tables (securities, restriction links, index weights)
@@ -25,13 +27,10 @@ ACCOUNT_QUARTER = ("account_tkn_id", "reporting_year", "reporting_quarter")
 
 def positions(holdings: DataFrame) -> DataFrame:
     """One row per holding key with a value: ``value`` = Σ market_value of current rows."""
-    current = dedup.latest_per_key(holdings, HOLDING_KEY, DELTA)
-    return (
-        current.groupBy(*HOLDING_KEY)
-        .agg(F.sum("market_value").alias("value"), F.count("market_value").alias("__n"))
-        .filter(F.col("__n") > 0)
-        .drop("__n")
+    latest = dedup.latest_aggregates(
+        holdings, HOLDING_KEY, DELTA, {"value": F.sum("market_value"), "__n": F.count("market_value")}
     )
+    return latest.filter(F.col("__n") > 0).select(*HOLDING_KEY, "value")
 
 
 def with_portfolio_weight(pos: DataFrame) -> DataFrame:
@@ -96,14 +95,16 @@ def country_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account-quarter: positions, value, cost basis, unrealized gains and losses."""
-    current = dedup.latest_per_key(read_table(spark, data_dir, "holdings"), HOLDING_KEY, DELTA)
     gain = F.col("market_value") - F.col("cost_basis")
-    per_key = current.groupBy(*HOLDING_KEY).agg(
-        F.sum("market_value").alias("value"),
-        F.count("market_value").alias("n_values"),
-        F.sum("cost_basis").alias("cost"),
-        F.sum(F.when(gain > 0, gain)).alias("gains"),
-        F.sum(F.when(gain < 0, gain)).alias("losses"),
+    per_key = dedup.latest_aggregates(
+        read_table(spark, data_dir, "holdings"), HOLDING_KEY, DELTA,
+        {
+            "value": F.sum("market_value"),
+            "n_values": F.count("market_value"),
+            "cost": F.sum("cost_basis"),
+            "gains": F.sum(F.when(gain > 0, gain)),
+            "losses": F.sum(F.when(gain < 0, gain)),
+        },
     )
     return (
         per_key.groupBy(*ACCOUNT_QUARTER)
@@ -154,10 +155,11 @@ def account_benchmarks(account_info: DataFrame) -> DataFrame:
 
     When the newest rows disagree, the least name is taken.
     """
-    latest = dedup.latest_per_key(
-        account_info, ("reporting_year", "reporting_quarter", "account_tkn_id"), "last_modified"
+    latest = dedup.latest_aggregates(
+        account_info, ("reporting_year", "reporting_quarter", "account_tkn_id"), "last_modified",
+        {"benchmark_long_name": F.min("benchmark_long_name")},
     )
-    return latest.groupBy(*ACCOUNT_QUARTER).agg(F.min("benchmark_long_name").alias("benchmark_long_name"))
+    return latest.select(*ACCOUNT_QUARTER, "benchmark_long_name")
 
 
 def benchmark_active_share(spark: SparkSession, data_dir: str) -> DataFrame:

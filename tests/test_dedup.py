@@ -69,3 +69,24 @@ def test_matches_brute_force(spark, pairs):
     rows = [(k, d, i) for i, (k, d) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "k string, d int, v int")
     assert _vals(latest_per_key(df, ["k"], "d")) == _brute(rows)
+
+
+def test_latest_aggregates_equal_aggregates_of_latest_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tablesmith.operators.dedup import latest_aggregates
+
+    rows = [("a", 1, 5.0), ("a", 2, 1.0), ("a", 2, None), ("a", 2, 3.0), ("b", None, 7.0), ("b", 4, 2.0),
+            ("c", 3, None), (None, 1, 1.0), (None, 1, 2.0)]
+    df = spark.createDataFrame(rows, "k string, d int, x double")
+    aggs = {"s": F.sum("x"), "n": F.count("x"), "rows": F.count(F.lit(1))}
+    def ordered(rs):
+        return sorted((tuple(r) for r in rs), key=lambda t: tuple((v is None, v) for v in t))
+
+    for wins in (True, False):
+        got = ordered(latest_aggregates(df, ["k"], "d", aggs, null_delta_wins=wins).collect())
+        latest = latest_per_key(df, ["k"], "d", null_delta_wins=wins)
+        want = ordered(latest.groupBy("k").agg(
+            F.max("d").alias("d"), F.sum("x").alias("s"), F.count("x").alias("n"), F.count(F.lit(1)).alias("rows")
+        ).collect())
+        assert got == want
