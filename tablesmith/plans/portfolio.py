@@ -416,6 +416,38 @@ def model_target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and quarter held in both it and the preceding quarter:
+    one-way turnover = ½ Σ |weight now − weight before| over securities held in
+    either quarter (absent weights count 0), positions added and removed.
+
+    Weights are portfolio weights of current positions; account-quarters whose
+    total value is 0 (no weights) are left out.  Each quarter's weights are
+    joined to the previous quarter's on (account, security) with a full outer
+    join, so no account is expanded beyond its own positions.
+    """
+    w = with_portfolio_weight(positions(read_table(spark, data_dir, "holdings"))).filter(
+        F.col("portfolio_weight").isNotNull()
+    )
+    idx = F.col("reporting_year") * 4 + F.col("reporting_quarter") - 1
+    now = w.select("account_tkn_id", "security_id", idx.alias("q"), F.col("portfolio_weight").alias("w_now"))
+    before = w.select("account_tkn_id", "security_id", (idx + 1).alias("q"), F.col("portfolio_weight").alias("w_prev"))
+    pairs = now.join(before, ["account_tkn_id", "security_id", "q"], "full_outer")
+    per_account = pairs.groupBy("account_tkn_id", "q").agg(
+        (F.lit(0.5) * F.sum(F.abs(F.coalesce("w_now", F.lit(0.0)) - F.coalesce("w_prev", F.lit(0.0))))).alias("turnover"),
+        F.count_if(F.col("w_prev").isNull()).alias("positions_added"),
+        F.count_if(F.col("w_now").isNull()).alias("positions_removed"),
+        F.count("w_now").alias("__now"),
+        F.count("w_prev").alias("__prev"),
+    )
+    return per_account.filter((F.col("__now") > 0) & (F.col("__prev") > 0)).select(
+        (F.floor(F.col("q") / 4)).cast("int").alias("reporting_year"),
+        (F.col("q") % 4 + 1).cast("int").alias("reporting_quarter"),
+        "account_tkn_id", "turnover", "positions_added", "positions_removed",
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 POSITIONS_SQL = """
@@ -647,3 +679,20 @@ LEFT JOIN w ON w.account_tkn_id = t.account_tkn_id AND w.security_id = t.securit
 LEFT JOIN held ON held.account_tkn_id = t.account_tkn_id AND held.reporting_year = year(t.as_of)
   AND held.reporting_quarter = quarter(t.as_of)
 """
+
+PORTFOLIO_TURNOVER_SQL = """
+WITH w AS (SELECT account_tkn_id, security_id, reporting_year * 4 + reporting_quarter - 1 AS q, portfolio_weight
+           FROM (""" + WEIGHTED_POSITIONS_SQL + """) WHERE portfolio_weight IS NOT NULL),
+pairs AS (SELECT coalesce(n.account_tkn_id, p.account_tkn_id) AS account_tkn_id, coalesce(n.q, p.q + 1) AS q,
+                 n.portfolio_weight AS w_now, p.portfolio_weight AS w_prev
+          FROM w n FULL OUTER JOIN w p
+            ON p.account_tkn_id = n.account_tkn_id AND p.security_id = n.security_id AND p.q + 1 = n.q),
+agg AS (SELECT account_tkn_id, q, 0.5 * sum(abs(coalesce(w_now, 0.0) - coalesce(w_prev, 0.0))) AS turnover,
+               count(*) FILTER (WHERE w_prev IS NULL) AS positions_added,
+               count(*) FILTER (WHERE w_now IS NULL) AS positions_removed,
+               count(w_now) AS n_now, count(w_prev) AS n_prev
+        FROM pairs GROUP BY ALL)
+SELECT (q // 4)::INTEGER AS reporting_year, (q % 4 + 1)::INTEGER AS reporting_quarter, account_tkn_id, turnover,
+       positions_added, positions_removed
+FROM agg WHERE n_now > 0 AND n_prev > 0
+"""

@@ -62,6 +62,7 @@ CASES = [
     (accounts.current_reporting_period, accounts.CURRENT_REPORTING_PERIOD_SQL),
     (lake.quarterly_report_recipients, lake.QUARTERLY_REPORT_RECIPIENTS_SQL),
     (portfolio.model_target_drift, portfolio.MODEL_TARGET_DRIFT_SQL),
+    (portfolio.portfolio_turnover, portfolio.PORTFOLIO_TURNOVER_SQL),
 ]
 
 
