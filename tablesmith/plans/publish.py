@@ -67,8 +67,12 @@ def materialize_partitioned(
     current = [r["__p"] for r in periods.collect()]
     incoming = [r[0] for r in new_rows.select(F.col(tpart).cast("string")).distinct().collect()]
     affected = sorted(set(current) | set(incoming), key=lambda v: (v is None, v))
-    touched = old.filter(F.col(tpart).cast("string").isin([v for v in affected if v is not None])
-                         | (F.col(tpart).isNull() if None in affected else F.lit(False)))
+    if None in affected:
+        # a NULL period has no partition spec to re-point: write a whole new version
+        kept_all = old.filter(~F.coalesce(F.col(tpart).cast("string").isin(current), F.lit(False)))
+        target.replace(spark, kept_all.unionByName(new_rows))
+        return target.read(spark)
+    touched = old.filter(F.col(tpart).cast("string").isin(affected))
     kept = touched.filter(~F.coalesce(F.col(tpart).cast("string").isin(current), F.lit(False)))
     target.replace_partitions(spark, kept.unionByName(new_rows), _typed(affected, old.schema[tpart].dataType))
     return target.read(spark)
@@ -178,10 +182,10 @@ def merge_into(spark: SparkSession, stage: DataFrame, target: ManagedTable, keys
     old = target.read(spark)
     aligned = by_position(stage.select(*old.columns), old.schema)
     part = target.partition_column(spark)
-    if part is not None and part in keys and not delete_missing:
+    values = [r[0] for r in aligned.select(part).distinct().collect()] if part is not None else []
+    if part is not None and part in keys and not delete_missing and None not in values:
         # only partitions holding stage keys change
-        values = [r[0] for r in aligned.select(part).distinct().collect()]
-        touched = old.filter(F.col(part).isin([v for v in values if v is not None]))
+        touched = old.filter(F.col(part).isin(values))
         kept = touched.join(aligned.select(*keys), list(keys), "left_anti")
         target.replace_partitions(spark, kept.unionByName(aligned), values)
         return target.read(spark)
