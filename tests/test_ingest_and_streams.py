@@ -121,3 +121,25 @@ def test_incremental_file_cook_resumes_and_matches_batch_cook(spark, scratch):
                        "catalog_database": "lake_batch"}), specs, f"{scratch}/batch")
     assert streamed == sorted(tuple(r) for r in read_cooked(spark, batch).collect())
     assert sorted((r[0], r[1]) for r in streamed) == [("1", 7), ("2", 6), ("2", 9)]
+
+
+def test_alert_stream_restarts_without_repeating_or_losing(spark, scratch):
+    from tablesmith.streaming.alerts import start_alert_stream
+
+    schema = ("run_id long, factory_name string, pipeline_name string, activity_name string, dataset_name string, "
+              "slice_start timestamp_ntz, slice_end timestamp_ntz, run_start timestamp_ntz, status string, "
+              "error_message string")
+    t = dt.datetime(2024, 6, 30)
+
+    def runs(rows):
+        # made-up run log rows
+        return spark.createDataFrame([(i, "f", "p", "a", "d", t, t, t, s, e) for i, s, e in rows], schema)
+
+    runs([(1, "Failed", "boom"), (2, "Succeeded", None)]).write.parquet(f"{scratch}/in/batch=1")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    start_alert_stream(reader.parquet(f"{scratch}/in"), f"{scratch}/alerts", f"{scratch}/ck").awaitTermination()
+    # a late report repeats run 1 and adds a new failure
+    runs([(1, "Failed", "boom"), (3, "Failed", "late")]).write.parquet(f"{scratch}/in/batch=2")
+    start_alert_stream(reader.parquet(f"{scratch}/in"), f"{scratch}/alerts", f"{scratch}/ck").awaitTermination()
+    start_alert_stream(reader.parquet(f"{scratch}/in"), f"{scratch}/alerts", f"{scratch}/ck").awaitTermination()
+    assert sorted(r["run_id"] for r in spark.read.parquet(f"{scratch}/alerts").collect()) == [1, 3]
