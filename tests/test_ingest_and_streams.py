@@ -143,3 +143,37 @@ def test_alert_stream_restarts_without_repeating_or_losing(spark, scratch):
     start_alert_stream(reader.parquet(f"{scratch}/in"), f"{scratch}/alerts", f"{scratch}/ck").awaitTermination()
     start_alert_stream(reader.parquet(f"{scratch}/in"), f"{scratch}/alerts", f"{scratch}/ck").awaitTermination()
     assert sorted(r["run_id"] for r in spark.read.parquet(f"{scratch}/alerts").collect()) == [1, 3]
+
+
+def test_snapshot_import_round_trips_and_leaves_other_snapshots(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tablesmith.plans.imports import import_account_info_snapshot
+    from tablesmith.session import read_table
+
+    for folder in ("sf0.001", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        src = read_table(spark, data_dir, "account_info")
+        back = import_account_info_snapshot(spark, data_dir, "snapshot_date=2024-12-31")
+        assert back.select("snapshot_date").distinct().collect()[0][0] == "2024-12-31"
+        text_cols = [c for c in back.columns if c != "snapshot_date"]
+        typed = typed_like(back.select(*[F.col(c).alias(c.lower()) for c in text_cols]), src.schema)
+        typed = typed.select(*src.columns)
+        assert typed.exceptAll(src).isEmpty() and src.exceptAll(typed).isEmpty()
+
+
+def test_latest_file_is_the_newest_by_modification_time(spark, scratch):
+    import os
+
+    from tablesmith.sources.files import read_latest_file
+
+    times = {"a.txt": 1_700_000_300, "b.txt": 1_700_000_100, "c.txt": 1_700_000_200}
+    for name, mtime in times.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write(f"line of {name}\n")
+        os.utime(os.path.join(scratch, name), (mtime, mtime))
+    newest = max(times, key=times.get)
+    rows = read_latest_file(spark, f"{scratch}/*.txt").collect()
+    assert [r["line"] for r in rows] == [f"line of {newest}"] and rows[0]["path"].endswith(newest)
