@@ -97,3 +97,9 @@ def test_broadcast_only_behind_a_size_bound(spark):
     wide = broadcast_if_small(df, max_rows=10_000, max_bytes=28 * 50)  # 28 bytes a row: at most 50 rows
     assert "ResolvedHint" in str(small._jdf.queryExecution().analyzed())
     assert "ResolvedHint" not in str(wide._jdf.queryExecution().analyzed())
+
+
+def test_positions_aggregate_without_joining_back(spark, small_dir):
+    text = plan(portfolio.positions(holdings.holdings(spark, small_dir)))
+    assert "LeftSemi" not in text and "Join" not in text.split("== Physical Plan ==")[-1]
+    assert text.split("== Physical Plan ==")[-1].count("Scan parquet") == 1
