@@ -86,3 +86,21 @@ def test_metadata_from_schema(spark):
     rows = [tuple(r) for r in metadata_from_schema(spark, df, "T").collect()]
     assert rows == [("T", "id", 1, "NO", "bigint", None, None), ("T", "price", 2, "YES", "decimal", 18, 6),
                     ("T", "name", 3, "YES", "nvarchar", None, None), ("T", "at", 4, "YES", "datetime2", None, None)]
+
+
+def test_folding_and_stripping_are_idempotent(spark, data_root):
+    import os
+
+    from tablesmith.functions import fold_case, strip_delimiters
+    from tablesmith.plans.catalog import MANIFEST_VERBATIM
+    from tablesmith.session import read_table
+
+    for folder in ("sf0.001", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        once = fold_case(read_table(spark, data_dir, "load_manifest"), keep=MANIFEST_VERBATIM)
+        twice = fold_case(once, keep=MANIFEST_VERBATIM)
+        assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+        runs = read_table(spark, data_dir, "activity_runs")
+        s1 = runs.select("run_id", strip_delimiters("error_message").alias("m"))
+        s2 = s1.select("run_id", strip_delimiters("m").alias("m"))
+        assert s1.exceptAll(s2).isEmpty()
