@@ -90,3 +90,18 @@ def test_latest_aggregates_equal_aggregates_of_latest_rows(spark):
             F.max("d").alias("d"), F.sum("x").alias("s"), F.count("x").alias("n"), F.count(F.lit(1)).alias("rows")
         ).collect())
         assert got == want
+
+
+def test_laws_on_holdings(spark, data_root):
+    import os
+
+    from tablesmith.plans.holdings import DELTA, HOLDING_KEY
+    from tablesmith.session import read_table
+
+    for folder in ("sf0.001", "odd"):
+        h = read_table(spark, os.path.join(data_root, folder), "holdings")
+        once = latest_per_key(h, HOLDING_KEY, DELTA)
+        twice = latest_per_key(once, HOLDING_KEY, DELTA)
+        via = join_back_latest(h, max_per_key(h, HOLDING_KEY, DELTA), HOLDING_KEY, DELTA)
+        for other in (twice, via):
+            assert once.exceptAll(other).isEmpty() and other.exceptAll(once).isEmpty()
