@@ -81,6 +81,8 @@ def test_truncate_reload_keeps_definition(spark, scratch):
     target.replace(spark, stale)
     out = truncate_reload(spark, src, ["id", "name"], target)
     assert out.columns == ["id", "name"] and _rows(out, "id", "name") == [(1, " x ")]
+    again = truncate_reload(spark, src, ["id", "name"], target)
+    assert _rows(again, "id", "name") == [(1, " x ")]
 
 
 def test_materialize_view_by_name(spark, scratch):
