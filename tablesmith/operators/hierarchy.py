@@ -10,43 +10,41 @@ def ancestor_closure(
     nodes: DataFrame,
     id_col: str = "id",
     parent_col: str = "parent_id",
-    max_depth: int | None = None,
 ) -> DataFrame:
     """Every node with itself (depth 0) and each ancestor, at the least depth.
 
-    Breadth-first: each round joins the newest pairs to the parent edges and
-    keeps only pairs not seen before, so cycles end and the first depth found
-    is the least.  A walk stops at a NULL parent or at a parent id with no node
-    row.  Each round's new pairs are checkpointed to the shared checkpoint
-    folder, so no round recomputes an earlier one however deep the hierarchy
-    is; the result is the union of the rounds.
-    Output columns: ``node_id``, ``ancestor_id``, ``depth``.
+    A walk stops at a NULL parent or at a parent id with no node row; cycles
+    end because only new pairs or shorter depths continue the loop.  Path
+    doubling needs about log2(depth) + 1 rounds: each round composes the
+    pairs found so far with themselves (a path of up to 2^(k+1) steps is two
+    paths of up to 2^k steps) and keeps the least depth per pair, until a
+    round adds no pair and shortens no depth.  Each round is
+    checkpointed to the shared checkpoint folder, so no round recomputes an
+    earlier one.  Output columns: ``node_id``, ``ancestor_id``, ``depth``.
     """
     known = nodes.select(F.col(id_col).alias("__known")).distinct()
     edges = (
-        nodes.select(F.col(id_col).alias("child"), F.col(parent_col).alias("parent"))
-        .filter(F.col("parent").isNotNull())
-        .join(known, F.col("parent") == F.col("__known"), "left_semi")
+        nodes.select(F.col(id_col).alias("node_id"), F.col(parent_col).alias("ancestor_id"))
+        .filter(F.col("ancestor_id").isNotNull())
+        .join(known, F.col("ancestor_id") == F.col("__known"), "left_semi")
         .distinct()
+        .withColumn("depth", F.lit(1))
     )
     base = nodes.select(
         F.col(id_col).alias("node_id"), F.col(id_col).alias("ancestor_id"), F.lit(0).alias("depth")
     ).distinct()
-    seen = base.checkpoint()
-    frontier = seen
-    depth = 0
-    while max_depth is None or depth < max_depth:
-        depth += 1
-        step = (
-            frontier.join(edges, frontier["ancestor_id"] == edges["child"], "inner")
-            .select("node_id", F.col("parent").alias("ancestor_id"))
-            .distinct()
+    pairs = base.unionByName(edges).groupBy("node_id", "ancestor_id").agg(F.min("depth").alias("depth"))
+    pairs = pairs.checkpoint()
+    while True:
+        a = pairs.select("node_id", F.col("ancestor_id").alias("__mid"), F.col("depth").alias("__d1"))
+        b = pairs.select(F.col("node_id").alias("__mid"), "ancestor_id", F.col("depth").alias("__d2"))
+        composed = a.join(b, "__mid").select("node_id", "ancestor_id", (F.col("__d1") + F.col("__d2")).alias("depth"))
+        merged = (
+            pairs.unionByName(composed)
+            .groupBy("node_id", "ancestor_id")
+            .agg(F.min("depth").alias("depth"))
+            .checkpoint()
         )
-        new = step.join(seen.select("node_id", "ancestor_id"), ["node_id", "ancestor_id"], "left_anti")
-        new = new.withColumn("depth", F.lit(depth)).checkpoint()
-        if new.isEmpty():
-            break
-        # each round's pairs are materialized once; the union only lists them
-        seen = seen.unionByName(new)
-        frontier = new
-    return seen
+        if merged.join(pairs, ["node_id", "ancestor_id", "depth"], "left_anti").isEmpty():
+            return merged
+        pairs = merged

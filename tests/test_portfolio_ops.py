@@ -1,3 +1,6 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tablesmith.operators.hierarchy import ancestor_closure
 
 
@@ -16,3 +19,22 @@ def test_active_share_identity_matches_expansion():
     held_part = sum(abs(w - index.get(s, 0.0)) for s, w in held.items())
     identity = 0.5 * (held_part + sum(index.values()) - sum(index.get(s, 0.0) for s in held))
     assert abs(expanded - identity) < 1e-12
+
+
+def _brute_closure(parents):
+    out = {}
+    for start in parents:
+        depth, node, seen = 0, start, set()
+        while node is not None and node in parents and node not in seen:
+            out[(start, node)] = min(out.get((start, node), depth), depth)
+            seen.add(node)
+            node, depth = parents[node], depth + 1
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.dictionaries(st.integers(1, 12), st.one_of(st.none(), st.integers(1, 14)), min_size=1, max_size=12))
+def test_closure_matches_brute_force(spark, parents):
+    nodes = spark.createDataFrame(list(parents.items()), "id long, parent_id long")
+    got = {(r[0], r[1]): r[2] for r in ancestor_closure(nodes).select("node_id", "ancestor_id", "depth").collect()}
+    assert got == _brute_closure(parents)
