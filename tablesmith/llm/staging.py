@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.session import new_work_dir
 
+MAX_BROADCAST_ROWS = 1_000_000
 _ROWS_PER_PARTITION_BITS = 33
 
 
@@ -21,6 +22,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_keys(keys: DataFrame) -> DataFrame:
+    """Mark a staged table of a few numbers per row for broadcast if it has at most ``MAX_BROADCAST_ROWS``.
+
+    A larger one stays as it is and is joined by shuffle, with the same result.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
 def in_global_order(df: DataFrame, order: list[Column], purpose: str) -> DataFrame:
     """Range-partition and sort ``df``, and number the pieces.
 
