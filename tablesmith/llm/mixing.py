@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesmith.llm.staging import in_global_order
+from tablesmith.llm.staging import in_global_order, staged
 from tablesmith.session import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -47,7 +47,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     )
 
 
-def with_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
+def with_copies(docs: DataFrame, seed: int = 0, columns: list[str] | None = None) -> DataFrame:
     """Decide how many times the mix takes each document of ``docs`` (``source``, ``text``, ...).
 
     Within a source, documents are ordered by size and each expects the same
@@ -58,14 +58,14 @@ def with_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
     That can still matter for a small source with one huge document, so of
     ``OFFSET_TRIALS`` evenly spaced offsets the one that comes nearest is used.
 
-    Returns ``row`` (a struct of all columns of ``docs``, whatever their
-    names), ``size``, ``source_size``, ``target`` and ``copies``.  A null source
+    Returns ``row`` (a struct of ``columns``, by default all of ``docs``, whatever
+    their names), ``size``, ``source_size``, ``target`` and ``copies``.  A null source
     is a source of its own; documents without words weigh nothing; repeated rows
     are sampled one by one; no rows give no rows.  The same rows and seed give
     the same mix.
     """
     sized = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+        F.struct(*[docs[c] for c in columns or docs.columns]).alias("row"),
         docs["source"].alias("source"),
         word_count(docs["text"]).alias("size"),
         F.xxhash64(docs["doc_id"], docs["text"]).alias("tie"),
@@ -85,12 +85,12 @@ def with_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
         (F.coalesce(F.sum("piece_rows").over(earlier), F.lit(0)) - F.col("piece_first")).alias("start"),
     )
     targets = source_targets(sources).withColumnRenamed("source", "t")
-    plan = starts.join(targets, F.col("s").eqNullSafe(F.col("t"))).drop("t")
+    plan = staged(starts.join(targets, F.col("s").eqNullSafe(F.col("t"))).drop("t"), "mix-plan")
 
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    placed = ordered.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("run") == F.col("r"))).select(
-        "row", "source", "size", "source_size", "target",
-        expected.alias("expected"), (F.col("start") + F.col("ordinal")).alias("place"),
+    of_piece = F.col("source").eqNullSafe(F.col("s")) & (F.col("run") == F.col("r"))
+    placed = ordered.select("source", "run", "ordinal", "size").join(plan, of_piece).select(
+        "source", "size", "target", expected.alias("expected"), (F.col("start") + F.col("ordinal")).alias("place")
     )
     first = F.pmod(F.xxhash64(F.col("source"), F.lit(seed)), F.lit(_OFFSET_STEPS))
     offsets = [F.pmod(first + k * _OFFSET_STEPS // OFFSET_TRIALS, F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS
@@ -100,12 +100,18 @@ def with_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
           for k, offset in enumerate(offsets)],
     )
     nearest = misses.select(
-        F.col("source").alias("s"),
-        F.array_min(F.array(*[F.struct(F.col(f"miss{k}").alias("miss"), offset.alias("offset")) for k, offset in enumerate(offsets)]))
-        .getField("offset").alias("offset"),
+        F.col("source").alias("t"),
+        F.array_min(F.array(*[F.struct(F.col(f"miss{k}").alias("miss"), offset.alias("offset"))
+                              for k, offset in enumerate(offsets)])).getField("offset").alias("offset"),
     )
-    return placed.join(nearest, F.col("source").eqNullSafe(F.col("s"))).select(
-        "row", "size", "source_size", "target", _copies(F.col("offset")).alias("copies")
+    # Written out, the decisions have a known size, and the documents need not move to meet them.
+    decisions = staged(
+        plan.join(nearest, F.col("s").eqNullSafe(F.col("t"))).drop("t").withColumn("expected", expected), "mix-decisions"
+    )
+    return (
+        ordered.join(decisions, of_piece)
+        .withColumn("place", F.col("start") + F.col("ordinal"))
+        .select("row", "size", "source_size", "target", _copies(F.col("offset")).alias("copies"))
     )
 
 
@@ -124,7 +130,6 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the words that a mix of all sources takes from it."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return with_copies(docs).select(
+    return with_copies(read_table(spark, data_dir, "documents"), columns=["doc_id"]).select(
         "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
