@@ -123,6 +123,16 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_new_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with their own columns, less repeated lines; documents that had no other line are dropped.
+
+    ``n_chars``, where present, follows the new text.
+    """
+    left = without_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
+
+
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without repeated lines."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

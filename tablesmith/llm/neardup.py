@@ -160,21 +160,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group the near-duplicates among ``docs`` (``doc_id``, ``text``).
-
-    Two documents are linked when their sets of five-word shingles have a
-    Jaccard similarity of at least 0.75; linked documents form a component.
-
-    Equal sets count as one.  Sets that share a MinHash band are candidates, those
-    with close odd sketches are looked at, and links are confirmed on the full sets.
-
-    Returns, per row, ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` (the
-    smallest ``doc_id`` of the component) and ``kept`` (whether that is the row's
-    own).  A document without words or text is linked with nothing; null ids are
-    never the smallest and are kept only in components without any other id;
-    rows that repeat an id share its fate; no rows give no rows.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component`` of each row; rows without words have no component."""
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
@@ -197,18 +184,60 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     details = distinct.select(F.col("set_id").alias("item"), "n_shingles", *_SKETCH)
     labels = band_components(members, details, _alike, lambda pairs: _confirmed(pairs, sets), "neardup")
-    grouped = rows.join(labels, F.col("set_id") == F.col("node"), "left").select(
-        "doc_id", "text_hash", "n_shingles", "set_id", F.coalesce("component", "set_id").alias("component")
+    return rows.join(labels, F.col("set_id") == F.col("node"), "left").select(
+        "doc_id", "text_hash", "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("component"),
     )
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Group the near-duplicates among all of ``docs`` (``doc_id``, ``text``).
+
+    Two documents are linked when their sets of five-word shingles have a
+    Jaccard similarity of at least 0.75; linked documents form a component.
+
+    Equal sets count as one.  Sets that share a MinHash band are candidates, those
+    with close odd sketches are looked at, and links are confirmed on the full sets.
+
+    Returns, per row, ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` (the
+    smallest ``doc_id`` of the component) and ``kept`` (whether that is the row's
+    own).  A document without words or text is linked with nothing; null ids are
+    never the smallest and are kept only in components without any other id;
+    rows that repeat an id share its fate; no rows give no rows.
+    """
+    grouped = _grouped(docs)
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    with_words = grouped.where("n_shingles > 0").join(smallest, "component")
-    without = grouped.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    with_words = grouped.where("component IS NOT NULL").join(smallest, "component")
+    without = grouped.where("component IS NULL").withColumn("component_id", F.col("doc_id"))
     columns = ["doc_id", "text_hash", "n_shingles", "component_id"]
     return with_words.select(columns).unionByName(without.select(columns)).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with their own columns, one row of each component of near-duplicates.
+
+    The row with the smallest id stays, then the one with the smallest text hash; a
+    null id comes last.  Rows without words stay.
+    """
+    grouped = staged(_grouped(docs).where("component IS NOT NULL"), "neardup-grouped")
+    key = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_hash")
+    chosen = grouped.groupBy("component").agg(F.min(key).alias("chosen"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    spare = staged(
+        grouped.join(chosen, "component").select(
+            F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), (key == F.col("chosen")).alias("_chosen"))
+        .groupBy("_id", "_hash").agg(F.first("_chosen").alias("_chosen"), F.count(F.lit(1)).alias("_n"))
+        .where("_n > 1 OR NOT _chosen"),
+        "neardup-spare",
+    )
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_hash"))
+    single = rows.join(broadcast_keys(spare), same, "left_anti")
+    repeated = rows.join(broadcast_keys(spare.where("_chosen")), same).dropDuplicates(["_id", "_hash"])
+    return single.select("row.*").unionByName(repeated.select("row.*"))
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
