@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     cook.add_argument("--warehouse", required=True, help="folder for cooked tables")
     cook.add_argument("--filter-column")
     cook.add_argument("--filter-value")
+    cook.add_argument("--where", help="SQL predicate on manifest fields, for example \"load_type = 'full'\"")
     cook.add_argument("--snapshot", help="current snapshot as column=value")
     mat = sub.add_parser("materialize", help="refresh a materialized view table")
     mat.add_argument("--database", required=True)
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
         from tablesmith.plans.loader import cook_landing
 
         _, results = cook_landing(spark, args.manifest, args.root, args.warehouse, args.filter_column,
-                                  args.filter_value, args.snapshot)
+                                  args.filter_value, args.snapshot, row_filter=args.where)
         for r in results:
             print(f"{r.catalog_table}\t{r.load_type}\t{r.status}\t{r.rows_written}\t{r.message or ''}")
         return 1 if any(r.status == "failed" for r in results) else 0

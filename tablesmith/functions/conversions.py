@@ -9,6 +9,8 @@ codegen with no Python round trip.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import datetime as _dt
 import re
 
@@ -96,3 +98,8 @@ def date_or_sentinel(c: Column | str, sentinel: _dt.date = SENTINEL_DATE) -> Col
     day = F.regexp_extract(c, _DATE_OPT_TIME, 1)
     parsed = F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
     return F.coalesce(parsed, F.lit(sentinel))
+
+
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp constant, the same in every session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

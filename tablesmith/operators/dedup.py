@@ -22,6 +22,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.functions.conversions import timestamp_literal
+
 _MAX = "__max_delta"
 _HAS_NULL = "__has_null_delta"
 
@@ -135,4 +137,4 @@ def tied_versions(
 def as_of(df: DataFrame, keys: Sequence[str], delta: str, moment) -> DataFrame:
     """The table as it stood at ``moment`` (exclusive): latest per key among
     rows with ``delta < moment``."""
-    return latest_per_key(df.filter(F.col(delta) < F.lit(moment)), keys, delta)
+    return latest_per_key(df.filter(F.col(delta) < timestamp_literal(moment)), keys, delta)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablesmith.functions.conversions import timestamp_literal
 from tablesmith.operators.binding import partition_column_last
-from tablesmith.operators.sequence import next_in_order
 from tablesmith.plans.slices import trailing_window
 from tablesmith.session import read_table
 
@@ -26,7 +26,7 @@ def trailing_account_changes(
     """account_info rows modified in the trailing window before ``as_of``."""
     start, end = trailing_window(as_of, frequency)
     ts = F.col("last_modified")
-    return account_info(spark, data_dir).filter((ts >= F.lit(start)) & (ts < F.lit(end)))
+    return account_info(spark, data_dir).filter((ts >= timestamp_literal(start)) & (ts < timestamp_literal(end)))
 
 
 def reporting_year_last(spark: SparkSession, data_dir: str, column: str = "Reporting_Year") -> DataFrame:
@@ -66,12 +66,12 @@ def account_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals per account-quarter version.
 
     Exact repeats collapse.  ``valid_to`` is the next greater last_modified
-    of the same key, found by :func:`next_in_order`, which never sends one
-    key's versions to a single task; the result joins back to the rows on
-    (key, last_modified), so tied distinct rows share an interval.
+    of the same key, taken over its distinct times (a handful per account and
+    quarter) and joined back, so tied distinct rows share an interval.
     """
     info = account_info(spark, data_dir).distinct()
-    times = next_in_order(info, ACCOUNT_KEY, "last_modified", "valid_to")
+    later = F.lead("last_modified").over(Window.partitionBy(*ACCOUNT_KEY).orderBy("last_modified"))
+    times = info.select(*ACCOUNT_KEY, "last_modified").distinct().withColumn("valid_to", later)
     cols = [c for c in info.columns if c != "last_modified"]
     return info.join(times, [*ACCOUNT_KEY, "last_modified"]).select(
         *cols,

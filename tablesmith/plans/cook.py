@@ -27,7 +27,7 @@ from __future__ import annotations
 import logging
 import re
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -329,7 +329,7 @@ STATUS_SCHEMA = "catalog_table string, load_type string, status string, rows_wri
 def cook_manifest(
     spark: SparkSession,
     manifest: DataFrame,
-    catalog: DataFrame,
+    catalog: DataFrame | None,
     raw: RawLanding,
     warehouse: str,
     current: str | None = None,
@@ -339,13 +339,16 @@ def cook_manifest(
     filter_column: str | None = None,
     filter_value: str | None = None,
     max_parallel_tables: int = 4,
+    find_specs: Callable[[LoadSpec], list[ColumnSpec]] | None = None,
 ) -> tuple[DataFrame, list[CookResult]]:
     """Cook every selected manifest row; failures are counted, the rest go on.
 
     Rows are selected by a SQL predicate (``row_filter``) and/or by a column
     equal to a value ignoring case (``filter_column``/``filter_value``).
 
-    A row without column metadata is skipped with a warning; a row whose raw
+    Column metadata comes from ``catalog``, or from ``find_specs`` where given.
+
+    A row without column metadata is skipped with a warning; a malformed row, one whose raw
     location is empty, or whose cook raises, fails.  Returns one status row
     per manifest row and the detailed results; totals, failures and elapsed
     time are logged.
@@ -358,11 +361,22 @@ def cook_manifest(
     rows_df = filter_where(manifest, row_filter)
     if filter_column:
         rows_df = filter_equals_ci(rows_df, filter_column, filter_value)
-    specs_list = [LoadSpec.from_row(row, date_formats) for row in rows_df.collect()]
+    results: list[CookResult | None] = []
+    specs_list: list[LoadSpec | None] = []
+    for row in rows_df.collect():
+        try:
+            specs_list.append(LoadSpec.from_row(row, date_formats))
+            results.append(None)
+        except Exception as exc:  # a malformed row fails alone
+            d = row.asDict()
+            log.error("manifest row of %s is malformed: %s", d.get("catalog_table"), exc)
+            specs_list.append(None)
+            results.append(CookResult(_lower(d.get("catalog_table")), _lower(d.get("load_type")), "failed",
+                                      message=f"malformed manifest row: {exc}"))
 
     def run(spec: LoadSpec) -> CookResult:
         try:
-            specs = specs_for(catalog, spec)
+            specs = find_specs(spec) if find_specs else specs_for(catalog, spec)
             if not specs:
                 log.warning("no column metadata for %s; skipped", spec.catalog_table)
             return cook_table(spark, raw, spec, specs, warehouse, current)
@@ -376,20 +390,20 @@ def cook_manifest(
     owner: dict[tuple[str, str], int] = {}
     groups: dict[int, list[int]] = {}
     for i, spec in enumerate(specs_list):
+        if spec is None:
+            continue
         names = [("loc", spec.cooked_location), ("name", f"{spec.catalog_database}.{spec.catalog_table}")]
         gid = next((owner[n] for n in names if n in owner), i)
         for n in names:
             owner.setdefault(n, gid)
         groups.setdefault(gid, []).append(i)
-    results_by_index: dict[int, CookResult] = {}
 
     def run_group(indexes: list[int]) -> None:
         for i in indexes:
-            results_by_index[i] = run(specs_list[i])
+            results[i] = run(specs_list[i])
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel_tables)) as pool:
         list(pool.map(run_group, groups.values()))
-    results = [results_by_index[i] for i in range(len(specs_list))]
     failures = sum(r.status == "failed" for r in results)
     log.info(
         "cooked %d tables, %d failed, %d skipped, in %.1f s",

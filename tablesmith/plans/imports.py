@@ -10,7 +10,7 @@ from tablesmith.plans.cook import LoadSpec, cook_table, specs_for
 from tablesmith.plans.ingest import import_full, import_snapshot, read_import, write_metadata
 from tablesmith.plans.lake import FIXED_DATE_FORMATS, load_spec
 from tablesmith.session import new_work_dir, read_table
-from tablesmith.sinks.raw import read_raw_partitioned
+from tablesmith.sinks.raw import read_raw
 from tablesmith.sinks.tables import read_orc
 from tablesmith.sources.catalog import table_columns, table_specs
 from tablesmith.sources.raw import LandedFiles
@@ -26,17 +26,16 @@ def capture_table_metadata(spark: SparkSession, catalog: DataFrame, table: str,
 def capture_all_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dbo base table's column metadata to its own folder, read it back.
 
-    One job writes all folders (``table_name=<name>`` under the metadata
-    root, each replaced by dynamic partition overwrite).
+    One job writes all folders (``folder=<table name>`` under the metadata
+    root, each replaced by dynamic partition overwrite) with seven-field rows.
     """
     meta = loader_metadata(read_table(spark, data_dir, "catalog_columns"))
     root = new_work_dir(spark, "meta")
     from tablesmith.sinks.raw import raw_line
 
-    cols = [c for c in METADATA_COLUMNS if c != "table_name"]
-    lines = meta.select("table_name", raw_line(meta, cols).alias("value"))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name").text(root)
-    back = read_raw_partitioned(spark, root, cols, ["table_name"])
+    lines = meta.select(F.col("table_name").alias("folder"), raw_line(meta, METADATA_COLUMNS).alias("value"))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder").text(root)
+    back = read_raw(spark, root, METADATA_COLUMNS)
     return back.select(
         "table_name", "column_name",
         F.col("ordinal_position").cast("int").alias("ordinal_position"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablesmith.operators import dedup
 from tablesmith.operators.hierarchy import ancestor_closure
 from tablesmith.plans.holdings import DELTA, HOLDING_KEY
-from tablesmith.session import broadcast_if_small, read_table
+from tablesmith.session import read_table
 
 ACCOUNT_QUARTER = ("account_tkn_id", "reporting_year", "reporting_quarter")
 
@@ -42,7 +42,7 @@ def with_portfolio_weight(pos: DataFrame) -> DataFrame:
 
 def _securities(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     sec = read_table(spark, data_dir, "securities").select(F.col("id").alias("security_id"), *cols)
-    return broadcast_if_small(sec)
+    return sec
 
 
 def top_holdings(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
@@ -179,7 +179,7 @@ def benchmark_active_share(spark: SparkSession, data_dir: str) -> DataFrame:
         "index_long_name", normalized_name("index_long_name").alias("__norm")
     )
     bench = bench.withColumn("__norm", normalized_name("benchmark_long_name")).join(
-        broadcast_if_small(index_names), "__norm"
+        index_names, "__norm"
     ).select(*ACCOUNT_QUARTER, F.col("index_long_name").alias("benchmark"))
     weights = (
         ic.filter(F.col("weight").isNotNull())
@@ -189,7 +189,7 @@ def benchmark_active_share(spark: SparkSession, data_dir: str) -> DataFrame:
     index_total = weights.groupBy("index_long_name").agg(F.sum("bench_weight").alias("index_total"))
     held = pos.join(bench, list(ACCOUNT_QUARTER))
     held = held.join(
-        broadcast_if_small(weights.withColumnRenamed("index_long_name", "benchmark")),
+        weights.withColumnRenamed("index_long_name", "benchmark"),
         ["benchmark", "security_id"],
         "left",
     )
@@ -198,7 +198,7 @@ def benchmark_active_share(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.abs(F.col("portfolio_weight") - bw)).alias("__held_diff"),
         F.sum(bw).alias("__held_bench"),
     )
-    totals = broadcast_if_small(index_total.withColumnRenamed("index_long_name", "benchmark"))
+    totals = index_total.withColumnRenamed("index_long_name", "benchmark")
     out = per_account.join(totals, "benchmark", "left")
     share = F.lit(0.5) * (
         F.col("__held_diff") + F.coalesce(F.col("index_total"), F.lit(0.0)) - F.col("__held_bench")
@@ -232,7 +232,7 @@ def restricted_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     pos = positions(read_table(spark, data_dir, "holdings"))
-    held = pos.join(broadcast_if_small(under), "security_id")
+    held = pos.join(under, "security_id")
     return held.groupBy(F.col("restriction").alias("restriction_id"), "reporting_year", "reporting_quarter").agg(
         F.count_distinct("account_tkn_id").alias("accounts"),
         F.count(F.lit(1)).alias("positions"),
@@ -249,7 +249,7 @@ def _benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     names = read_table(spark, data_dir, "index_constituents").select("index_long_name").distinct()
     names = names.select("index_long_name", normalized_name("index_long_name").alias("__norm"))
     return bench.withColumn("__norm", normalized_name("benchmark_long_name")).join(
-        broadcast_if_small(names), "__norm"
+        names, "__norm"
     ).select(*ACCOUNT_QUARTER, F.col("index_long_name").alias("benchmark"))
 
 
@@ -280,7 +280,7 @@ def sector_weights_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame
         held.select(*[F.col(f"h_{c}").alias(c) for c in ACCOUNT_QUARTER]).distinct()
         .join(_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER), "left")
     )
-    bench_side = accounts.join(broadcast_if_small(index_sectors), "benchmark").select(
+    bench_side = accounts.join(index_sectors, "benchmark").select(
         *[F.col(c).alias(f"b_{c}") for c in keys], "benchmark_weight"
     )
     cond = [F.col(f"h_{c}") == F.col(f"b_{c}") for c in ACCOUNT_QUARTER]
@@ -305,7 +305,7 @@ def top_holdings_vs_benchmark(spark: SparkSession, data_dir: str, top_n: int = 1
     """
     top = top_holdings(spark, data_dir, top_n)
     with_bench = top.join(_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER), "left")
-    weights = broadcast_if_small(_index_weights(spark, data_dir))
+    weights = _index_weights(spark, data_dir)
     out = with_bench.join(weights, ["benchmark", "security_id"], "left")
     bw = F.when(F.col("benchmark").isNotNull(), F.coalesce(F.col("bench_weight"), F.lit(0.0)))
     return out.select(
@@ -331,7 +331,7 @@ def benchmark_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     held = positions(read_table(spark, data_dir, "holdings")).select(*ACCOUNT_QUARTER).distinct()
     accounts = held.join(_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER))
-    return accounts.join(broadcast_if_small(per_index), "benchmark").select(
+    return accounts.join(per_index, "benchmark").select(
         "reporting_year", "reporting_quarter", "account_tkn_id", "benchmark",
         "benchmark_number_of_holdings", "benchmark_dividend_yield", "benchmark_weighted_average_cap",
     )
@@ -348,7 +348,7 @@ def account_restriction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("__r", F.lit(1))
     )
     pos = positions(read_table(spark, data_dir, "holdings"))
-    flagged = pos.join(broadcast_if_small(restricted), "security_id", "left")
+    flagged = pos.join(restricted, "security_id", "left")
     return flagged.groupBy(*ACCOUNT_QUARTER).agg(
         F.count("__r").alias("restricted_positions")
     ).select(
@@ -390,7 +390,7 @@ def model_target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablesmith.plans.landing import model_targets_bound
 
     bound = model_targets_bound(spark, data_dir)
-    day = F.to_date("as_of")
+    day = F.col("as_of").try_cast("date")
     targets = bound.select(
         F.col("ACCOUNT_TKN_ID").try_cast("bigint").alias("account_tkn_id"),
         F.col("SECURITY_ID").try_cast("bigint").alias("security_id"),

@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablesmith.functions.conversions import timestamp_literal
 from tablesmith.operators.binding import partition_column_last
 from tablesmith.operators.dedup import latest_per_key
 from tablesmith.plans.slices import trailing_window
-from tablesmith.session import broadcast_if_small, path_exists
+from tablesmith.session import path_exists
 from tablesmith.sinks.serving import ManagedTable, by_position
 
 log = logging.getLogger(__name__)
@@ -45,9 +49,10 @@ def materialize_partitioned(
     inserted.  Rows of other periods stay, so by default a view holding other
     periods adds its rows for them again (the refresh inserts the whole view);
     ``restrict_to_periods=True`` inserts only the current periods' view rows,
-    which makes the refresh repeatable.  The table is created from the view's
+    which makes the refresh repeatable.  Files of
+    closed periods are never rewritten, only added to.  The table is created from the view's
     columns, partition column last, when missing.  ``current_periods`` has one
-    column of period values; it is small and broadcast after a size check.
+    column of period values.
     """
     matches = [c for c in view.columns if c.lower() == partition_column.lower()]
     if not matches:
@@ -61,20 +66,18 @@ def materialize_partitioned(
     tpart = target.partition_column(spark) or part
     new_rows = by_position(view, old.schema)
     if restrict_to_periods:
-        new_rows = new_rows.join(broadcast_if_small(periods), new_rows[tpart].cast("string") == periods["__p"],
-                                 "left_semi")
-    # Only partitions of current periods or receiving view rows change.
+        new_rows = new_rows.join(periods, new_rows[tpart].cast("string") == periods["__p"], "left_semi")
+    staged = f"{target.base_path.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
+    new_rows.write.parquet(staged)  # the view runs once, however often its rows are read below
+    new_rows = spark.read.schema(new_rows.schema).parquet(staged)
     current = [r["__p"] for r in periods.collect()]
-    incoming = [r[0] for r in new_rows.select(F.col(tpart).cast("string")).distinct().collect()]
-    affected = sorted(set(current) | set(incoming), key=lambda v: (v is None, v))
-    if None in affected:
+    is_current = F.coalesce(F.col(tpart).cast("string").isin(current), F.lit(False))
+    if None in current or not new_rows.filter(F.col(tpart).isNull()).isEmpty():
         # a NULL period has no partition spec to re-point: write a whole new version
-        kept_all = old.filter(~F.coalesce(F.col(tpart).cast("string").isin(current), F.lit(False)))
-        target.replace(spark, kept_all.unionByName(new_rows))
+        target.replace(spark, old.filter(~is_current).unionByName(new_rows))
         return target.read(spark)
-    touched = old.filter(F.col(tpart).cast("string").isin(affected))
-    kept = touched.filter(~F.coalesce(F.col(tpart).cast("string").isin(current), F.lit(False)))
-    target.replace_partitions(spark, kept.unionByName(new_rows), _typed(affected, old.schema[tpart].dataType))
+    target.replace_partitions(spark, new_rows.filter(is_current), _typed(sorted(current), old.schema[tpart].dataType))
+    target.append(spark, new_rows.filter(~is_current))
     return target.read(spark)
 
 
@@ -176,7 +179,7 @@ def merge_into(spark: SparkSession, stage: DataFrame, target: ManagedTable, keys
                delete_missing: bool = False) -> DataFrame:
     """Upsert ``stage`` into ``target`` by ``keys``.
 
-    Target rows whose key is in the stage are replaced, other target rows stay
+    Target rows whose key is in the stage (NULL equals NULL) are replaced, other target rows stay
     (or, with ``delete_missing``, are dropped), new keys are added.
     """
     old = target.read(spark)
@@ -186,14 +189,21 @@ def merge_into(spark: SparkSession, stage: DataFrame, target: ManagedTable, keys
     if part is not None and part in keys and not delete_missing and None not in values:
         # only partitions holding stage keys change
         touched = old.filter(F.col(part).isin(values))
-        kept = touched.join(aligned.select(*keys), list(keys), "left_anti")
+        kept = _without_keys(touched, aligned, keys)
         target.replace_partitions(spark, kept.unionByName(aligned), values)
         return target.read(spark)
-    kept = old.limit(0) if delete_missing else old.join(aligned.select(*keys), list(keys), "left_anti")
+    kept = old.limit(0) if delete_missing else _without_keys(old, aligned, keys)
     target.replace(spark, kept.unionByName(aligned))
     return target.read(spark)
 
 
+def _without_keys(rows: DataFrame, replaced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose key is not in ``replaced``; NULL keys compare equal."""
+    other = replaced.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return rows.join(other, same, "left_anti")
+
+
 def stage_and_merge(
     spark: SparkSession,
     changes: DataFrame,
@@ -227,7 +237,7 @@ def publish_window(
     clock.
     """
     start, end = trailing_window(as_of, frequency)
-    window = changes.filter((F.col(delta) >= F.lit(start)) & (F.col(delta) < F.lit(end)))
+    window = changes.filter((F.col(delta) >= timestamp_literal(start)) & (F.col(delta) < timestamp_literal(end)))
     return stage_and_merge(spark, window, stage, target, keys, delta)
 
 

@@ -7,11 +7,13 @@ a parameter, never the wall clock.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.functions.conversions import timestamp_literal
 from tablesmith.session import read_table
 
 SLICE_KEY = ("factory_name", "dataset_name", "slice_start")
@@ -22,8 +24,9 @@ def _month_start(d: dt.date) -> dt.date:
 
 
 def _add_months(d: dt.date, months: int) -> dt.date:
-    idx = d.year * 12 + (d.month - 1) + months
-    return d.replace(year=idx // 12, month=idx % 12 + 1)
+    """The same day ``months`` later, or the last day of a month that is too short."""
+    year, month = divmod(d.year * 12 + (d.month - 1) + months, 12)
+    return d.replace(year=year, month=month + 1, day=min(d.day, calendar.monthrange(year, month + 1)[1]))
 
 
 def trailing_window(as_of: dt.date | dt.datetime, frequency: str) -> tuple[dt.datetime, dt.datetime]:
@@ -58,7 +61,7 @@ def slice_bounds(
     days and hours use exact durations.
     """
     f = frequency.strip().lower()
-    anchor_lit = F.lit(anchor).cast("timestamp_ntz")
+    anchor_lit = timestamp_literal(anchor)
     off_us = int(offset / dt.timedelta(microseconds=1))
     shift = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(off_us / 1e6))
 
@@ -95,7 +98,7 @@ def slice_calendar(
     The slice numbers are generated with ``sequence`` and ``explode`` on the
     executors, so a long calendar is never built on the driver.
     """
-    ts0, ts1 = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    ts0, ts1 = timestamp_literal(start), timestamp_literal(end)
     first_start, _ = slice_bounds(ts0, frequency, interval, anchor, offset)
     base = spark.range(1).select(first_start.alias("s0"))
     f = frequency.strip().lower()
@@ -136,10 +139,10 @@ def failed_runs(
     start = as_of - dt.timedelta(days=days)
     slices = read_table(spark, data_dir, "data_slices")
     failed = slices.filter(
-        (F.col("state") == "Failed") & (F.col("slice_start") >= F.lit(start)) & (F.col("slice_start") < F.lit(as_of))
+        (F.col("state") == "Failed") & (F.col("slice_start") >= timestamp_literal(start)) & (F.col("slice_start") < timestamp_literal(as_of))
     ).select("factory_name", "dataset_name", "slice_start", "slice_end").distinct()
     runs = read_table(spark, data_dir, "activity_runs").filter(
-        (F.col("status") == "Failed") & (F.col("run_start") >= F.lit(start))
+        (F.col("status") == "Failed") & (F.col("run_start") >= timestamp_literal(start))
     )
     key = ["factory_name", "dataset_name", "slice_start", "slice_end"]
     return runs.join(failed, key, "left_semi").select(
@@ -152,8 +155,8 @@ def latest_failed_slice(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     month_before = dt.datetime.combine(_add_months(as_of.date(), -1), as_of.time())
     slices = read_table(spark, data_dir, "data_slices").filter(
         (F.col("state") == "Failed")
-        & (F.col("slice_start") >= F.lit(month_before))
-        & (F.col("slice_end") <= F.lit(as_of))
+        & (F.col("slice_start") >= timestamp_literal(month_before))
+        & (F.col("slice_end") <= timestamp_literal(as_of))
     )
     best = F.max(F.struct("slice_end", "slice_start"))
     return slices.groupBy("factory_name", "dataset_name").agg(best.alias("b")).select(
@@ -163,7 +166,7 @@ def latest_failed_slice(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 
 def _window_slices(slices: DataFrame, as_of: dt.datetime, frequency: str) -> DataFrame:
     start, end = trailing_window(as_of, frequency)
-    inside = slices.filter((F.col("slice_start") >= F.lit(start)) & (F.col("slice_end") <= F.lit(end)))
+    inside = slices.filter((F.col("slice_start") >= timestamp_literal(start)) & (F.col("slice_end") <= timestamp_literal(end)))
     return distinct_slices(inside)
 
 

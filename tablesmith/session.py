@@ -1,4 +1,4 @@
-"""Session-level helpers: table loading, shared work folders, size checks."""
+"""Session-level helpers: table loading and shared work folders."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,34 +46,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Bounded row-count check: reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-# Estimated bytes per value by type, for the broadcast size bound (text as
-# Spark's own planning estimate for strings).
-_TYPE_WIDTH = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4, "bigint": 8,
-               "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 20, "binary": 100}
-
-
-def _estimated_width(type_name: str) -> int:
-    if type_name.startswith("decimal"):
-        return 16
-    return _TYPE_WIDTH.get(type_name, 100)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
-    """Mark ``df`` for broadcast only when its size is proven to be bounded.
-
-    The bound is ``max_rows`` rows, lowered so that rows of the schema's
-    estimated width stay under ``max_bytes``; it is checked by counting at
-    most bound + 1 rows.  Beyond it the plain DataFrame is returned and the
-    join shuffles (adaptive execution may still switch to a broadcast at run
-    time from measured sizes).
-    """
-    width = max(1, sum(_estimated_width(f.dataType.simpleString()) for f in df.schema.fields))
-    bound = max(1, min(max_rows, max_bytes // width))
-    return F.broadcast(df) if has_at_most(df, bound) else df

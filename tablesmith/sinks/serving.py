@@ -75,6 +75,13 @@ class ManagedTable:
             register_partitions(spark, self.name)
 
 
+    def append(self, spark: SparkSession, content: DataFrame) -> None:
+        """Add ``content`` (in the table's column order) to the table's partitions; no file is rewritten."""
+        schema = self.read(spark).schema
+        aligned = content.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        aligned.write.insertInto(self.name)
+        spark.catalog.refreshTable(self.name)
+
     def replace_partitions(self, spark: SparkSession, content: DataFrame, values: list) -> None:
         """Make ``content`` the rows of the partitions ``values``; others stay.
 

@@ -62,7 +62,7 @@ def field_count(line: Column | str, sep: str = DEFAULT_SEPARATOR, quoted: bool =
     """
     c = F.col(line) if isinstance(line, str) else line
     if quoted:
-        c = F.regexp_replace(c, r'"(?:[^"]|"")*"', "")
+        c = F.regexp_replace(c, r'"[^"]*"', "")  # a doubled quote ends one section and starts the next
     return F.size(split_unquoted(c, sep)).cast("int")
 
 
@@ -105,7 +105,8 @@ def _full_paths(root: str, locations) -> list[str]:
 def _relative_path(location: str):
     """``path`` relative to the landing root, from the file's full path."""
     anchor = location.strip("/")
-    return F.regexp_extract(F.col("_metadata.file_path"), r"(?:\A|/)(" + re.escape(anchor) + r"/.*)\z", 1)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, r"(?:\A|/)(" + re.escape(anchor) + r"/.*)\z", 1)
 
 
 def read_landed_files(spark: SparkSession, root: str, locations, anchor: str | None = None) -> DataFrame:

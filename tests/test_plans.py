@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 import os
 
 
@@ -54,7 +55,8 @@ def test_export_slice_scan_prunes_partitions(spark, scratch):
     df = spark.createDataFrame([(1, "q1", 1), (2, "q2", 1)], "v int, p string, version int")
     write_export(df, scratch + "/export", "p", "version")
     text = plan(scan_export_slice(spark, scratch + "/export", df.schema, "p", "q1", "version", 1))
-    assert "PartitionFilters: [isnotnull(p" in text or "PartitionFilters" in text
+    filters = re.search(r"PartitionFilters: \[(.*)", text)[1]
+    assert "q1" in filters
     assert "PushedFilters" in text
 
 
@@ -81,22 +83,10 @@ def test_large_dedup_join_hashes_on_key_and_version(spark, small_dir):
     assert "LeftSemi" in text and "Window" not in text
 
 
-def test_next_version_uses_range_partitioning(spark, small_dir):
+def test_version_history_runs_without_python(spark, small_dir):
     from tablesmith.plans import accounts
 
-    text = plan(accounts.account_version_history(spark, small_dir))
-    assert "Window" not in text
-
-
-def test_broadcast_only_behind_a_size_bound(spark):
-    from tablesmith.session import broadcast_if_small
-
-    df = spark.range(100).selectExpr("id", "cast(id as string) AS s")
-    assert "BroadcastHashJoin" in plan(spark.range(5).join(broadcast_if_small(df), "id"))
-    small = broadcast_if_small(df)
-    wide = broadcast_if_small(df, max_rows=10_000, max_bytes=28 * 50)  # 28 bytes a row: at most 50 rows
-    assert "ResolvedHint" in str(small._jdf.queryExecution().analyzed())
-    assert "ResolvedHint" not in str(wide._jdf.queryExecution().analyzed())
+    assert "Python" not in plan(accounts.account_version_history(spark, small_dir))
 
 
 def test_positions_aggregate_without_joining_back(spark, small_dir):
