@@ -90,7 +90,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         name = f"{uuid.uuid4().hex}.warc.gz"
         ordinal = 0
         with filesystem.open_output_stream(f"{root}/{name}", compression=None) as raw, \
-                gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=1) as archive:
+                gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=6) as archive:
             for batch in batches:
                 rows = []
                 for page_id, url, html in zip(*(batch[c] for c in ("page_id", "url", "html")), strict=True):
@@ -192,10 +192,11 @@ def archived(pages: DataFrame) -> DataFrame:
     first = records.groupBy("payload_digest").agg(
         F.min(F.struct(F.isnull("page_id").alias("last"), "page_id", "file", "ordinal", "record_id")).alias("first"))
     holder = F.when(F.col("record_id") != F.col("first.record_id"), F.struct("ordinal", "first.record_id"))
-    files = records.join(first, "payload_digest").groupBy("file").agg(
-        F.map_from_entries(F.collect_list(holder)).alias("revisits"))
-    index = staged(normalise_archives(files.repartition("file"), streams, archives), "warc-index")
-    return read_payloads(index, archives)
+    files = staged(records.join(first, "payload_digest").groupBy("file").agg(
+        F.map_from_entries(F.collect_list(holder)).alias("revisits")), "warc-files")
+    n_files = max(1, files.count())
+    index = staged(normalise_archives(files.repartition(n_files, "file"), streams, archives), "warc-index")
+    return read_payloads(index.repartition(n_files, "archive"), archives)
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
