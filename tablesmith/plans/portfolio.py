@@ -9,7 +9,7 @@ rows is needed.  Account totals are computed with a grouped aggregate and joined
 back rather than with a window, so an account holding a large share of all
 positions is combined map-side and its join can be split by adaptive
 execution.  Reference tables (securities, restriction links, index weights)
-are broadcast only after a bounded size check.
+are small, and Spark broadcasts them by their measured size.
 """
 
 from __future__ import annotations
@@ -83,6 +83,26 @@ def sector_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def index_sector_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark index and sector: constituents and weight in percent of the index."""
+    sectors = read_table(spark, data_dir, "security_sectors").groupBy(F.col("id").alias("sector_id")).agg(
+        F.min(F.trim("sector_name")).alias("sector_name"))
+    rows = read_table(spark, data_dir, "index_constituents").filter(F.col("weight").isNotNull())
+    names = rows.groupBy(F.col("index_id").alias("named")).agg(F.min("index_long_name").alias("index_long_name"))
+    weights = rows.join(_securities(spark, data_dir, "sector_id"), "security_id", "left").groupBy("index_id", "sector_id").agg(
+        F.countDistinct("security_id").alias("constituents"), F.sum("weight").alias("benchmark_weight"))
+    return weights.join(names, F.col("index_id").eqNullSafe(F.col("named"))).join(sectors, "sector_id", "left").select(
+        "index_id", "index_long_name", F.col("sector_id").cast("int"), "sector_name", "constituents", "benchmark_weight")
+
+
+def dividend_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account-quarter: a fourth of the yearly dividends that the value held implies."""
+    held = positions(read_table(spark, data_dir, "holdings")).join(
+        _securities(spark, data_dir, "dividend_yield"), "security_id", "left")
+    income = F.sum(F.col("value") * F.col("dividend_yield") / 100) / 4
+    return held.groupBy("reporting_year", "reporting_quarter", "account_tkn_id").agg(income.alias("dividend_income"))
+
+
 def country_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account-quarter and issuer country (trimmed, lower-cased): value share."""
     pos = positions(read_table(spark, data_dir, "holdings"))
@@ -496,6 +516,26 @@ SELECT reporting_year, reporting_quarter, account_tkn_id, country,
 FROM g JOIN tot USING (account_tkn_id, reporting_year, reporting_quarter)
 """
 
+INDEX_SECTOR_WEIGHTS_SQL = """
+WITH c AS (SELECT c.*, s.sector_id, min(index_long_name) OVER (PARTITION BY index_id) AS least_name
+           FROM index_constituents c LEFT JOIN securities s ON s.id = c.security_id WHERE weight IS NOT NULL)
+SELECT index_id, least_name AS index_long_name, c.sector_id, trim(x.sector_name) AS sector_name,
+       count(DISTINCT security_id) AS constituents, sum(weight) AS benchmark_weight
+FROM c LEFT JOIN (SELECT id, min(trim(sector_name)) AS sector_name FROM security_sectors GROUP BY id) x
+  ON x.id = c.sector_id GROUP BY ALL
+"""
+
+DIVIDEND_INCOME_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, max(last_modified) OVER (
+      PARTITION BY account_tkn_id, security_id, reporting_year, reporting_quarter) AS mx FROM holdings)
+  WHERE last_modified = mx),
+k AS (SELECT account_tkn_id, security_id, reporting_year, reporting_quarter, sum(market_value) AS value
+      FROM cur GROUP BY ALL HAVING count(market_value) > 0)
+SELECT reporting_year, reporting_quarter, account_tkn_id, sum(value * dividend_yield / 100) / 4 AS dividend_income
+FROM k LEFT JOIN securities s ON s.id = k.security_id GROUP BY ALL
+"""
+
 PORTFOLIO_VALUE_SQL = """
 WITH cur AS (
   SELECT * FROM (SELECT *, max(last_modified) OVER (

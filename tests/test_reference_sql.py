@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tablesmith.plans import accounts, catalog, holdings, imports, lake, landing, portfolio, slices, views
+from tablesmith.plans import accounts, catalog, holdings, imports, lake, landing, lots, portfolio, slices, views
 from tests.sqlcheck import duck, same_rows
 
 CASES = [
@@ -39,6 +39,10 @@ CASES = [
     (portfolio.portfolio_characteristics, portfolio.PORTFOLIO_CHARACTERISTICS_SQL),
     (portfolio.benchmark_active_share, portfolio.BENCHMARK_ACTIVE_SHARE_SQL),
     (portfolio.restricted_holdings, portfolio.RESTRICTED_HOLDINGS_SQL),
+    (portfolio.index_sector_weights, portfolio.INDEX_SECTOR_WEIGHTS_SQL),
+    (portfolio.dividend_income, portfolio.DIVIDEND_INCOME_SQL),
+    (lots.realized_gains_losses, lots.REALIZED_GAINS_LOSSES_SQL),
+    (lots.wash_sales, lots.WASH_SALES_SQL),
     (accounts.quarter_over_quarter_value, accounts.QUARTER_OVER_QUARTER_VALUE_SQL),
     (accounts.account_version_history, accounts.ACCOUNT_VERSION_HISTORY_SQL),
     (slices.holding_quarter_slices, slices.HOLDING_QUARTER_SLICES_SQL),
