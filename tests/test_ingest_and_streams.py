@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.operators.binding import ColumnSpec
@@ -145,7 +146,7 @@ def test_alert_stream_restarts_without_repeating_or_losing(spark, scratch):
     assert sorted(r["run_id"] for r in spark.read.parquet(f"{scratch}/alerts").collect()) == [1, 3]
 
 
-def test_snapshot_import_round_trips_and_leaves_other_snapshots(spark, data_root):
+def test_snapshot_import_round_trips(spark, data_root):
     import os
 
     from pyspark.sql import functions as F
@@ -177,3 +178,23 @@ def test_latest_file_is_the_newest_by_modification_time(spark, scratch):
     newest = max(times, key=times.get)
     rows = read_latest_file(spark, f"{scratch}/*.txt").collect()
     assert [r["line"] for r in rows] == [f"line of {newest}"] and rows[0]["path"].endswith(newest)
+
+
+def test_one_call_imports_by_load_type(spark, scratch):
+    import datetime as dt
+
+    from tablesmith.plans.ingest import MarkStore, import_table
+
+    source = spark.createDataFrame([(i, dt.datetime(2024, 1, i)) for i in (1, 2, 3)], "id long, changed timestamp_ntz")
+    lines = lambda path: sorted(r[0][:1] for r in spark.read.option("recursiveFileLookup", "true").text(path).collect())
+    raw = import_table(spark, source, "f", scratch, where="id > 1")
+    assert lines(raw) == ["2", "3"] and lines(f"{scratch}/meta/f") == ["f", "f"]
+    for day, where in (("2024-01-01", None), ("2024-01-02", None), ("2024-01-02", "id = 3")):
+        raw = import_table(spark, source, "s", scratch, "snapshot", where, f"day={day}")
+    assert lines(f"{raw}/day=2024-01-01") == ["1", "2", "3"] and lines(f"{raw}/day=2024-01-02") == ["3"]
+    marks = MarkStore(spark, f"{scratch}/marks")
+    for run, seen in (("r1", source.filter("id < 3")), ("r2", source)):
+        raw = import_table(spark, seen, "i", scratch, "Incremental", marks=marks, check_column="changed", run_id=run)
+    assert lines(f"{raw}/run=r1") == ["1", "2"] and lines(f"{raw}/run=r2") == ["3"]
+    with pytest.raises(ValueError):
+        import_table(spark, source, "s", scratch, "snapshot")
