@@ -15,8 +15,8 @@ from tablesmith.session import read_table
 
 SAMPLE_VECTORS = 20_000
 CALIBRATION_QUERIES = 200
-TARGET_RECALL = 0.97
-LEAF_VECTORS = 128
+TARGET_RECALL = 0.95
+LEAF_VECTORS = 512
 MAX_LEAVES = 2_048
 BLOCK_VECTORS = 8_192
 
@@ -168,20 +168,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, target_reca
 
     def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for query, vector in zip(batch["query"], batch["vector"], strict=True):
-                seen = 0
+                seen, places = 0, []
                 for visit, leaf in enumerate(tree.visits(np.asarray(vector, dtype=np.float64))):
                     if visit >= n_visits and seen > k:
                         break
                     seen += sizes.get(leaf, 0)
-                    rows += [(query, vector, leaf, block) for block in range(-(-sizes.get(leaf, 0) // BLOCK_VECTORS))]
-            yield pd.DataFrame(rows, columns=["query", "vector", "leaf", "block"])
+                    places += [(leaf, block) for block in range(-(-sizes.get(leaf, 0) // BLOCK_VECTORS))]
+                yield pd.DataFrame({"query": [query], "places": [places]})
+
+    routes = queries.mapInPandas(routed, "query long, places array<struct<leaf: long, block: long>>")
+    routes = routes.select("query", F.inline("places")).join(queries, "query").select("query", "vector", "leaf", "block")
 
     block = F.pmod(F.xxhash64("key"), F.ceil(F.col("count") / BLOCK_VECTORS))
     found = (
         index.join(F.broadcast(leaf_sizes), "leaf").withColumn("block", block).drop("count").groupBy("leaf", "block")
-        .cogroup(queries.mapInPandas(routed, "query long, vector array<float>, leaf long, block long").groupBy("leaf", "block"))
+        .cogroup(routes.groupBy("leaf", "block"))
         .applyInPandas(lambda left, right: _best(left, right, k + 1), _FOUND_SCHEMA)
     )
     best_first = [F.desc("score"), F.asc("vec_id")]
