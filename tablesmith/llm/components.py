@@ -22,18 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = staged(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                    "links")
-    before = None
-    while True:
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    while not _all_stars(links):
         links = staged(_smaller_to_minimum(_larger_to_minimum(links)), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node either hangs below one other node or has nodes below it."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below")))
+    nodes = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return nodes.agg(F.count_if((F.col("above") > 0) & (F.col("above") + F.col("below") > 1))).first()[0] == 0
+
+
 def _larger_to_minimum(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -49,10 +52,18 @@ def _smaller_to_minimum(links: DataFrame) -> DataFrame:
 
 
 def band_members(keys: DataFrame, purpose: str) -> DataFrame:
-    """Items (``band``, ``item``) whose band holds another item, each with the ``first`` item of its band."""
-    shared = keys.groupBy("band").agg(F.min("item").alias("first"), F.max("item").alias("last")).where("first < last")
-    shared = broadcast_keys(staged(shared.select("band", "first"), f"{purpose}-shared"))
-    return staged(keys.join(shared, "band").select("band", "item", "first").distinct(), f"{purpose}-members")
+    """Items (``band``, ``item``) whose band holds another item.
+
+    Each comes with two items of its band to be compared with: ``first``, the
+    smallest, is the same in most bands of a group of copies; ``other`` is picked
+    by a hash and so differs from band to band.
+    """
+    shared = keys.groupBy("band").agg(
+        F.min("item").alias("first"), F.max("item").alias("last"),
+        F.min(F.struct(F.xxhash64("item", "band"), "item")).getField("item").alias("other"),
+    ).where("first < last")
+    shared = broadcast_keys(staged(shared.select("band", "first", "other"), f"{purpose}-shared"))
+    return staged(keys.join(shared, "band").select("band", "item", "first", "other").distinct(), f"{purpose}-members")
 
 
 def band_components(
@@ -68,30 +79,41 @@ def band_components(
     for ``alike``, a cheap condition on two table aliases that every link meets;
     ``confirmed`` keeps those pairs (``a``, ``b``) that are links.
 
-    Each item is first compared with the first item of its band, which joins
-    large groups of copies without pairing their members.  Only bands that still
-    hold several components are then compared pair by pair, across components,
-    and only pairs that are ``alike`` leave that join.
+    Each item is first compared with the ``first`` item of its bands, then, where
+    that left them apart, with the ``other`` ones.  This joins large groups of copies
+    without pairing their members.  Only bands that still hold several
+    components are then compared pair by pair, across components, and only pairs
+    that are ``alike`` leave that join.
     """
-    to_first = members.where("item <> first").select(F.col("first").alias("a"), F.col("item").alias("b")).distinct()
-    likely = (
-        to_first.join(details.alias("x"), F.col("a") == F.col("x.item"))
-        .join(details.alias("y"), F.col("b") == F.col("y.item"))
-        .where(alike("x", "y")).select("a", "b")
-    )
-    links = staged(confirmed(likely), f"{purpose}-links")
-
-    labelled = members.join(connected_components(links), F.col("item") == F.col("node"), "left").select(
-        "band", "item", "first", F.coalesce("component", "item").alias("component")
-    )
-    open_bands = labelled.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    unsettled = staged(
-        labelled.where("item <> first").join(open_bands, "band").join(details, "item"), f"{purpose}-unsettled"
-    )
+    def likely(chosen: str, among: DataFrame) -> DataFrame:
+        pairs = among.where(F.col("item") != F.col(chosen)).select(
+            F.least("item", chosen).alias("a"), F.greatest("item", chosen).alias("b")).distinct()
+        return (
+            pairs.join(details.alias("x"), F.col("a") == F.col("x.item"))
+            .join(details.alias("y"), F.col("b") == F.col("y.item"))
+            .where(alike("x", "y")).select("a", "b")
+        )
+
+    tried = staged(likely("first", members), f"{purpose}-pairs")
+    links = staged(confirmed(tried), f"{purpose}-links")
+    others = likely("other", _in_open_bands(members, links, purpose)).join(tried, ["a", "b"], "left_anti")
+    links = links.unionByName(staged(confirmed(others), f"{purpose}-links"))
+    unsettled = staged(_in_open_bands(members, links, purpose).join(details, "item"), f"{purpose}-unsettled")
     across = unsettled.alias("x").join(
         unsettled.alias("y"),
         (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & alike("x", "y"),
     )
-    more = confirmed(across.select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct())
+    pairs = across.select(F.least("x.item", "y.item").alias("a"), F.greatest("x.item", "y.item").alias("b")).distinct()
+    more = confirmed(pairs.join(tried, ["a", "b"], "left_anti"))
     return connected_components(links.unionByName(more))
+
+
+def _in_open_bands(members: DataFrame, links: DataFrame, purpose: str) -> DataFrame:
+    """Members of bands that hold several components of ``links``, with their ``component``."""
+    labelled = staged(
+        members.join(connected_components(links), F.col("item") == F.col("node"), "left")
+        .withColumn("component", F.coalesce("component", "item")).drop("node"),
+        f"{purpose}-labelled",
+    )
+    bands = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return labelled.join(bands.where("low < high").select("band"), "band")

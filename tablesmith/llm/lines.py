@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.llm.components import band_components, band_members
+from tablesmith.llm.sketches import may_be_similar
 from tablesmith.llm.staging import broadcast_keys, staged
 from tablesmith.session import read_table
 
@@ -14,55 +17,69 @@ MIN_SIMILARITY_PERCENT = 80
 BANDS = 10
 ROWS_PER_BAND = 3
 
-_NOT_IN_WORD = r"(?<![A-Za-z\x{C0}-\x{24F}])"
+_SAMPLED = 24
+_SKETCH = [f"s{i}" for i in range(8)]
 
 
-def _shingles(line: Column, anchor: str = "") -> Column:
-    """Hashes of the character shingles of a line; a shorter line is its own only shingle."""
-    found = F.regexp_extract_all(line, F.lit(f"{anchor}(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
-    return F.transform(
-        F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(found), lambda s: F.xxhash64(s)
-    )
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _shingles(line: Column) -> Column:
+    """Hashes of a line's distinct character shingles, one from each word start; a shorter line is its own only one.
+
+    Scripts that take over two bytes a letter mostly do without spaces; there, every letter starts one.
+    """
+    shingle = f"(?=(.{{{SHINGLE_CHARS}}}))"
+    found = F.when(
+        F.octet_length(line) > 2 * F.length(line), F.regexp_extract_all(line, F.lit(shingle), F.lit(1))
+    ).otherwise(F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f" {shingle}"), F.lit(1)))
+    found = F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(found)
+    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
 
 
-def band_keys(line: Column) -> Column:
-    """One key per band; similar lines share at least one.
+def band_keys(shingles: Column) -> Column:
+    """One key per band; similar sets share at least one.
 
-    Only shingles that start a word are hashed, a sample that depends on the
-    text alone.  Each band puts the hashes in another order, by flipping bits,
-    and takes the smallest ``ROWS_PER_BAND`` together.
+    The ``_SAMPLED`` smallest hashes stand for the set.  Each band puts them in
+    another order, by flipping bits, and takes the first ``ROWS_PER_BAND`` together.
     """
     orders = [(band * 0x9E3779B97F4A7C15 + (band << 60)) % (1 << 63) for band in range(BANDS)]
-    return F.get(F.transform(F.array(_shingles(line, _NOT_IN_WORD)), lambda hashes: F.array(*[
+    return _once(F.slice(F.sort_array(shingles), 1, _SAMPLED), lambda hashes: F.array(*[
         F.xxhash64(F.lit(band), F.slice(
             F.sort_array(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(order)))), 1, ROWS_PER_BAND))
         for band, order in enumerate(orders)
-    ])), F.lit(0))
+    ]))
+
+
+def _odd_sketch(shingles: Column) -> Column:
+    """Bitmap in which every shingle flips one bit, as numbers of 64 bits."""
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+    word = lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(len(_SKETCH) - 1))
+    return F.array(*[
+        F.aggregate(F.filter(shingles, lambda h: word(h) == i), F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
+        for i in range(len(_SKETCH))
+    ])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of lines whose full shingle sets are similar enough."""
+    """Pairs (``a``, ``b``) of lines whose shingle sets are similar enough."""
     left = sets.select(F.col("item").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("item").alias("b"), F.col("shingles").alias("of_b"))
-    union = F.size("of_a") + F.size("of_b") - F.col("common")
     return (
         pairs.join(left, "a").join(right, "b")
-        .select("a", "b", "of_a", "of_b", F.size(F.array_intersect("of_a", "of_b")).alias("common"))
-        .where(100 * F.col("common") >= MIN_SIMILARITY_PERCENT * union)
+        .withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+        .where(100 * F.col("common") >= MIN_SIMILARITY_PERCENT * (F.size("of_a") + F.size("of_b") - F.col("common")))
         .select("a", "b")
     )
 
 
-def _similar_length(left: str, right: str) -> Column:
-    shorter, longer = (f(f"{left}.n_chars", f"{right}.n_chars") for f in (F.least, F.greatest))
-    return 100 * (shorter + SHINGLE_CHARS) >= (MIN_SIMILARITY_PERCENT - 20) * longer
-
-
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of all lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
-    Lines are linked when the Jaccard similarity of their sets of 10-character
-    shingles is at least 0.8; one line of each component stays, the first by
+    A line's shingles are the 10 characters from each word start.  Lines are linked
+    when the Jaccard similarity of their shingle sets is at least 0.8; one line of each component stays, the first by
     ``doc_id``, text and place.  Returns ``doc_id``, ``text_hash`` and ``repeats``, the
     numbers (from 0) of the lines to remove, for documents that have any.
     """
@@ -71,19 +88,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ).where(F.trim("line") != "")
     keyed = staged(
         lines.select("doc_id", "text_hash", "line_no", F.xxhash64("line").alias("item"),
-                     F.length("line").alias("n_chars"), band_keys(F.col("line")).alias("bands")),
+                     band_keys(_shingles(F.col("line"))).alias("bands")),
         "line-keys",
     )
     members = band_members(keyed.select("item", F.explode("bands").alias("band")), "line")
     compared = broadcast_keys(staged(members.select("item").distinct(), "line-compared"))
     sets = staged(
         lines.select(F.xxhash64("line").alias("item"), "line").join(compared, "item").dropDuplicates(["item"])
-        .select("item", F.array_distinct(_shingles(F.col("line"))).alias("shingles")),
+        .select("item", _shingles(F.col("line")).alias("shingles")),
         "line-shingles",
     )
-    details = keyed.select("item", "n_chars").join(compared, "item").distinct()
+    details = staged(
+        sets.select("item", F.size("shingles").alias("n_shingles"), _odd_sketch(F.col("shingles")).alias("sketch"))
+        .select("item", "n_shingles", *[F.col("sketch")[i].alias(s) for i, s in enumerate(_SKETCH)]),
+        "line-details",
+    )
     labels = band_components(
-        members, staged(details, "line-details"), _similar_length, lambda pairs: _confirmed(pairs, sets), "line"
+        members, details, lambda a, b: may_be_similar(a, b, "n_shingles", _SKETCH, MIN_SIMILARITY_PERCENT),
+        lambda pairs: _confirmed(pairs, sets), "line",
     )
 
     place = F.struct("doc_id", "text_hash", "line_no")

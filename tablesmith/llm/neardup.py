@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.llm.components import band_components, band_members
+from tablesmith.llm.sketches import may_be_similar
 from tablesmith.llm.staging import broadcast_keys, staged
 from tablesmith.session import read_table
 
@@ -27,6 +28,8 @@ _SKETCH_LONGS = SKETCH_BITS // 64
 _CACHED_WORDS = 300_000
 _CHUNK = 4096
 _SKETCH = [f"s{i}" for i in range(_SKETCH_LONGS)]
+_SET_BITS = 2048
+_SET_SKETCH = [f"f{i}" for i in range(_SET_BITS // 64)]
 
 
 def _random_odd(seed: int, size: int) -> np.ndarray:
@@ -98,8 +101,13 @@ def odd_sketch(lowest: np.ndarray) -> np.ndarray:
     Equal minima of two sets flip the same bit and vanish from the exclusive or
     of their bitmaps, so its number of set bits shows how many minima differ.
     """
-    places = _mixed(lowest ^ _PLACE_SEEDS) >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)
-    flips = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1
+    return _parities(_mixed(lowest ^ _PLACE_SEEDS), SKETCH_BITS)
+
+
+def _parities(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Bitmap of the places, given by the hashes' upper bits, that an odd number of hashes hits."""
+    places = hashes >> np.uint64(65 - bits.bit_length())
+    flips = np.bincount(places.astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
@@ -133,17 +141,22 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(text.as_py()).view(np.int64) for text in batch["text"]]
+        sets = [shingle_set(text.as_py()) for text in batch["text"]]
+        sketch = np.array([_parities(s, _SET_BITS) for s in sets], dtype=np.int64).reshape(-1, len(_SET_SKETCH))
         yield pa.RecordBatch.from_arrays(
-            [batch["set_id"], pa.array(sets, pa.list_(pa.int64()))], names=["set_id", "shingles"]
+            [
+                batch["set_id"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                *[pa.array(sketch[:, i]) for i in range(len(_SET_SKETCH))],
+            ],
+            names=["set_id", "shingles", *_SET_SKETCH],
         )
 
 
 def _alike(left: str, right: str) -> Column:
     """Whether two sketches leave room for a link; ``left`` and ``right`` are table aliases."""
     differing = sum((F.bit_count(F.col(f"{left}.{s}").bitwiseXOR(F.col(f"{right}.{s}"))) for s in _SKETCH), F.lit(0))
-    small, large = (f(f"{left}.n_shingles", f"{right}.n_shingles") for f in (F.least, F.greatest))
-    return (differing <= most_differing_bits()) & (100 * small >= MIN_SIMILARITY_PERCENT * large)
+    return (differing <= most_differing_bits()) & may_be_similar(
+        left, right, "n_shingles", _SET_SKETCH, MIN_SIMILARITY_PERCENT)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -180,9 +193,14 @@ def _grouped(docs: DataFrame) -> DataFrame:
     compared = members.select(F.col("item").alias("set_id")).distinct().join(distinct.select("set_id", "text_hash"), "set_id")
     compared = broadcast_keys(staged(compared, "neardup-compared"))
     found = texts.join(compared, "text_hash").dropDuplicates(["set_id"]).select("set_id", "text")
-    sets = staged(found.mapInArrow(_full_sets, "set_id long, shingles array<long>"), "neardup-shingles")
+    schema = "set_id long, shingles array<long>, " + ", ".join(f"{f} long" for f in _SET_SKETCH)
+    sets = staged(found.mapInArrow(_full_sets, schema), "neardup-shingles")
 
-    details = distinct.select(F.col("set_id").alias("item"), "n_shingles", *_SKETCH)
+    details = staged(
+        distinct.select("set_id", "n_shingles", *_SKETCH).join(sets.drop("shingles"), "set_id")
+        .withColumnRenamed("set_id", "item"),
+        "neardup-details",
+    )
     labels = band_components(members, details, _alike, lambda pairs: _confirmed(pairs, sets), "neardup")
     return rows.join(labels, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "text_hash", "n_shingles",

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 from tablesmith.llm import components, lines, neardup
@@ -65,7 +66,8 @@ def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
 
 
 def line_set(line):
-    return {line[i : i + 10] for i in range(len(line) - 9)} if len(line) >= 10 else {line}
+    starts = [0, *(m.end() for m in re.finditer(r"\s", line))]
+    return {line[i : i + 10] for i in starts if i + 10 <= len(line)} if len(line) >= 10 else {line}
 
 
 def test_repeated_lines_match_all_pairs(spark):
