@@ -109,6 +109,14 @@ def _best(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["query", "vec_id", "score"])
 
 
+def _best_lists(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """``_best`` with one row per query: a list that sorts from best to worst."""
+    lists: dict[int, list] = {}
+    for query, vec_id, score in _best(vectors, queries, k).itertuples(index=False):
+        lists.setdefault(query, []).append({"below": -score, "vec_id": vec_id})
+    return pd.DataFrame({"query": pd.Series(lists.keys(), dtype="int64"), "best": pd.Series(lists.values(), dtype=object)})
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector can take part: no null, no non-finite component, not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -184,15 +192,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, target_reca
     found = (
         index.join(F.broadcast(leaf_sizes), "leaf").withColumn("block", block).drop("count").groupBy("leaf", "block")
         .cogroup(routes.groupBy("leaf", "block"))
-        .applyInPandas(lambda left, right: _best(left, right, k + 1), _FOUND_SCHEMA)
+        .applyInPandas(
+            lambda left, right: _best_lists(left, right, k + 1),
+            "query long, best array<struct<below: double, vec_id: long>>",
+        )
+    )
+    merged = F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, k + 1).alias("best")
+    top = staged(found.groupBy("query").agg(merged), "ann-found")
+    others = F.slice(F.filter("best", lambda b: b["vec_id"] != F.col("query_id")), 1, k)
+    return (
+        asking.select(F.col("vec_id").alias("query_id"), F.col("key").alias("query")).join(top, "query")
+        .select("query_id", F.posexplode(others).alias("place", "found"))
+        .select("query_id", (F.col("place") + 1).alias("rank"), F.col("found.vec_id").alias("vec_id"),
+                (-F.col("found.below")).alias("score"))
     )
-    best_first = [F.desc("score"), F.asc("vec_id")]
-    top = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(*best_first))).where(
-        F.col("place") <= k + 1)
-    others = asking.select(F.col("vec_id").alias("query_id"), F.col("key").alias("query")).join(
-        staged(top.drop("place"), "ann-found"), "query").where("vec_id <> query_id")
-    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(*best_first))
-    return others.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _calibrated_visits(tree: CentreTree, index: DataFrame, queries: DataFrame, k: int, target_recall: float) -> int:
