@@ -26,17 +26,24 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _shingles(line: Column) -> Column:
-    """Hashes of a line's distinct character shingles, one from each word start; a shorter line is its own only one.
+def _code_points(line: Column) -> Column:
+    """The line in four bytes per character, so that any part of it is found at once."""
+    return F.encode(line, "UTF-32")
 
-    Scripts that take over two bytes a letter mostly do without spaces; there, every letter starts one.
-    """
-    shingle = f"(?=(.{{{SHINGLE_CHARS}}}))"
-    found = F.when(
-        F.octet_length(line) > 2 * F.length(line), F.regexp_extract_all(line, F.lit(shingle), F.lit(1))
-    ).otherwise(F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f" {shingle}"), F.lit(1)))
-    found = F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(found)
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+
+def _starts(points: Column) -> Column:
+    """The byte (from 1) at which each shingle starts; a line too short for one starts a single, shorter one."""
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(points) - (4 * SHINGLE_CHARS - 1)), F.lit(4))
+
+
+def _shingle(points: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(points, start, F.lit(4 * SHINGLE_CHARS)))
+
+
+def _shingles(line: Column) -> Column:
+    """Hashes of a line's distinct character shingles, one from every character; a shorter line is its own only one."""
+    return F.array_distinct(_once(
+        _code_points(line), lambda points: F.transform(_starts(points), lambda start: _shingle(points, start))))
 
 
 def band_keys(shingles: Column) -> Column:
@@ -78,8 +85,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of all lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
-    A line's shingles are the 10 characters from each word start.  Lines are linked
-    when the Jaccard similarity of their shingle sets is at least 0.8; one line of each component stays, the first by
+    Lines are linked when the Jaccard similarity of their sets of 10-character
+    shingles is at least 0.8; one line of each component stays, the first by
     ``doc_id``, text and place.  Returns ``doc_id``, ``text_hash`` and ``repeats``, the
     numbers (from 0) of the lines to remove, for documents that have any.
     """

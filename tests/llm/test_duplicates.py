@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter, defaultdict
 
 from tablesmith.llm import components, lines, neardup
@@ -66,8 +65,7 @@ def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
 
 
 def line_set(line):
-    starts = [0, *(m.end() for m in re.finditer(r"\s", line))]
-    return {line[i : i + 10] for i in starts if i + 10 <= len(line)} if len(line) >= 10 else {line}
+    return {line[i : i + 10] for i in range(len(line) - 9)} if len(line) >= 10 else {line}
 
 
 def test_repeated_lines_match_all_pairs(spark):
@@ -89,6 +87,16 @@ def test_repeated_lines_match_all_pairs(spark):
     assert {r.doc_id: sorted(r.repeats) for r in found} == dict(expected)
 
 
+def test_lines_that_differ_within_or_after_a_word_stay(spark):
+    # The records and addresses are made up for this test.
+    texts = [
+        "https://example.com/a/report-one", "https://example.com/zzz/unrelated/page", "2024-01-15,ACME,sell,100",
+        "2024-01-15,Globex,buy,7", "The capital of France is Paris", "The capital of France is Tokyo",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert lines.repeated_lines(docs).count() == 0
+
+
 def test_lines_of_odd_rows(odd_documents, no_documents):
     assert lines.without_repeated_lines(odd_documents).count() == odd_documents.count()
     left = lines.with_new_lines(odd_documents)
