@@ -27,7 +27,7 @@ _CONTINUATION = bytes(range(0x80, 0xC0))
 
 _STATS_SCHEMA = """
     doc_id long, host string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long,
-    n_repeat_words long, lines array<struct<line: long, others: long, words: int>>
+    n_repeat_words long, content long, lines array<struct<line: long, words: int>>
 """
 
 
@@ -77,17 +77,14 @@ def _text_stats(text: bytes) -> tuple:
     distinct: dict[int, int] = {}
     for line in dict.fromkeys(lines):
         distinct.setdefault(line_hash(line), len(line.split()))
-    lowest = sorted(distinct)[:2]
     return (
         len(words),
         code_points,
         len(text) - len(text.translate(None, _SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_window_words(words),
-        [
-            {"line": h, "others": next((x for x in lowest if x != h), None), "words": n}
-            for h, n in distinct.items()
-        ],
+        _signed(xxhash.xxh64_intdigest(np.array(sorted(distinct), dtype=np.int64).tobytes())),
+        [{"line": h, "words": n} for h, n in distinct.items()],
     )
 
 
@@ -99,16 +96,17 @@ def _batch_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, host, text_hash, text in zip(
             columns["doc_id"], columns["host"], columns["text_hash"], columns["text"], strict=True
         ):
-            n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, lines = _text_stats(bytes(text))
+            n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, content, lines = _text_stats(bytes(text))
             rows.append({
                 "doc_id": doc_id, "host": host, "text_hash": text_hash, "n_words": n_words, "word_chars": word_chars,
-                "n_symbols": n_symbols, "n_dup_lines": n_dup_lines, "n_repeat_words": n_repeat_words, "lines": lines,
+                "n_symbols": n_symbols, "n_dup_lines": n_dup_lines, "n_repeat_words": n_repeat_words,
+                "content": content, "lines": lines,
             })
         schema = schema or pa.schema([
             ("doc_id", batch.schema.field("doc_id").type), ("host", pa.string()),
             *[(name, pa.int64()) for name in (
-                "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-            ("lines", pa.list_(pa.struct([("line", pa.int64()), ("others", pa.int64()), ("words", pa.int32())]))),
+                "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content")],
+            ("lines", pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())]))),
         ])
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -116,8 +114,8 @@ def _batch_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def document_stats(docs: DataFrame) -> DataFrame:
     """Counts and line hashes of every document (``doc_id``, ``source``, ``text``), without the text.
 
-    ``lines`` lists each distinct line with words: its hash, its number of words,
-    and ``others``, the smallest hash among the document's other lines.
+    ``lines`` lists each distinct line with words: its hash and its number of words.
+    ``content`` is one hash of all of them; documents with the same lines share it.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
@@ -130,11 +128,11 @@ def boilerplate_lines(stats: DataFrame, max_docs: int = MAX_DOCS_PER_LINE) -> Da
     """Lines (``host``, ``line``) that more than ``max_docs`` documents of one host share.
 
     Copies of one document must not condemn each other, so documents count as
-    different only when their other lines differ, and a line is boilerplate only
+    different only when any of their lines differ, and a line is boilerplate only
     when most of its documents are different.
     """
-    found = stats.select("host", F.explode("lines").alias("l"))
-    by_document = found.groupBy("host", "l.line", "l.others").agg(F.count(F.lit(1)).alias("docs"))
+    found = stats.select("host", "content", F.explode("lines").alias("l"))
+    by_document = found.groupBy("host", "l.line", "content").agg(F.count(F.lit(1)).alias("docs"))
     return (
         by_document.groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("different"), F.sum("docs").alias("docs"))
@@ -170,7 +168,7 @@ def judged(docs: DataFrame, max_docs: int = MAX_DOCS_PER_LINE, min_percent_left:
     )
     left = F.col("n_words") - F.coalesce(F.col("removed_words"), F.lit(0))
     return (
-        spark_rows.drop("lines")
+        spark_rows.drop("lines", "content")
         .join(removed, "row_id", "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (100 * left >= min_percent_left * F.col("n_words")))

@@ -40,6 +40,14 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert left[200] == rows[-1][1]
 
 
+def test_templates_of_several_lines_go(spark):
+    template = "\n".join(prose(900 + i, 10) for i in range(6))
+    rows = [(i, f"{template}\n{prose(i, 30)}", "shop") for i in range(30)]
+    rows += [(100 + i, f"{template}\n{prose(100 + i, 5)}", "shop") for i in range(30)]  # little but the template
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in quality.passing(docs).collect()} == {i: prose(i, 30) for i in range(30)}
+
+
 def test_odd_rows(odd_documents, no_documents):
     verdicts = quality.judged(odd_documents).collect()
     assert len(verdicts) == odd_documents.count()
