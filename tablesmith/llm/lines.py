@@ -17,7 +17,6 @@ MIN_SIMILARITY_PERCENT = 80
 BANDS = 10
 ROWS_PER_BAND = 3
 
-_SAMPLED = 24
 _SKETCH = [f"s{i}" for i in range(8)]
 
 
@@ -46,18 +45,25 @@ def _shingles(line: Column) -> Column:
         _code_points(line), lambda points: F.transform(_starts(points), lambda start: _shingle(points, start))))
 
 
-def band_keys(shingles: Column) -> Column:
-    """One key per band; similar sets share at least one.
+def band_keys(lines: DataFrame) -> DataFrame:
+    """``item`` and ``bands`` of distinct lines (``item``, ``line``): one key per band; similar lines share at least one.
 
-    The ``_SAMPLED`` smallest hashes stand for the set.  Each band puts them in
-    another order, by flipping bits, and takes the first ``ROWS_PER_BAND`` together.
+    A key joins the minima of ``ROWS_PER_BAND`` hash functions over all shingles of
+    the line; every function has a seed of its own.
     """
-    orders = [(band * 0x9E3779B97F4A7C15 + (band << 60)) % (1 << 63) for band in range(BANDS)]
-    return _once(F.slice(F.sort_array(shingles), 1, _SAMPLED), lambda hashes: F.array(*[
-        F.xxhash64(F.lit(band), F.slice(
-            F.sort_array(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(order)))), 1, ROWS_PER_BAND))
-        for band, order in enumerate(orders)
-    ]))
+    seeded = [f"h{seed}" for seed in range(BANDS * ROWS_PER_BAND)]
+    shingles = (
+        lines.select("item", _code_points(F.col("line")).alias("points"))
+        .select("item", "points", F.explode(_starts(F.col("points"))).alias("start"))
+        .select("item", _shingle(F.col("points"), F.col("start")).alias("shingle"))
+    )
+    lowest = (
+        shingles.select("item", *[F.xxhash64(F.lit(seed), "shingle").alias(h) for seed, h in enumerate(seeded)])
+        .groupBy("item").agg(*[F.min(h).alias(h) for h in seeded])
+    )
+    return lowest.select("item", F.array(*[
+        F.xxhash64(F.lit(band), *seeded[band * ROWS_PER_BAND : (band + 1) * ROWS_PER_BAND]) for band in range(BANDS)
+    ]).alias("bands"))
 
 
 def _odd_sketch(shingles: Column) -> Column:
@@ -92,16 +98,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).select(
         "doc_id", "text_hash", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")
-    ).where(F.trim("line") != "")
-    keyed = staged(
-        lines.select("doc_id", "text_hash", "line_no", F.xxhash64("line").alias("item"),
-                     band_keys(_shingles(F.col("line"))).alias("bands")),
-        "line-keys",
-    )
+    ).where(F.trim("line") != "").withColumn("item", F.xxhash64("line"))
+    keyed = staged(band_keys(lines.select("item", "line").dropDuplicates(["item"])), "line-keys")
     members = band_members(keyed.select("item", F.explode("bands").alias("band")), "line")
     compared = broadcast_keys(staged(members.select("item").distinct(), "line-compared"))
     sets = staged(
-        lines.select(F.xxhash64("line").alias("item"), "line").join(compared, "item").dropDuplicates(["item"])
+        lines.select("item", "line").join(compared, "item").dropDuplicates(["item"])
         .select("item", _shingles(F.col("line")).alias("shingles")),
         "line-shingles",
     )
@@ -117,7 +119,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     place = F.struct("doc_id", "text_hash", "line_no")
     placed = staged(
-        keyed.join(labels, F.col("item") == F.col("node"), "left")
+        lines.drop("line").join(labels, F.col("item") == F.col("node"), "left")
         .select(place.alias("place"), F.coalesce("component", "item").alias("component")),
         "line-places",
     )

@@ -97,6 +97,18 @@ def test_lines_that_differ_within_or_after_a_word_stay(spark):
     assert lines.repeated_lines(docs).count() == 0
 
 
+def test_short_lines_at_the_threshold_are_found(spark):
+    random.seed(6)
+    docs = []
+    for common, all_shingles in ((4, 5), (8, 10), (12, 15)):
+        for _ in range(200):  # made-up lines; the first is the start of the second
+            line = "".join(random.choices("abcdefghijklmnopqrstuvwxyz ", k=all_shingles + 7)) + "yz"
+            docs.append((len(docs), f"{line[: common + 9]}\n{line}"))
+    found = lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert all(r.repeats == [1] for r in found)
+    assert len(found) >= 0.99 * len(docs)
+
+
 def test_lines_of_odd_rows(odd_documents, no_documents):
     assert lines.without_repeated_lines(odd_documents).count() == odd_documents.count()
     left = lines.with_new_lines(odd_documents)
