@@ -109,6 +109,11 @@ def test_short_lines_at_the_threshold_are_found(spark):
     assert len(found) >= 0.99 * len(docs)
 
 
+def test_short_lines_with_carriage_returns_stay(spark):
+    docs = spark.createDataFrame([(1, "Section 1\r\nMonday 12\r\nChapter 3\r")], "doc_id long, text string")
+    assert lines.repeated_lines(docs).count() == 0
+
+
 def test_lines_of_odd_rows(odd_documents, no_documents):
     assert lines.without_repeated_lines(odd_documents).count() == odd_documents.count()
     left = lines.with_new_lines(odd_documents)
