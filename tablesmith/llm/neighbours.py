@@ -19,6 +19,7 @@ TARGET_RECALL = 0.95
 LEAF_VECTORS = 512
 MAX_LEAVES = 2_048
 BLOCK_VECTORS = 8_192
+BLOCK_QUERIES = 16_384
 
 _BRANCHES = 8
 _ROUNDS = 12
@@ -185,13 +186,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, target_reca
                     places += [(leaf, block) for block in range(-(-sizes.get(leaf, 0) // BLOCK_VECTORS))]
                 yield pd.DataFrame({"query": [query], "places": [places]})
 
-    routes = queries.mapInPandas(routed, "query long, places array<struct<leaf: long, block: long>>")
-    routes = routes.select("query", F.inline("places")).join(queries, "query").select("query", "vector", "leaf", "block")
+    # Both sides of a leaf are cut into blocks, as a task holds one block of each in memory.
+    routes = staged(
+        queries.mapInPandas(routed, "query long, places array<struct<leaf: long, block: long>>"), "ann-routes"
+    ).select("query", F.inline("places"))
+    parts = F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("parts")
+    visited = F.broadcast(staged(routes.where("block = 0").groupBy("leaf").agg(parts), "ann-visited"))
+    routes = (
+        routes.join(visited, "leaf").withColumn("part", F.pmod(F.xxhash64("query"), "parts")).join(queries, "query")
+        .select("query", "vector", "leaf", "block", "part")
+    )
 
     block = F.pmod(F.xxhash64("key"), F.ceil(F.col("count") / BLOCK_VECTORS))
     found = (
-        index.join(F.broadcast(leaf_sizes), "leaf").withColumn("block", block).drop("count").groupBy("leaf", "block")
-        .cogroup(routes.groupBy("leaf", "block"))
+        index.join(F.broadcast(leaf_sizes), "leaf").withColumn("block", block).join(visited, "leaf")
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("count", "parts")
+        .groupBy("leaf", "block", "part")
+        .cogroup(routes.groupBy("leaf", "block", "part"))
         .applyInPandas(
             lambda left, right: _best_lists(left, right, k + 1),
             "query long, best array<struct<below: double, vec_id: long>>",

@@ -27,6 +27,23 @@ def test_recall_on_clustered_vectors(spark, monkeypatch):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_queries_of_one_leaf_are_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 50)
+    search = neighbours._best_lists
+
+    def bounded(vectors, queries, k):
+        assert len(queries) <= 100
+        return search(vectors, queries, k)
+
+    monkeypatch.setattr(neighbours, "_best_lists", bounded)
+    matrix = np.random.default_rng(1).normal(size=(400, 6)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in neighbours.nearest_neighbours(table, F.lit(True), 3).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert found == {q: exact(np.arange(400), matrix.astype(np.float64), q, 3) for q in range(400)}
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 0.0]) for i in range(30)] + [(30, [0.5, 0.5]), (30, [0.5, 0.5]), (40, None), (41, [0.0, 0.0]), (42, [nan, 1.0])]
