@@ -85,12 +85,50 @@ NAMES = {
 FORMS = {
     "spdx license identifier (?:{})": ("spdx license identifier", 4, 1.0),
     "(?:licen[sc]ed|released|distributed|available|provided|published|covered|redistributed|used) "
-    "under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:{})(?: licen[sc]e)?": (" under ", 3, 0.9),
+    "under (?:the |an? )?(?:terms (?:and conditions )?of )?(?:the |an? )?(?:{})(?: licen[sc]e)?": (" under ", 3, 0.9),
     "(?:opensource|spdx|gnu|apache|creativecommons|mozilla) org licen[sc]es (?:{})": (" org licen", 3, 0.9),
     "licen[sc]e (?:is )?(?:{})": ("licen", 2, 0.7),
     "(?:{}) licen[sc]e": (" licen", 1, 0.6),
 }
 
+# Versions and ports that follow the name of a Creative Commons license.
+_CC_VERSION = "(?: (?:version |v ?)?[1-4] [05])?(?: (?:international|unported|generic))?(?: public)?"
+NAMES |= {
+    label: (keywords, f"(?:{names}){_CC_VERSION}") for label, (keywords, names) in NAMES.items() if label.startswith("cc")
+}
+
+# Addresses of the license texts, as plain words.
+ADDRESSES = {
+    "apache org licenses license 2 0": "apache-2",
+    "apache org licenses license 1 [01]": "apache-1",
+    **{
+        f"creativecommons org licenses {kind.replace('-', ' ')} [1-4] [05]": f"cc-{kind}"
+        for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+    },
+    "creativecommons org publicdomain zero 1 0": "cc0",
+    "creativecommons org (?:publicdomain mark 1 0|licenses publicdomain)": "public-domain",
+    **{
+        f"gnu org (?:licenses|copyleft) (?:old licenses )?{kind} {version}(?: [01])?": f"{kind}-{version}"
+        for kind, version in (("gpl", 1), ("gpl", 2), ("gpl", 3), ("lgpl", 2), ("lgpl", 3), ("agpl", 3))
+    },
+    "gnu org (?:licenses|copyleft) gpl": "gpl",
+    "gnu org (?:licenses|copyleft) lgpl": "lgpl",
+    "gnu org (?:licenses|copyleft) fdl": "gfdl",
+    "mozilla org mpl 2 0": "mpl-2",
+    "mozilla org mpl 1 [01]": "mpl-1",
+    "eclipse org legal epl (?:2 0|v20)": "epl-2",
+    "eclipse org legal epl (?:1 0|v10)": "epl-1",
+    "eclipse org org documents edl v10": "edl-1",
+    "boost org license 1 0": "bsl-1",
+    "opendatacommons org licenses odbl": "odbl",
+    "opendatacommons org licenses by": "odc-by",
+    "opendatacommons org licenses pddl": "pddl",
+    "sil org ofl": "ofl-1.1",
+    "php net license 3 01?": "php-3",
+}
+
+_GNU_GRANT = "{} as published by the free software foundation (?:either )?version {}"
+
 # Sentences of the license texts themselves.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
@@ -100,7 +138,20 @@ SENTENCES = {
     "all advertising materials mentioning features or use of this software": "bsd-4-clause",
     "this program is free software you can redistribute it and or modify it under": "gpl",
     "this library is free software you can redistribute it and or modify it under": "lgpl",
+    **{
+        _GNU_GRANT.format(name, version): f"{kind}-{version[0]}"
+        for kind, name, versions in (
+            ("gpl", "gnu general public license", ("1", "2", "3")),
+            ("lgpl", "gnu (?:lesser|library) general public license", ("2(?: 1)?", "3")),
+            ("agpl", "gnu affero general public license", ("3",)),
+        )
+        for version in versions
+    },
     "subject to the terms of the mozilla public license": "mpl",
+    "subject to the terms of the mozilla public license (?:version |v )?2 0": "mpl-2",
+    "subject to the (?:terms of the )?mozilla public license (?:version |v )?1 [01]": "mpl-1",
+    "subject to the terms of the common development and distribution license": "cddl-1",
+    "governed by a bsd style license": "bsd",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "altered source versions must be plainly marked as such": "zlib",
     "permission is granted to copy distribute and or modify this document under": "gfdl",
@@ -115,7 +166,7 @@ SENTENCES = {
 CLUES = (
     "licen", " under ", "cc by", "cc0", "cc zero", "creative commons", "public domain", "permission ", "redistribut",
     "neither the name", "advertising materials", "free software", "unencumbered", "plainly marked", "all rights reserved",
-    "waived all copyright",
+    "waived all copyright", "public license", "creativecommons org", "mozilla org mpl", "eclipse org", "gnu org", "sil org ofl",
 )
 
 _RULES = "array<struct<label:string,clue:string,keywords:array<string>,pattern:string,priority:int,score:double>>"
@@ -134,6 +185,7 @@ def signature_rules() -> list[dict]:
         for form, (clue, priority, score) in FORMS.items()
         for label, (keywords, names) in NAMES.items()
     ]
+    rules += [(label, _longest_plain(text), [""], text, 4, 1.0) for text, label in ADDRESSES.items()]
     rules += [(label, _longest_plain(text), [""], text, 5, 1.0) for text, label in SENTENCES.items()]
     rules += [(label, phrase, [""], phrase, _HIGHEST, 0.9) for phrase, label in PHRASES.items()]
     return [

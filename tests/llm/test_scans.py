@@ -33,6 +33,25 @@ def test_longer_notices_suppress_those_inside(spark):
     ]) == [["apache-2"], ["bsd-3-clause"], ["lgpl-3"], ["cc-by-nd"], ["mit"], [], []]
 
 
+def test_standard_notices_and_addresses(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa",
+        "https://creativecommons.org/publicdomain/zero/1.0/": "cc0",
+        "http://www.apache.org/licenses/LICENSE-2.0": "apache-2",
+        "https://www.gnu.org/licenses/old-licenses/gpl-2.0.html": "gpl-2",
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version.": "gpl-3",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "https://mozilla.org/MPL/2.0/": "mpl-2",
+        "https://www.eclipse.org/legal/epl-2.0/": "epl-2",
+        "https://www.boost.org/LICENSE_1_0.txt": "bsl-1",
+        "https://opensource.org/licenses/MIT": "mit",
+    }
+    assert dict(zip(notices, labels_of(spark, list(notices)), strict=True)) == {n: [label] for n, label in notices.items()}
+
+
 def test_every_rule_is_reachable():
     rules = licenses.signature_rules()
     assert len(rules) > 300
