@@ -15,7 +15,7 @@ from tablesmith.session import read_table
 
 SAMPLE_VECTORS = 20_000
 CALIBRATION_QUERIES = 200
-TARGET_RECALL = 0.95
+TARGET_RECALL = 0.97
 LEAF_VECTORS = 512
 MAX_LEAVES = 2_048
 BLOCK_VECTORS = 8_192
@@ -229,10 +229,12 @@ def _calibrated_visits(tree: CentreTree, index: DataFrame, queries: DataFrame, k
         for batch in batches:
             if len(batch):
                 leaves = batch.assign(ids=[[row] for row in range(len(batch))])
-                best = _best(leaves, sample, k)
-                yield best.assign(vec_id=batch["leaf"].to_numpy()[best["vec_id"].to_numpy()])
+                best = _best(leaves, sample, k + 1)
+                rows = best["vec_id"].to_numpy()
+                others = batch["key"].to_numpy()[rows] != best["query"].to_numpy()  # a query finds itself too easily
+                yield best.assign(vec_id=batch["leaf"].to_numpy()[rows])[others]
 
-    true = index.select("vector", "leaf").mapInPandas(scanned, _FOUND_SCHEMA)
+    true = index.select("key", "vector", "leaf").mapInPandas(scanned, _FOUND_SCHEMA)
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
     leaves = true.withColumn("place", place).where(F.col("place") <= k).groupBy("query").agg(
         F.collect_list("vec_id").alias("leaves")).toPandas()

@@ -44,6 +44,16 @@ def test_queries_of_one_leaf_are_searched_in_blocks(spark, monkeypatch):
     assert found == {q: exact(np.arange(400), matrix.astype(np.float64), q, 3) for q in range(400)}
 
 
+def test_calibration_leaves_out_the_query_itself(spark):
+    class TwoLeaves:
+        def visits(self, query):
+            return iter([1, 2])
+
+    index = spark.createDataFrame([(7, [2.0, 0.0], 1), (8, [1.0, 0.0], 2)], "key long, vector array<float>, leaf long")
+    queries = index.where("key = 7").selectExpr("key AS query", "vector")
+    assert neighbours._calibrated_visits(TwoLeaves(), index, queries, 1, neighbours.TARGET_RECALL) == 2
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 0.0]) for i in range(30)] + [(30, [0.5, 0.5]), (30, [0.5, 0.5]), (40, None), (41, [0.0, 0.0]), (42, [nan, 1.0])]
