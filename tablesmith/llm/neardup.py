@@ -115,7 +115,10 @@ def most_differing_bits(percent: int = MIN_SIMILARITY_PERCENT, deviations: float
     """Differing sketch bits that a pair of at least this similarity practically never exceeds."""
     similarity = percent / 100
     unequal = _HASHES * (1 - similarity) + deviations * math.sqrt(_HASHES * similarity * (1 - similarity))
-    return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-4 * unequal / SKETCH_BITS)))
+    flips = 2 * unequal
+    untouched = math.exp(-4 * flips / SKETCH_BITS)
+    spread = math.sqrt(1 + max(0.0, (1 - untouched) * SKETCH_BITS / 4 - flips * untouched))
+    return math.ceil(min(flips, SKETCH_BITS / 2 * (1 - math.sqrt(untouched)) + deviations * spread))
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,8 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from tablesmith.llm import components, lines, neardup
 
 from .conftest import prose
@@ -54,6 +56,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id for r in neardup.one_of_each(docs).collect()} == set(expected.values())
 
 
+def test_sketches_of_pairs_at_the_threshold_stay_within_the_limit():
+    rng, most = np.random.default_rng(0), neardup.most_differing_bits()
+    for _ in range(20):
+        flips = 2 * rng.binomial(neardup.BANDS * neardup.ROWS_PER_BAND, 0.25, 10_000)
+        places = np.repeat(np.arange(10_000), flips) * neardup.SKETCH_BITS + rng.integers(0, neardup.SKETCH_BITS, flips.sum())
+        bits = np.bincount(places, minlength=10_000 * neardup.SKETCH_BITS).reshape(10_000, -1) & 1
+        assert bits.sum(axis=1).max() <= most
+
+
 def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
     found = neardup.near_duplicates(odd_documents)
     assert found.count() == odd_documents.count()
