@@ -88,7 +88,7 @@ class FMIndex:
         starts = np.append(0, ends[:-1] + 1)
         offsets = np.arange(len(text)) - np.repeat(starts, ends + 1 - starts)
         sampled = offsets[order] % SAMPLE_EVERY == 0
-        column, levels = text[order - 1], []
+        column, levels = text[order - 1].astype(np.int32), []
         for level in reversed(range(max(1, int(text.max()).bit_length()))):
             ones = (column >> level & 1).astype(bool)
             levels.append(Bits.of(ones))

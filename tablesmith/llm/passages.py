@@ -41,6 +41,14 @@ _FOUND = pa.schema([
 ])
 
 
+class _Vocabulary(dict):
+    """Numbers words from 1 in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self) + 1
+        return number
+
+
 def _index_row(docs: list[dict], vocabulary: dict[bytes, int], parts: list[np.ndarray]) -> pa.RecordBatch:
     row = {"docs": docs, "vocabulary": b"\n".join(vocabulary)} | FMIndex.of(np.concatenate(parts)).to_columns()
     return pa.RecordBatch.from_pylist([row], schema=_INDEX)
@@ -55,19 +63,19 @@ def indexed(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, vocabulary, parts, size = [], {}, [], 0
+        held, vocabulary, parts, size = [], _Vocabulary(), [], 0
         for batch in batches:
             keys = batch.drop_columns(["text"]).to_pylist()
             for key, text in zip(keys, batch["text"], strict=True):
                 words = words_of(text.as_py())
                 ids = np.zeros(len(words) + 1, dtype=np.int64)
-                ids[:-1] = [vocabulary.setdefault(word, len(vocabulary) + 1) for word in words]
+                ids[:-1] = np.fromiter(map(vocabulary.__getitem__, words), dtype=np.int64, count=len(words))
                 held.append(key | {"start": size, "n_words": len(words)})
                 parts.append(ids)
                 size += len(ids)
                 if size >= shard_words:
                     yield _index_row(held, vocabulary, parts)
-                    held, vocabulary, parts, size = [], {}, [], 0
+                    held, vocabulary, parts, size = [], _Vocabulary(), [], 0
         if held:
             yield _index_row(held, vocabulary, parts)
 
