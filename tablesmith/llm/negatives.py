@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesmith.llm import hilbert
-from tablesmith.llm.staging import in_global_order, staged
+from tablesmith.llm.staging import in_global_order, staged, with_places
 
 BLOCK_VECTORS = 2_048
 PART_ANCHORS = 4_096
@@ -59,9 +59,8 @@ def _along_curve(vectors: DataFrame) -> DataFrame:
                 yield batch.assign(curve=hilbert.curve_places(hilbert.cells(points, centres, spreads)))
 
     on_curve = vectors.mapInPandas(placed, "vec_id long, label int, vector array<int>, curve long")
-    ordered = in_global_order(on_curve, [F.col("curve"), F.col("vec_id")], "negatives-blocks")
-    block = F.shiftleft("run", 32) + F.floor(F.col("ordinal") / BLOCK_VECTORS)
-    return ordered.select(block.alias("block"), "vec_id", "label", "vector")
+    ordered = with_places(in_global_order(on_curve, [F.col("curve"), F.col("vec_id")], "negatives-blocks"))
+    return ordered.select(F.floor(F.col("place") / BLOCK_VECTORS).alias("block"), "vec_id", "label", "vector")
 
 
 def zone_maps(blocks: DataFrame) -> DataFrame:

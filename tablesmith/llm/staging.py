@@ -47,6 +47,14 @@ def in_global_order(df: DataFrame, order: list[Column], purpose: str) -> DataFra
     )
 
 
+def with_places(ordered: DataFrame) -> DataFrame:
+    """Add ``place``, the number of earlier rows in the global order, by one offset per piece."""
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ordered.groupBy("run").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "run", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"))
+    return ordered.join(pieces, "run").withColumn("place", F.col("_rows_before") + F.col("ordinal")).drop("_rows_before")
+
+
 def running_totals(ordered: DataFrame, value: str) -> DataFrame:
     """Add ``before``: the sum of ``value`` over all earlier rows of the global order,
     ``place``: the number of earlier rows, and ``total``: the sum over all rows.
