@@ -51,15 +51,22 @@ def realized_gains_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wash_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales at a loss whose security the account also bought, in another lot, within 30 days before or after."""
+    """Sales at a loss whose security the account also bought, in another lot, within 30 days before or after.
+
+    Sales meet only the purchases of their own and the neighbouring stretches of
+    31 days, however long the account's history is.
+    """
     rows = trades(spark, data_dir)
     sales = realized_sales(rows).withColumn("loss", -F.col("result")).filter(F.col("loss") >= MIN_LOSS)
     bought = rows.filter("side = 'BUY'").select(
         "account_tkn_id", "security_id", F.col("lot_id").alias("other_lot"), F.col("trade_date").alias("bought_on"),
         F.col("quantity").alias("bought_quantity"),
     )
+    stretch = lambda day: F.floor(F.unix_date(day) / (WASH_DAYS + 1))
+    sales = sales.withColumn("stretch", stretch("trade_date"))
+    bought = bought.withColumn("stretch", F.explode(F.sequence(stretch("bought_on") - 1, stretch("bought_on") + 1)))
     near = F.abs(F.date_diff("trade_date", "bought_on")) <= WASH_DAYS
-    pairs = sales.join(bought, ["account_tkn_id", "security_id"]).filter(near & (F.col("other_lot") != F.col("lot_id")))
+    pairs = sales.join(bought, ["account_tkn_id", "security_id", "stretch"]).filter(near & (F.col("other_lot") != F.col("lot_id")))
     return pairs.groupBy("trade_id", "account_tkn_id", "security_id", "trade_date", "quantity", "loss").agg(
         F.sum("bought_quantity").alias("replacement_quantity"), F.min("bought_on").alias("first_purchase")
     )

@@ -261,7 +261,7 @@ def restricted_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def _benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account-quarter, its matched benchmark index name (``benchmark``)."""
     bench = account_benchmarks(read_table(spark, data_dir, "account_info")).filter(
         F.col("benchmark_long_name").isNotNull()
@@ -273,7 +273,7 @@ def _benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(*ACCOUNT_QUARTER, F.col("index_long_name").alias("benchmark"))
 
 
-def _index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per index and security, the sum of its non-NULL weights (``bench_weight``)."""
     ic = read_table(spark, data_dir, "index_constituents").filter(F.col("weight").isNotNull())
     return ic.groupBy(F.col("index_long_name").alias("benchmark"), "security_id").agg(
@@ -293,12 +293,12 @@ def sector_weights_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame
     held = sector_weights(spark, data_dir).select(*[F.col(c).alias(f"h_{c}") for c in keys], "portfolio_weight")
     sectors = _securities(spark, data_dir, "sector_id")
     index_sectors = (
-        _index_weights(spark, data_dir).join(sectors, "security_id", "left")
+        index_weights(spark, data_dir).join(sectors, "security_id", "left")
         .groupBy("benchmark", "sector_id").agg(F.sum("bench_weight").alias("benchmark_weight"))
     )
     accounts = (
         held.select(*[F.col(f"h_{c}").alias(c) for c in ACCOUNT_QUARTER]).distinct()
-        .join(_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER), "left")
+        .join(matched_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER), "left")
     )
     bench_side = accounts.join(index_sectors, "benchmark").select(
         *[F.col(c).alias(f"b_{c}") for c in keys], "benchmark_weight"
@@ -324,8 +324,8 @@ def top_holdings_vs_benchmark(spark: SparkSession, data_dir: str, top_n: int = 1
     benchmark.
     """
     top = top_holdings(spark, data_dir, top_n)
-    with_bench = top.join(_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER), "left")
-    weights = _index_weights(spark, data_dir)
+    with_bench = top.join(matched_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER), "left")
+    weights = index_weights(spark, data_dir)
     out = with_bench.join(weights, ["benchmark", "security_id"], "left")
     bw = F.when(F.col("benchmark").isNotNull(), F.coalesce(F.col("bench_weight"), F.lit(0.0)))
     return out.select(
@@ -341,7 +341,7 @@ def benchmark_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     Computed once per index (a reference-sized table), then joined to the
     account-quarters.
     """
-    w = _index_weights(spark, data_dir).join(
+    w = index_weights(spark, data_dir).join(
         _securities(spark, data_dir, "dividend_yield", "market_capitalization"), "security_id", "left"
     )
     per_index = w.groupBy("benchmark").agg(
@@ -350,7 +350,7 @@ def benchmark_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
         _weighted("bench_weight", "market_capitalization").alias("benchmark_weighted_average_cap"),
     )
     held = positions(read_table(spark, data_dir, "holdings")).select(*ACCOUNT_QUARTER).distinct()
-    accounts = held.join(_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER))
+    accounts = held.join(matched_benchmarks(spark, data_dir), list(ACCOUNT_QUARTER))
     return accounts.join(per_index, "benchmark").select(
         "reporting_year", "reporting_quarter", "account_tkn_id", "benchmark",
         "benchmark_number_of_holdings", "benchmark_dividend_yield", "benchmark_weighted_average_cap",

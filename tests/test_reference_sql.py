@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tablesmith.plans import accounts, catalog, holdings, imports, lake, landing, lots, portfolio, slices, views
+from tablesmith.plans import accounts, catalog, holdings, imports, lake, landing, lots, performance, portfolio, slices, views
 from tests.sqlcheck import duck, same_rows
 
 CASES = [
@@ -43,6 +43,9 @@ CASES = [
     (portfolio.dividend_income, portfolio.DIVIDEND_INCOME_SQL),
     (lots.realized_gains_losses, lots.REALIZED_GAINS_LOSSES_SQL),
     (lots.wash_sales, lots.WASH_SALES_SQL),
+    (performance.unrealized_gains_by_term, performance.UNREALIZED_GAINS_BY_TERM_SQL),
+    (performance.portfolio_performance, performance.PORTFOLIO_PERFORMANCE_SQL),
+    (performance.after_tax_performance, performance.AFTER_TAX_PERFORMANCE_SQL),
     (accounts.quarter_over_quarter_value, accounts.QUARTER_OVER_QUARTER_VALUE_SQL),
     (accounts.account_version_history, accounts.ACCOUNT_VERSION_HISTORY_SQL),
     (slices.holding_quarter_slices, slices.HOLDING_QUARTER_SLICES_SQL),
