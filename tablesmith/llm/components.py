@@ -58,12 +58,11 @@ def band_members(keys: DataFrame, purpose: str) -> DataFrame:
     smallest, is the same in most bands of a group of copies; ``other`` is picked
     by a hash and so differs from band to band.
     """
-    shared = keys.groupBy("band").agg(
-        F.min("item").alias("first"), F.max("item").alias("last"),
-        F.min(F.struct(F.xxhash64("item", "band"), "item")).getField("item").alias("other"),
-    ).where("first < last")
-    shared = broadcast_keys(staged(shared.select("band", "first", "other"), f"{purpose}-shared"))
-    return staged(keys.join(shared, "band").select("band", "item", "first", "other").distinct(), f"{purpose}-members")
+    shared = keys.groupBy("band").agg(F.min("item").alias("first"), F.max("item").alias("last")).where("first < last")
+    shared = broadcast_keys(staged(shared.select("band", "first"), f"{purpose}-shared"))
+    found = staged(keys.join(shared, "band").select("band", "item", "first").distinct(), f"{purpose}-found")
+    others = found.groupBy("band").agg(F.min(F.struct(F.xxhash64("item", "band"), "item")).getField("item").alias("other"))
+    return staged(found.join(others, "band"), f"{purpose}-members")
 
 
 def band_components(

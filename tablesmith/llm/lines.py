@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.llm.components import band_components, band_members
-from tablesmith.llm.sketches import may_be_similar
 from tablesmith.llm.staging import broadcast_keys, staged
 from tablesmith.session import read_table
 
 SHINGLE_CHARS = 10
 MIN_SIMILARITY_PERCENT = 80
-BANDS = 10
-ROWS_PER_BAND = 3
+MIN_EQUAL_MINIMA = 6  # of 18; a pair at the threshold shares 14.4 on average, and fewer than 6 once in a million times
 
-_SKETCH = [f"s{i}" for i in range(8)]
+_MINIMA = [f"h{i}" for i in range(18)]
+# Every minimum is in two bands, and two bands share one at most: of pairs at the threshold, 99.8 % meet in a band.
+_BANDS = [(i, 6 + (i + shift) % 6, 12 + (i + 2 * shift) % 6) for shift in range(2) for i in range(6)]
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -25,6 +25,11 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def has_text(line: Column | str) -> Column:
+    """Whether a line has anything but white space."""
+    return (F.col(line) if isinstance(line, str) else line).rlike(r"\S")
+
+
 def _code_points(line: Column) -> Column:
     """The line in four bytes per character, so that any part of it is found at once."""
     return F.encode(line, "UTF-32")
@@ -45,41 +50,34 @@ def _shingles(line: Column) -> Column:
         _code_points(line), lambda points: F.transform(_starts(points), lambda start: _shingle(points, start))))
 
 
-def band_keys(lines: DataFrame) -> DataFrame:
-    """``item`` and ``bands`` of distinct lines (``item``, ``line``): one key per band; similar lines share at least one.
+def line_minima(lines: DataFrame) -> DataFrame:
+    """``item`` and the minima of its shingles under several hash functions, for all ``lines`` (``item``, ``line``).
 
-    A key joins the minima of ``ROWS_PER_BAND`` hash functions over all shingles of
-    the line; every function has a seed of its own.
+    Minima do not change when a line repeats, so the repeats are combined before anything is shuffled.
     """
-    seeded = [f"h{seed}" for seed in range(BANDS * ROWS_PER_BAND)]
     shingles = (
         lines.select("item", _code_points(F.col("line")).alias("points"))
         .select("item", "points", F.explode(_starts(F.col("points"))).alias("start"))
         .select("item", _shingle(F.col("points"), F.col("start")).alias("shingle"))
     )
-    lowest = (
-        shingles.select("item", *[F.xxhash64(F.lit(seed), "shingle").alias(h) for seed, h in enumerate(seeded)])
-        .groupBy("item").agg(*[F.min(h).alias(h) for h in seeded])
-    )
-    return lowest.select("item", F.array(*[
-        F.xxhash64(F.lit(band), *seeded[band * ROWS_PER_BAND : (band + 1) * ROWS_PER_BAND]) for band in range(BANDS)
-    ]).alias("bands"))
+    return shingles.groupBy("item").agg(*[F.min(F.xxhash64(F.lit(i), "shingle")).alias(h) for i, h in enumerate(_MINIMA)])
+
 
+def band_keys() -> Column:
+    """One key per band, made of the band's minima; similar lines share at least one."""
+    return F.array(*[F.xxhash64(F.lit(band), *[_MINIMA[i] for i in members]) for band, members in enumerate(_BANDS)])
 
-def _odd_sketch(shingles: Column) -> Column:
-    """Bitmap in which every shingle flips one bit, as numbers of 64 bits."""
-    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
-    word = lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(len(_SKETCH) - 1))
-    return F.array(*[
-        F.aggregate(F.filter(shingles, lambda h: word(h) == i), F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
-        for i in range(len(_SKETCH))
-    ])
 
+def _alike(left: str, right: str) -> Column:
+    """Whether two lines, given as table aliases, share enough minima to be compared."""
+    equal = sum(((F.col(f"{left}.{h}") == F.col(f"{right}.{h}")).cast("int") for h in _MINIMA), F.lit(0))
+    return equal >= MIN_EQUAL_MINIMA
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of lines whose shingle sets are similar enough."""
-    left = sets.select(F.col("item").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("item").alias("b"), F.col("shingles").alias("of_b"))
+    left = texts.select(F.col("item").alias("a"), _shingles(F.col("line")).alias("of_a"))
+    right = texts.select(F.col("item").alias("b"), _shingles(F.col("line")).alias("of_b"))
     return (
         pairs.join(left, "a").join(right, "b")
         .withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
@@ -98,24 +96,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).select(
         "doc_id", "text_hash", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")
-    ).where(F.trim("line") != "").withColumn("item", F.xxhash64("line"))
-    keyed = staged(band_keys(lines.select("item", "line").dropDuplicates(["item"])), "line-keys")
-    members = band_members(keyed.select("item", F.explode("bands").alias("band")), "line")
+    ).where(has_text("line")).withColumn("item", F.xxhash64("line"))
+    minima = staged(line_minima(lines.select("item", "line")), "line-minima")
+    members = band_members(minima.select("item", F.explode(band_keys()).alias("band")), "line")
     compared = broadcast_keys(staged(members.select("item").distinct(), "line-compared"))
-    sets = staged(
-        lines.select("item", "line").join(compared, "item").dropDuplicates(["item"])
-        .select("item", _shingles(F.col("line")).alias("shingles")),
-        "line-shingles",
-    )
-    details = staged(
-        sets.select("item", F.size("shingles").alias("n_shingles"), _odd_sketch(F.col("shingles")).alias("sketch"))
-        .select("item", "n_shingles", *[F.col("sketch")[i].alias(s) for i, s in enumerate(_SKETCH)]),
-        "line-details",
-    )
-    labels = band_components(
-        members, details, lambda a, b: may_be_similar(a, b, "n_shingles", _SKETCH, MIN_SIMILARITY_PERCENT),
-        lambda pairs: _confirmed(pairs, sets), "line",
-    )
+    texts = staged(lines.select("item", "line").join(compared, "item").dropDuplicates(["item"]), "line-texts")
+    details = staged(minima.join(compared, "item"), "line-details")
+    labels = band_components(members, details, _alike, lambda pairs: _confirmed(pairs, texts), "line")
 
     place = F.struct("doc_id", "text_hash", "line_no")
     placed = staged(
@@ -134,7 +121,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """All of ``docs`` (``doc_id``, ``text``, ...) without the lines that repeat an earlier one.
 
     Returns ``row`` (a struct of the columns of ``docs``, whatever their names),
-    ``text`` (what is left), ``n_lines`` and ``n_removed``.  Blank lines stay.  A null
+    ``text`` (what is left), ``n_lines`` and ``n_removed``.  Lines of white space only stay.  A null
     text stays null and has no lines; rows that repeat both id and text count as
     one document and get equal results; no rows give no rows.
     """
@@ -159,7 +146,7 @@ def with_new_lines(docs: DataFrame) -> DataFrame:
 
     ``n_chars``, where present, follows the new text.
     """
-    left = without_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    left = without_repeated_lines(docs).where((F.col("n_removed") == 0) | has_text("text"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return left.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 

@@ -131,3 +131,9 @@ def test_lines_of_odd_rows(odd_documents, no_documents):
     assert left.columns == odd_documents.columns
     assert {r.doc_id for r in left.collect()} == {1, 3, 4, 5, 6, 7, 8, None}
     assert lines.with_new_lines(no_documents).count() == 0
+
+
+def test_lines_of_white_space_stay(spark):
+    text = "First part of it here\r\n\r\nSecond part of it here\r\n\r\nThird\n\t\nFourth\n\t\nend"
+    docs = spark.createDataFrame([(1, text), (2, "\r\n\t\nanother text")], "doc_id long, text string")
+    assert {r.text for r in lines.without_repeated_lines(docs).collect()} == {text, "\r\n\t\nanother text"}
