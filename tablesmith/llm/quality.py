@@ -31,6 +31,14 @@ _STATS_SCHEMA = """
 """
 
 
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content", "lines"]
+_STATS = pa.schema([
+    ("doc_id", pa.int64()), ("host", pa.string()), ("text_hash", pa.int64()), *[(name, pa.int64()) for name in _COUNTS[:-1]],
+    ("lines", pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())]))),
+])
+_ROWS_AT_ONCE = 512
+
+
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
@@ -89,26 +97,15 @@ def _text_stats(text: bytes) -> tuple:
 
 
 def _batch_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = None
-    for batch in batches:
-        columns = batch.to_pydict()
-        rows = []
-        for doc_id, host, text_hash, text in zip(
-            columns["doc_id"], columns["host"], columns["text_hash"], columns["text"], strict=True
-        ):
-            n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, content, lines = _text_stats(bytes(text))
-            rows.append({
-                "doc_id": doc_id, "host": host, "text_hash": text_hash, "n_words": n_words, "word_chars": word_chars,
-                "n_symbols": n_symbols, "n_dup_lines": n_dup_lines, "n_repeat_words": n_repeat_words,
-                "content": content, "lines": lines,
-            })
-        schema = schema or pa.schema([
-            ("doc_id", batch.schema.field("doc_id").type), ("host", pa.string()),
-            *[(name, pa.int64()) for name in (
-                "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content")],
-            ("lines", pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())]))),
-        ])
-        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+    for whole in batches:
+        for at in range(0, whole.num_rows, _ROWS_AT_ONCE):
+            batch = whole.slice(at, _ROWS_AT_ONCE)
+            keys = batch.drop_columns(["text"]).to_pylist()
+            rows = [
+                key | dict(zip(_COUNTS, _text_stats(text.as_py()), strict=True))
+                for key, text in zip(keys, batch["text"], strict=True)
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema=_STATS)
 
 
 def document_stats(docs: DataFrame) -> DataFrame:
@@ -127,18 +124,10 @@ def document_stats(docs: DataFrame) -> DataFrame:
 def boilerplate_lines(stats: DataFrame, max_docs: int = MAX_DOCS_PER_LINE) -> DataFrame:
     """Lines (``host``, ``line``) that more than ``max_docs`` documents of one host share.
 
-    Copies of one document must not condemn each other, so documents count as
-    different only when any of their lines differ, and a line is boilerplate only
-    when most of its documents are different.
+    Copies of one document count once, so they neither condemn a line nor shield it.
     """
-    found = stats.select("host", "content", F.explode("lines").alias("l"))
-    by_document = found.groupBy("host", "l.line", "content").agg(F.count(F.lit(1)).alias("docs"))
-    return (
-        by_document.groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("different"), F.sum("docs").alias("docs"))
-        .where((F.col("different") > max_docs) & (2 * F.col("different") >= F.col("docs")))
-        .select("host", "line")
-    )
+    found = stats.select("host", "content", F.explode("lines.line").alias("line")).distinct()
+    return found.groupBy("host", "line").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") > max_docs).select("host", "line")
 
 
 def judged(docs: DataFrame, max_docs: int = MAX_DOCS_PER_LINE, min_percent_left: int = MIN_PERCENT_LEFT) -> DataFrame:
@@ -204,10 +193,11 @@ def passing(docs: DataFrame) -> DataFrame:
 @F.pandas_udf(StringType())
 def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
     """Each text without the lines whose hashes are listed."""
+    def left(text: str, hashes: set[int]) -> str:
+        return "\n".join(line for line in text.split("\n") if not line.strip() or line_hash(line.encode()) not in hashes)
+
     return pd.Series([
-        text if hashes is None or not len(hashes) else "\n".join(
-            line for line in text.split("\n") if not line.strip() or line_hash(line.encode()) not in set(hashes)
-        )
+        text if hashes is None or not len(hashes) else left(text, set(hashes))
         for text, hashes in zip(texts, removed, strict=True)
     ], dtype=object)
 

@@ -40,6 +40,14 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert left[200] == rows[-1][1]
 
 
+def test_copies_of_one_document_do_not_shield_a_menu(spark):
+    menu = "home products about us contact privacy terms imprint careers press"
+    rows = [(i, f"{menu}\n{prose(i, 30)}", "shop") for i in range(30)]
+    rows += [(100 + i, f"{menu}\n{prose(77, 40)}", "shop") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.text for r in quality.passing(docs).collect()} == {prose(i, 30) for i in range(30)} | {prose(77, 40)}
+
+
 def test_templates_of_several_lines_go(spark):
     template = "\n".join(prose(900 + i, 10) for i in range(6))
     rows = [(i, f"{template}\n{prose(i, 30)}", "shop") for i in range(30)]
