@@ -45,7 +45,10 @@ class _WordIds(dict):
         stem = word.rstrip(_PUNCTUATION)
         if stem and len(stem) < len(word) and stem[-1] in _PLAIN_LETTERS:
             return self[stem] + self[word[len(stem) :]]  # the tokenizer parts letters and punctuation, too
-        ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if word and not word.islower() and _PLAIN_LETTERS.issuperset(word):
+            ids = self[word.lower()]  # nor does it tell upper from lower case
+        else:
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= _CACHED_WORDS:
             self.clear()
         if len(word) < 64:
