@@ -47,6 +47,12 @@ def to_int_or_zero(c: Column | str, signed: bool = False) -> Column:
     return F.when(c.rlike(pattern), c.try_cast("int")).otherwise(F.lit(0))
 
 
+def is_decimal_text(c: Column | str) -> Column:
+    """Whether text reads as a number, infinity or nan."""
+    c = _col(c)
+    return c.rlike(_DECIMAL) | c.rlike(_NAN)
+
+
 def to_double_or_zero(c: Column | str) -> Column:
     """Decimal text -> double, NaN for nan, +-Infinity for inf; else 0.0."""
     c = _col(c)

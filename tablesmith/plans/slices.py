@@ -208,6 +208,48 @@ def slice_status(
     return agg.select("factory_name", "dataset_name", "slices", status.alias("status"))
 
 
+def downstream_reruns(slices: DataFrame, dependencies: DataFrame) -> DataFrame:
+    """Every slice to run again after failures, in running order.
+
+    ``dependencies`` names, per ``factory_name`` and ``dataset_name``, the datasets that it
+    ``reads``.  A slice reads all slices of those datasets that overlap it in time;
+    a failed slice takes every slice that reads it along, directly or through
+    others.  Slices that merely wait for their time run anyway and are left out.
+
+    Starting from the failed slices, each pass follows the links one step.
+    Returns the slices with ``step`` (0 if nothing that they read is run again, else
+    one more than the latest of it) and ``failed_upstream`` (failed slices among
+    all that they depend on).  Datasets that read each other in a circle are an error.
+    """
+    key = ["factory_name", "dataset_name", "slice_start"]
+    due = distinct_slices(slices.filter(F.col("sub_state").isNull() | (F.col("sub_state") != "ScheduledTime"))).select(
+        *key, "slice_end", "state", F.struct(*key).alias("slice"))
+    month = lambda moment: 12 * F.year(moment) + F.month(moment)
+    by_month = due.select(
+        "factory_name", "dataset_name", "slice_start", "slice_end", "slice",
+        F.explode(F.sequence(month("slice_start"), month("slice_end"))).alias("month"))
+    readers = by_month.join(dependencies, ["factory_name", "dataset_name"]).select(
+        "factory_name", "month", "reads", F.col("slice").alias("reader"), F.col("slice_start").alias("start"), F.col("slice_end").alias("end"))
+    inputs = by_month.withColumnRenamed("dataset_name", "reads")
+    overlap = (F.col("start") < F.col("slice_end")) & (F.col("slice_start") < F.col("end"))
+    links = readers.join(inputs, ["factory_name", "month", "reads"]).filter(overlap).select("reader", "slice").distinct().checkpoint()
+
+    reached = due.filter("state = 'Failed'").select("slice", F.col("slice").alias("failed"), F.lit(0).alias("step"))
+    found, most_steps = reached, dependencies.select("factory_name", "dataset_name").distinct().count()
+    while True:
+        reached = reached.join(links, "slice").select(
+            F.col("reader").alias("slice"), "failed", (F.col("step") + 1).alias("step")).distinct().checkpoint()
+        step = reached.agg(F.max("step")).first()[0]
+        if step is None:
+            break
+        if step > most_steps:
+            raise ValueError("datasets read each other in a circle")
+        found = found.unionByName(reached)
+    reruns = found.groupBy("slice").agg(
+        F.max("step").alias("step"), F.count_distinct(F.when(F.col("step") > 0, F.col("failed"))).alias("failed_upstream"))
+    return due.join(reruns, "slice").select(*key, "slice_end", "state", "step", "failed_upstream")
+
+
 def copy_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per copy job: run counts by status, failure rate, mean duration, max attempt."""
     runs = read_table(spark, data_dir, "activity_runs")

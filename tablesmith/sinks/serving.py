@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesmith.sinks.tables import (
+    balanced,
     ensure_database,
     quote_identifier,
     register_partitions,
@@ -136,7 +137,7 @@ def _partition_folders(spark: SparkSession, location: str, column: str) -> dict:
 
 
 def _write(df: DataFrame, location: str, partition_col: str | None) -> None:
-    writer = df.write.mode("errorifexists")
+    writer = balanced(df, partition_col).write.mode("errorifexists")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.orc(location)

@@ -23,7 +23,7 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _balanced(df: DataFrame, partition_col: str | None) -> DataFrame:
+def balanced(df: DataFrame, partition_col: str | None) -> DataFrame:
     """Hint a rebalance so adaptive execution writes evenly sized files.
 
     Rebalancing by the partition column keeps each output folder's files
@@ -35,7 +35,7 @@ def _balanced(df: DataFrame, partition_col: str | None) -> DataFrame:
 
 def write_orc(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Replace the whole table at ``path``; partitions the data lacks disappear."""
-    writer = _balanced(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = balanced(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.orc(path)
@@ -44,7 +44,7 @@ def write_orc(df: DataFrame, path: str, partition_col: str | None = None) -> Non
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions present in ``df``; other folders stay."""
     (
-        _balanced(df, partition_col)
+        balanced(df, partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

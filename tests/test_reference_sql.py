@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tablesmith.plans import accounts, catalog, holdings, imports, lake, landing, lots, performance, portfolio, slices, views
+from tablesmith.plans import accounts, audit, catalog, holdings, imports, lake, landing, lots, performance, portfolio, slices, views
 from tests.sqlcheck import duck, same_rows
 
 CASES = [
@@ -43,6 +43,10 @@ CASES = [
     (portfolio.dividend_income, portfolio.DIVIDEND_INCOME_SQL),
     (lots.realized_gains_losses, lots.REALIZED_GAINS_LOSSES_SQL),
     (lots.wash_sales, lots.WASH_SALES_SQL),
+    (audit.unreadable_values, audit.UNREADABLE_VALUES_SQL),
+    (audit.reconcile_snapshots_with_holdings, audit.RECONCILE_SNAPSHOTS_SQL),
+    (audit.missing_references, audit.MISSING_REFERENCES_SQL),
+    (audit.restated_account_figures, audit.RESTATED_ACCOUNT_FIGURES_SQL),
     (performance.unrealized_gains_by_term, performance.UNREALIZED_GAINS_BY_TERM_SQL),
     (performance.portfolio_performance, performance.PORTFOLIO_PERFORMANCE_SQL),
     (performance.after_tax_performance, performance.AFTER_TAX_PERFORMANCE_SQL),
