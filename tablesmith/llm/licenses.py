@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,45 +31,45 @@ NAMES = {
     "bsd-2-clause": ("bsd", "(?:2|two) clause bsd|bsd (?:2|two) clause|simplified bsd|freebsd"),
     "bsd-3-clause": ("bsd", "(?:3|three) clause bsd|bsd (?:3|three) clause|(?:new|revised|modified) bsd"),
     "bsd-4-clause": ("bsd", "(?:4|four) clause bsd|bsd (?:4|four) clause|original bsd"),
-    "apache-1": ("apache", "apache(?: software)?(?: license)?(?: version| v)? ?1(?: [01])?"),
-    "apache-2": ("apache", "apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
-    "gpl-1": ("gpl|general public", "(?:gnu )?(?:gpl|general public license)(?: version| v)? ?1(?: 0)?(?: only| or later)?"),
-    "gpl-2": ("gpl|general public", "(?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?(?: only| or later)?"),
-    "gpl-3": ("gpl|general public", "(?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?(?: only| or later)?"),
-    "lgpl-2": ("lgpl|general public", "(?:gnu )?(?:lgpl|(?:lesser|library) general public license)(?: version| v)? ?2(?: [01])?"),
-    "lgpl-3": ("lgpl|general public", "(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?"),
-    "agpl-3": ("agpl|affero", "(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?"),
+    "apache-1": ("apache", "apache(?: software)?(?: license)?(?: version| ?v)? ?1(?: [01])?"),
+    "apache-2": ("apache", "apache(?: software)?(?: license)?(?: version| ?v)? ?2(?: 0)?"),
+    "gpl-1": ("gpl|general public", "(?:gnu )?(?:gpl|general public license)(?: version| ?v)? ?1(?: 0)?(?: only| or later)?"),
+    "gpl-2": ("gpl|general public", "(?:gnu )?(?:gpl|general public license)(?: version| ?v)? ?2(?: 0)?(?: only| or later)?"),
+    "gpl-3": ("gpl|general public", "(?:gnu )?(?:gpl|general public license)(?: version| ?v)? ?3(?: 0)?(?: only| or later)?"),
+    "lgpl-2": ("lgpl|general public", "(?:gnu )?(?:lgpl|(?:lesser|library) general public license)(?: version| ?v)? ?2(?: [01])?"),
+    "lgpl-3": ("lgpl|general public", "(?:gnu )?(?:lgpl|lesser general public license)(?: version| ?v)? ?3(?: 0)?"),
+    "agpl-3": ("agpl|affero", "(?:gnu )?(?:agpl|affero general public license)(?: version| ?v)? ?3(?: 0)?"),
     "gfdl": ("free documentation", "(?:gnu )?free documentation license"),
-    "mpl-1": ("mpl|mozilla", "(?:mpl|mozilla public license)(?: version| v)? ?1(?: [01])?"),
-    "mpl-2": ("mpl|mozilla", "(?:mpl|mozilla public license)(?: version| v)? ?2(?: 0)?"),
-    "epl-1": ("epl|eclipse", "(?:epl|eclipse public license)(?: version| v)? ?1(?: 0)?"),
-    "epl-2": ("epl|eclipse", "(?:epl|eclipse public license)(?: version| v)? ?2(?: 0)?"),
-    "edl-1": ("eclipse", "eclipse distribution license(?: version| v)? ?1(?: 0)?"),
-    "cpl-1": ("common public", "common public license(?: version| v)? ?1(?: 0)?"),
-    "cddl-1": ("cddl|common development", "(?:cddl|common development and distribution license)(?: version| v)? ?1(?: [01])?"),
-    "eupl-1": ("eupl|european union", "(?:eupl|european union public licen[cs]e)(?: version| v)? ?1(?: [012])?"),
-    "bsl-1": ("boost", "boost software license(?: version| v)?(?: 1 0)?"),
-    "busl-1.1": ("business source", "business source license(?: version| v)?(?: 1 1)?"),
-    "sspl-1": ("sspl|server side", "sspl|server side public license(?: version| v)?(?: 1)?"),
-    "elastic-2": ("elastic", "elastic license(?: version| v)? ?2(?: 0)?"),
-    "artistic-1": ("artistic", "artistic license(?: version| v)? ?1(?: 0)?"),
-    "artistic-2": ("artistic", "artistic license(?: version| v)? ?2(?: 0)?"),
+    "mpl-1": ("mpl|mozilla", "(?:mpl|mozilla public license)(?: version| ?v)? ?1(?: [01])?"),
+    "mpl-2": ("mpl|mozilla", "(?:mpl|mozilla public license)(?: version| ?v)? ?2(?: 0)?"),
+    "epl-1": ("epl|eclipse", "(?:epl|eclipse public license)(?: version| ?v)? ?1(?: 0)?"),
+    "epl-2": ("epl|eclipse", "(?:epl|eclipse public license)(?: version| ?v)? ?2(?: 0)?"),
+    "edl-1": ("eclipse", "eclipse distribution license(?: version| ?v)? ?1(?: 0)?"),
+    "cpl-1": ("common public", "common public license(?: version| ?v)? ?1(?: 0)?"),
+    "cddl-1": ("cddl|common development", "(?:cddl|common development and distribution license)(?: version| ?v)? ?1(?: [01])?"),
+    "eupl-1": ("eupl|european union", "(?:eupl|european union public licen[cs]e)(?: version| ?v)? ?1(?: [012])?"),
+    "bsl-1": ("boost", "boost software license(?: version| ?v)?(?: 1 0)?"),
+    "busl-1.1": ("business source", "business source license(?: version| ?v)?(?: 1 1)?"),
+    "sspl-1": ("sspl|server side", "sspl|server side public license(?: version| ?v)?(?: 1)?"),
+    "elastic-2": ("elastic", "elastic license(?: version| ?v)? ?2(?: 0)?"),
+    "artistic-1": ("artistic", "artistic license(?: version| ?v)? ?1(?: 0)?"),
+    "artistic-2": ("artistic", "artistic license(?: version| ?v)? ?2(?: 0)?"),
     "zlib": ("zlib", "zlib|zlib libpng"),
     "libpng": ("libpng", "libpng"),
     "unlicense": ("unlicense", "unlicense"),
     "wtfpl": ("wtfpl|do what the", "wtfpl|do what the fuck you want to public license"),
-    "psf-2": ("python software", "python software foundation(?: license)?(?: version| v)?(?: 2)?"),
+    "psf-2": ("python software", "python software foundation(?: license)?(?: version| ?v)?(?: 2)?"),
     "ruby": ("ruby", "ruby"),
-    "php-3": ("php", "php(?: license)?(?: version| v)? ?3(?: 0| 01)?"),
+    "php-3": ("php", "php(?: license)?(?: version| ?v)? ?3(?: 0| 01)?"),
     "perl": ("perl", "perl|same terms as perl(?: itself)?"),
     "postgresql": ("postgresql", "postgresql"),
     "openssl": ("openssl", "openssl"),
     "ncsa": ("ncsa", "ncsa|university of illinois ncsa open source"),
-    "afl-3": ("academic free", "academic free license(?: version| v)? ?3(?: 0)?"),
-    "osl-3": ("open software", "open software license(?: version| v)? ?3(?: 0)?"),
+    "afl-3": ("academic free", "academic free license(?: version| ?v)? ?3(?: 0)?"),
+    "osl-3": ("open software", "open software license(?: version| ?v)? ?3(?: 0)?"),
     "ms-pl": ("ms pl|microsoft public", "ms pl|microsoft public license"),
     "ms-rl": ("ms rl|microsoft reciprocal", "ms rl|microsoft reciprocal license"),
-    "ofl-1.1": ("ofl|open font", "(?:sil )?(?:ofl|open font license)(?: version| v)?(?: 1 1)?"),
+    "ofl-1.1": ("ofl|open font", "(?:sil )?(?:ofl|open font license)(?: version| ?v)?(?: 1 1)?"),
     "odbl": ("odbl|database", "odbl|open (?:data commons open )?database license"),
     "odc-by": ("odc by|open data commons", "odc by|open data commons attribution license"),
     "pddl": ("pddl|public domain", "pddl|public domain dedication and license"),
@@ -81,6 +82,14 @@ NAMES = {
     "cc-by-nc-nd": ("cc by|creative commons", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s?"),
 }
 
+# Families named without a version.
+NAMES |= {
+    "bsd": ("bsd", "bsd"),
+    "gpl": ("gpl|general public", "(?:gnu )?gpl|gnu general public license"),
+    "lgpl": ("lgpl|general public", "(?:gnu )?lgpl|gnu (?:lesser|library) general public license"),
+    "agpl": ("agpl|affero", "(?:gnu )?agpl|gnu affero general public license"),
+}
+
 # Ways to name a license, with their priority and how sure they are.
 FORMS = {
     "spdx license identifier (?:{})": ("spdx license identifier", 4, 1.0),
@@ -88,7 +97,7 @@ FORMS = {
     "under (?:the |an? )?(?:terms (?:and conditions )?of )?(?:the |an? )?(?:{})(?: licen[sc]e)?": (" under ", 3, 0.9),
     "(?:opensource|spdx|gnu|apache|creativecommons|mozilla) org licen[sc]es (?:{})": (" org licen", 3, 0.9),
     "licen[sc]e (?:is )?(?:{})": ("licen", 2, 0.7),
-    "(?:{}) licen[sc]e": (" licen", 1, 0.6),
+    "(?:{}) licen[sc]e(?! (?:plate|key|fee|server|number)s?(?: |$))": (" licen", 1, 0.6),
 }
 
 # Versions and ports that follow the name of a Creative Commons license.
@@ -158,7 +167,24 @@ SENTENCES = {
     "everyone is permitted to copy and distribute verbatim copies of this license document": "gnu",
     "boost software license version 1 0 august 17th 2003": "bsl-1",
     "has waived all copyright and related or neighboring rights": "cc0",
-    "dedicated? (?:to|into) the public domain": "public-domain",
+    "(?:dedicated?|released|placed|put) (?:to|in|into) the public domain": "public-domain",
+    **{
+        f"gnu {name}(?: version| ?v)? ?{version}(?: [01])?(?: only| or later)?": f"{short}-{version}"
+        for short, names, versions in (
+            ("gpl", ("gpl", "general public license"), (1, 2, 3)),
+            ("lgpl", ("lgpl", "lesser general public license", "library general public license"), (2, 3)),
+            ("agpl", ("agpl", "affero general public license"), (3,)),
+        )
+        for name in names for version in versions
+    },
+    "gnu general public license": "gpl",
+    "gnu (?:lesser|library) general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    # Two licenses to choose from, as projects in some languages commonly offer.
+    "(?<=apache 2 0 or )mit": "mit",
+    "mit(?= or apache 2 0)": "mit",
+    "(?<=mit or )apache 2 0": "apache-2",
+    "apache 2 0(?= or mit)": "apache-2",
     "all rights reserved": "all-rights-reserved",
 }
 
@@ -166,7 +192,8 @@ SENTENCES = {
 CLUES = (
     "licen", " under ", "cc by", "cc0", "cc zero", "creative commons", "public domain", "permission ", "redistribut",
     "neither the name", "advertising materials", "free software", "unencumbered", "plainly marked", "all rights reserved",
-    "waived all copyright", "public license", "creativecommons org", "mozilla org mpl", "eclipse org", "gnu org", "sil org ofl",
+    "waived all copyright", "public license", "creativecommons org", "mozilla org mpl", "eclipse org", "gnu ", "sil org ofl",
+    "apache 2 0",
 )
 
 _RULES = "array<struct<label:string,clue:string,keywords:array<string>,pattern:string,priority:int,score:double>>"
@@ -200,8 +227,11 @@ def _whole_words(pattern: str) -> str:
 
 
 def _longest_plain(pattern: str) -> str:
-    """The longest run of plain words in a pattern."""
-    return max("".join(c if c.isalnum() or c == " " else "|" for c in pattern).split("|"), key=len)
+    """The longest run of plain words that every match of a pattern holds."""
+    while pattern != (outer := re.sub(r"\([^()]*\)\??|\[[^]]*\]", "|", pattern)):
+        pattern = outer
+    always = re.sub(r".[?*]", "|", pattern)
+    return max("".join(c if c.isalnum() or c == " " else "|" for c in always).split("|"), key=len)
 
 
 def plain_words(text: Column) -> Column:

@@ -24,28 +24,42 @@ KINDS = ("assign", "access", "hex", "random")
 
 TRAINING_DOCS = 500
 TRAINING_STRINGS = 20_000
-MIN_LOG_ODDS = 10.0
+MIN_LOG_ODDS = 1.9  # on average over a string's pairs of characters
 _CODES = 128
 
 
 def labelled_strings(docs: DataFrame, n_docs: int = TRAINING_DOCS, n_random: int = TRAINING_STRINGS) -> DataFrame:
     """Labelled samples (``string``, ``is_random``) to train on, both of bounded number.
 
-    Ordinary strings are the identifiers and words of at most ``n_docs`` whole
-    documents, picked by a hash of their ids.  Random strings are ``n_random``
-    digests, half in base 64 and half in hexadecimal digits.
+    Ordinary strings are the words of at most ``n_docs`` whole documents, picked by a
+    hash of their ids, and identifiers made of three neighbouring words in the usual
+    spellings.  Random strings are ``n_random`` digests, half in base 64 and half in
+    hexadecimal digits.
     """
-    words = (
-        docs.select("doc_id", "text").where("text is not null")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_docs)
-        .select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_-]{2,}"), F.lit(0))).alias("string"))
-        .where(~F.col("string").rlike(f"{ACCESS_KEY}|{HEX_KEY}"))
+    # The ids are chosen first, so that no task gathers texts.
+    chosen = docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_docs).distinct()
+    words = F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9]{2,}"), F.lit(0))
+    strings = (
+        docs.join(F.broadcast(chosen), "doc_id", "left_semi").where("text is not null")
+        .select(F.filter(words, lambda w: ~w.rlike(f"{ACCESS_KEY}|{HEX_KEY}")).alias("words"))
+        .select(F.explode(F.transform("words", lambda word, i: F.array_append(_spellings(F.slice("words", i + 1, 3)), word))).alias("s"))
+        .select(F.explode("s").alias("string"))
     )
     digest = F.sha2(F.col("id").cast("string"), 256)
     random = docs.sparkSession.range(n_random).select(
         F.when(F.col("id") % 2 == 0, F.base64(F.unhex(digest))).otherwise(digest).alias("string")
     )
-    return words.withColumn("is_random", F.lit(False)).unionByName(random.withColumn("is_random", F.lit(True)))
+    return strings.withColumn("is_random", F.lit(False)).unionByName(random.withColumn("is_random", F.lit(True)))
+
+
+def _spellings(words: Column) -> Column:
+    """Words joined into one identifier, as constants, variables, types, file names and paths spell them."""
+    joined = F.array_join(words, "_")
+    title = F.replace(F.initcap(F.lower(F.array_join(words, " "))), F.lit(" "), F.lit(""))
+    return F.array(
+        F.upper(joined), F.lower(joined), title, F.concat(F.lower(F.substring(title, 1, 1)), F.substring(title, 2, 1 << 30)),
+        F.lower(F.array_join(words, "-")), F.concat(F.lower(F.array_join(words, "/")), F.lit("/"), title),
+    )
 
 
 def _pairs(string: Column) -> Column:
@@ -121,7 +135,7 @@ def find_secrets(docs: DataFrame, log_odds: list[float], min_log_odds: float = M
     )
     unlikely = lambda s: F.aggregate(
         _pairs(s["text"]), F.lit(0.0), lambda total, pair: total + F.get(table, pair)
-    ) > min_log_odds
+    ) > min_log_odds * (F.length(s["text"]) - 1)
     apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     return known.select(
         "doc_id", "known", F.filter("candidates", lambda s: unlikely(s) & apart(s)).alias("random")

@@ -29,8 +29,13 @@ _RECORDS_SCHEMA = "file string, ordinal long, page_id long, record_id string, pa
 _PAYLOADS_SCHEMA = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark names it, with the scheme under which Arrow knows the same store."""
+    return re.sub(r"\As3[an]:", "s3:", path)
+
+
 def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def payload_digest(payload: bytes) -> str:

@@ -52,6 +52,32 @@ def test_standard_notices_and_addresses(spark):
     assert dict(zip(notices, labels_of(spark, list(notices)), strict=True)) == {n: [label] for n, label in notices.items()}
 
 
+def test_short_and_double_notices(spark):
+    notices = {
+        "Released under the GPLv3": ["gpl-3"], "GNU GPLv2 or later": ["gpl-2"], "Licensed under the LGPLv2.1": ["lgpl-2"],
+        "Distributed under the BSD license": ["bsd"], "See the GNU General Public License": ["gpl"],
+        "Released into the public domain": ["public-domain"], "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache-2", "mit"],
+        "The ruby license plate": [],
+    }
+    assert dict(zip(notices, labels_of(spark, list(notices)), strict=True)) == notices
+
+
+def base_counts(text):
+    """Words, places of the fixed phrases, and their smallest and largest start, by plain search."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c < "\x80" else c for c in text or ""))
+    starts = [i for p in licenses.PHRASES for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+    return len(words), len(starts), min(starts, default=None), max(starts, default=None)
+
+
+def test_fixed_phrases_match_a_plain_search(spark, tmp_path):
+    random.seed(7)
+    parts = [*licenses.PHRASES, "under the", "MIT License", "cc-by NC", "Élan 2", "\n", "Version", "apache"]
+    texts = [" ".join(random.choices(parts, k=random.randrange(12))) for _ in range(150)] + [None, "", "--"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in licenses.document_licenses(spark, str(tmp_path)).collect():
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == base_counts(texts[r.doc_id])
+
+
 def test_every_rule_is_reachable():
     rules = licenses.signature_rules()
     assert len(rules) > 300
@@ -93,3 +119,15 @@ def test_models_tell_random_strings_from_identifiers(spark):
     found = secrets.find_secrets(spark.createDataFrame(held_out, "doc_id long, text string"), model).collect()
     hits = {r.doc_id for r in found if r.random}
     assert len([i for i in hits if i >= 200]) >= 195 and len([i for i in hits if i < 200]) <= 5
+
+
+def test_real_identifiers_are_no_secrets(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = secrets.train_log_odds(secrets.labelled_strings(docs))
+    names = [
+        "AbstractSingletonProxyFactoryBean", "MAX_CONNECTION_POOL_SIZE_DEFAULT", "com/example/project/service/impl/UserServiceImplTest",
+        "test_that_the_parser_keeps_every_line", "node-modules/webpack-dev-server/client",
+    ]
+    keys = ["kD93jfLQ0vXz81mNqPwR7tYb", "Zx9Qw3Er7Ty1Ui5Op2As8Df4Gh6Jk0", "b64aGVsbG8gd29ybGQgMTIz9xQz7Kp"]  # made up for this test
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(names + keys)), "doc_id long, text string"), model)
+    assert {r.doc_id for r in found.collect() if r.random} == {5, 6, 7}

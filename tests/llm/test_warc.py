@@ -38,3 +38,8 @@ def test_each_record_is_a_member_at_its_offset(spark, scratch):
     assert len(list(warc.read_records(gzip.GzipFile(fileobj=io.BytesIO(whole))))) == 20
     with open(os.path.join(scratch, "archives", index[0]["archive"] + ".idx")) as file:
         assert [line.split()[:2] for line in file] == [[str(p["offset"]), str(p["length"])] for p in index]
+
+
+def test_stores_are_found_under_the_names_that_spark_uses():
+    assert warc.arrow_uri("s3a://shared/work/x-1") == "s3://shared/work/x-1"
+    assert warc.arrow_uri("/work/s3a:x") == "/work/s3a:x"
