@@ -24,7 +24,8 @@ KINDS = ("assign", "access", "hex", "random")
 
 TRAINING_DOCS = 500
 TRAINING_STRINGS = 20_000
-MIN_LOG_ODDS = 1.9  # on average over a string's pairs of characters
+MIN_LOG_ODDS = 1.6  # on average over a string's pairs of characters
+_UNSEEN = 0.3  # times that every pair is taken to occur beyond the samples
 _CODES = 128
 
 
@@ -74,8 +75,8 @@ def train_log_odds(samples: DataFrame) -> list[float]:
     """Log-odds of each character pair: a Markov model of random strings against one of ordinary strings.
 
     ``samples`` has ``string`` (ASCII) and ``is_random``.  The result has one
-    number per pair of ASCII codes, whatever the number of samples; unseen pairs
-    count as seen once.
+    number per pair of ASCII codes, whatever the number of samples; every pair
+    counts as seen ``_UNSEEN`` times more.
     """
     counts = (
         samples.where("length(string) > 1")
@@ -87,8 +88,8 @@ def train_log_odds(samples: DataFrame) -> list[float]:
     log_odds = []
     for first in range(_CODES):
         row = [seen.get(first * _CODES + second, (0, 0)) for second in range(_CODES)]
-        random, ordinary = (sum(pair[k] for pair in row) + _CODES for k in (0, 1))
-        log_odds += [math.log((r + 1) / random) - math.log((o + 1) / ordinary) for r, o in row]
+        random, ordinary = (sum(pair[k] for pair in row) + _UNSEEN * _CODES for k in (0, 1))
+        log_odds += [math.log((r + _UNSEEN) / random) - math.log((o + _UNSEEN) / ordinary) for r, o in row]
     return log_odds
 
 
