@@ -13,11 +13,11 @@ from tablesmith.session import read_table
 
 SHINGLE_CHARS = 10
 MIN_SIMILARITY_PERCENT = 80
-MIN_EQUAL_MINIMA = 6  # of 18; a pair at the threshold shares 14.4 on average, and fewer than 6 once in a million times
+BANDS = 10
+ROWS_PER_BAND = 3
+MIN_EQUAL_MINIMA = 12  # of 30; a pair at the threshold shares 24 on average, and fewer than 12 less than once in a million times
 
-_MINIMA = [f"h{i}" for i in range(18)]
-# Every minimum is in two bands, and two bands share one at most: of pairs at the threshold, 99.8 % meet in a band.
-_BANDS = [(i, 6 + (i + shift) % 6, 12 + (i + 2 * shift) % 6) for shift in range(2) for i in range(6)]
+_MINIMA = [f"h{i}" for i in range(BANDS * ROWS_PER_BAND)]
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -65,7 +65,9 @@ def line_minima(lines: DataFrame) -> DataFrame:
 
 def band_keys() -> Column:
     """One key per band, made of the band's minima; similar lines share at least one."""
-    return F.array(*[F.xxhash64(F.lit(band), *[_MINIMA[i] for i in members]) for band, members in enumerate(_BANDS)])
+    return F.array(*[
+        F.xxhash64(F.lit(band), *_MINIMA[band * ROWS_PER_BAND : (band + 1) * ROWS_PER_BAND]) for band in range(BANDS)
+    ])
 
 
 def _alike(left: str, right: str) -> Column:
