@@ -76,16 +76,20 @@ def _alike(left: str, right: str) -> Column:
     return equal >= MIN_EQUAL_MINIMA
 
 
+def _similar(one: Column, other: Column) -> Column:
+    """Whether the shingle sets of two lines are similar enough."""
+    sets = F.struct(_shingles(one).alias("a"), _shingles(other).alias("b"))
+    return _once(sets, lambda s: _once(
+        F.size(F.array_intersect(s["a"], s["b"])),
+        lambda common: 100 * common >= MIN_SIMILARITY_PERCENT * (F.size(s["a"]) + F.size(s["b"]) - common),
+    ))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of lines whose shingle sets are similar enough."""
-    left = texts.select(F.col("item").alias("a"), _shingles(F.col("line")).alias("of_a"))
-    right = texts.select(F.col("item").alias("b"), _shingles(F.col("line")).alias("of_b"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-        .where(100 * F.col("common") >= MIN_SIMILARITY_PERCENT * (F.size("of_a") + F.size("of_b") - F.col("common")))
-        .select("a", "b")
-    )
+    """Pairs (``a``, ``b``) of similar lines; the lines are moved, and their much larger shingle sets made where they meet."""
+    left = texts.select(F.col("item").alias("a"), F.col("line").alias("line_a"))
+    right = texts.select(F.col("item").alias("b"), F.col("line").alias("line_b"))
+    return pairs.join(left, "a").join(right, "b").where(_similar(F.col("line_a"), F.col("line_b"))).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
