@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.llm.components import band_components, band_members
+from tablesmith.llm.sketches import may_be_similar
 from tablesmith.llm.staging import broadcast_keys, staged
 from tablesmith.session import read_table
 
@@ -15,14 +18,15 @@ SHINGLE_CHARS = 10
 MIN_SIMILARITY_PERCENT = 80
 BANDS = 10
 ROWS_PER_BAND = 3
-MIN_EQUAL_MINIMA = 12  # of 30; a pair at the threshold shares 24 on average, and fewer than 12 less than once in a million times
+SKETCH_WORDS = 16
 
-_MINIMA = [f"h{i}" for i in range(BANDS * ROWS_PER_BAND)]
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed a single time."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+_BANDS = [f"band_{i}" for i in range(BANDS)]
+_SKETCH = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
+_CHARS_AT_ONCE = 60_000  # their shingles stay in a processor's cache
+_BASE = 0x9E3779B97F4A7C15
+_MIXER = np.uint64(0xD6E8FEB86659FD93)
+_MULTIPLIERS, _ADDENDS = np.random.RandomState(7).randint(0, 2**32, (2, BANDS * ROWS_PER_BAND), np.uint32)
+_MULTIPLIERS |= np.uint32(1)
 
 
 def has_text(line: Column | str) -> Column:
@@ -30,66 +34,111 @@ def has_text(line: Column | str) -> Column:
     return (F.col(line) if isinstance(line, str) else line).rlike(r"\S")
 
 
-def _code_points(line: Column) -> Column:
-    """The line in four bytes per character, so that any part of it is found at once."""
-    return F.encode(line, "UTF-32")
-
-
-def _starts(points: Column) -> Column:
-    """The byte (from 1) at which each shingle starts; a line too short for one starts a single, shorter one."""
-    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(points) - (4 * SHINGLE_CHARS - 1)), F.lit(4))
-
-
-def _shingle(points: Column, start: Column) -> Column:
-    return F.xxhash64(F.substring(points, start, F.lit(4 * SHINGLE_CHARS)))
-
+def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the shingles of all ``lines``, one from every character, with each line's first place and number.
 
-def _shingles(line: Column) -> Column:
-    """Hashes of a line's distinct character shingles, one from every character; a shorter line is its own only one."""
-    return F.array_distinct(_once(
-        _code_points(line), lambda points: F.transform(_starts(points), lambda start: _shingle(points, start))))
-
-
-def line_minima(lines: DataFrame) -> DataFrame:
-    """``item`` and the minima of its shingles under several hash functions, for all ``lines`` (``item``, ``line``).
-
-    Minima do not change when a line repeats, so the repeats are combined before anything is shuffled.
+    A shorter line is its own only shingle.  Hashes between the lines' own ones belong to no line.
     """
-    shingles = (
-        lines.select("item", _code_points(F.col("line")).alias("points"))
-        .select("item", "points", F.explode(_starts(F.col("points"))).alias("start"))
-        .select("item", _shingle(F.col("points"), F.col("start")).alias("shingle"))
-    )
-    return shingles.groupBy("item").agg(*[F.min(F.xxhash64(F.lit(i), "shingle")).alias(h) for i, h in enumerate(_MINIMA)])
+    sizes = np.maximum(np.fromiter(map(len, lines), np.int64, len(lines)), SHINGLE_CHARS)
+    text = "".join(line if len(line) >= SHINGLE_CHARS else line.ljust(SHINGLE_CHARS, "\n") for line in lines)
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+    hashes, width = points, 1
+    for bit in f"{SHINGLE_CHARS:b}"[1:]:  # from the hashes of the halves, then one more character where the width is odd
+        hashes, width = hashes[:-width] * np.uint64(pow(_BASE, width, 2**64)) + hashes[width:], 2 * width
+        if bit == "1":
+            hashes, width = hashes[:-1] * np.uint64(_BASE) + points[width:], width + 1
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIXER
+    return hashes ^ (hashes >> np.uint64(29)), np.cumsum(sizes) - sizes, sizes - (SHINGLE_CHARS - 1)
+
+
+def _pieces(*texts: list[str]) -> Iterator[slice]:
+    """Cut rows of ``texts`` where about ``_CHARS_AT_ONCE`` characters are full; a longer line is not cut."""
+    sizes = sum(np.fromiter(map(len, lines), np.int64, len(lines)) + SHINGLE_CHARS for lines in texts)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHARS_AT_ONCE, prepend=-1)).tolist()
+    yield from map(slice, starts, [*starts[1:], len(sizes)])
+
+
+def _band_keys(lines: list[str]) -> np.ndarray:
+    """One row per band with a key for each line, made of minima of the line's shingles under several hash functions."""
+    hashes, first, count = _shingles(lines)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)[: first[-1] + count[-1]]
+    cuts = np.column_stack([first, first + count]).ravel()[:-1]
+    minima = np.stack([np.minimum.reduceat(short * by + plus, cuts)[::2] for by, plus in zip(_MULTIPLIERS, _ADDENDS)])
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines), axis=1)
+    for row in range(ROWS_PER_BAND):
+        keys = (keys ^ (keys >> np.uint64(31))) * _MIXER + minima[row::ROWS_PER_BAND]
+    return keys
+
+
+def _band_keys_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        lines = batch["line"].tolist()
+        if lines:
+            keys = np.concatenate([_band_keys(lines[piece]) for piece in _pieces(lines)], axis=1).view(np.int64)
+            yield pd.DataFrame({"item": batch["item"].to_numpy(), **dict(zip(_BANDS, keys))})
+
+
+def line_bands(lines: DataFrame) -> DataFrame:
+    """``item`` and its key in each band, for every one of ``lines`` (``item``, ``line``); similar lines share at least one key."""
+    return lines.select("item", "line").mapInPandas(_band_keys_of, f"item long, {', '.join(f'{b} long' for b in _BANDS)}")
+
+
+def _members(lines: list[str]) -> np.ndarray:
+    """The distinct shingles of a few lines: the line's number in the upper 16 bits, the shingle's hash in the others."""
+    hashes, first, count = _shingles(lines)
+    places = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
+    return np.unique((hashes[places] >> np.uint64(16)) | np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(48), count))
+
+
+def _sizes(members: np.ndarray, n: int) -> np.ndarray:
+    return np.bincount((members >> np.uint64(48)).astype(np.int64), minlength=n)
+
+
+def _sketches_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    bits = 64 * SKETCH_WORDS
+    for batch in batches:
+        lines, sizes, words = batch["line"].tolist(), [], []
+        for piece in _pieces(lines):
+            members, n = _members(lines[piece]), len(lines[piece])
+            flipped = (members >> np.uint64(48)) * np.uint64(bits) + members % np.uint64(bits)
+            odd = np.bincount(flipped.astype(np.int64), minlength=n * bits) % 2 == 1
+            sizes.append(_sizes(members, n))
+            words.append(np.packbits(odd).view(np.int64).reshape(n, SKETCH_WORDS))
+        if lines:
+            yield pd.DataFrame({
+                "item": batch["item"].to_numpy(), "n_shingles": np.concatenate(sizes), **dict(zip(_SKETCH, np.concatenate(words).T))})
+
+
+def line_sketches(lines: DataFrame) -> DataFrame:
+    """``item``, ``n_shingles`` and a sketch of the line's shingle set, for each of ``lines`` (``item``, ``line``)."""
+    return lines.select("item", "line").mapInPandas(
+        _sketches_of, f"item long, n_shingles long, {', '.join(f'{w} long' for w in _SKETCH)}")
 
 
-def band_keys() -> Column:
-    """One key per band, made of the band's minima; similar lines share at least one."""
-    return F.array(*[
-        F.xxhash64(F.lit(band), *_MINIMA[band * ROWS_PER_BAND : (band + 1) * ROWS_PER_BAND]) for band in range(BANDS)
-    ])
+def _alike(left: str, right: str) -> Column:
+    """Whether two lines, given as table aliases, can be similar by their sketches."""
+    return may_be_similar(left, right, "n_shingles", _SKETCH, MIN_SIMILARITY_PERCENT)
 
 
-def _alike(left: str, right: str) -> Column:
-    """Whether two lines, given as table aliases, share enough minima to be compared."""
-    equal = sum(((F.col(f"{left}.{h}") == F.col(f"{right}.{h}")).cast("int") for h in _MINIMA), F.lit(0))
-    return equal >= MIN_EQUAL_MINIMA
+def _similar(ones: list[str], others: list[str]) -> np.ndarray:
+    """Whether the shingle sets of each of a few lines and its counterpart in ``others`` are similar enough."""
+    a, b = _members(ones), _members(others)
+    common = _sizes(np.intersect1d(a, b, assume_unique=True), len(ones))
+    return 100 * common >= MIN_SIMILARITY_PERCENT * (_sizes(a, len(ones)) + _sizes(b, len(ones)) - common)
 
 
-def _similar(one: Column, other: Column) -> Column:
-    """Whether the shingle sets of two lines are similar enough."""
-    sets = F.struct(_shingles(one).alias("a"), _shingles(other).alias("b"))
-    return _once(sets, lambda s: _once(
-        F.size(F.array_intersect(s["a"], s["b"])),
-        lambda common: 100 * common >= MIN_SIMILARITY_PERCENT * (F.size(s["a"]) + F.size(s["b"]) - common),
-    ))
+def _similar_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        ones, others = batch["line_a"].tolist(), batch["line_b"].tolist()
+        if ones:
+            yield batch.loc[np.concatenate([_similar(ones[piece], others[piece]) for piece in _pieces(ones, others)]), ["a", "b"]]
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of similar lines; the lines are moved, and their much larger shingle sets made where they meet."""
     left = texts.select(F.col("item").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("item").alias("b"), F.col("line").alias("line_b"))
-    return pairs.join(left, "a").join(right, "b").where(_similar(F.col("line_a"), F.col("line_b"))).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "line_a", "line_b").mapInPandas(_similar_of, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -103,11 +152,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).select(
         "doc_id", "text_hash", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")
     ).where(has_text("line")).withColumn("item", F.xxhash64("line"))
-    minima = staged(line_minima(lines.select("item", "line")), "line-minima")
-    members = band_members(minima.select("item", F.explode(band_keys()).alias("band")), "line")
+    bands = staged(line_bands(lines), "line-bands")
+    members = band_members(bands.select("item", F.explode(F.array(*_BANDS)).alias("band")), "line")
     compared = broadcast_keys(staged(members.select("item").distinct(), "line-compared"))
     texts = staged(lines.select("item", "line").join(compared, "item").dropDuplicates(["item"]), "line-texts")
-    details = staged(minima.join(compared, "item"), "line-details")
+    details = staged(line_sketches(texts), "line-details")
     labels = band_components(members, details, _alike, lambda pairs: _confirmed(pairs, texts), "line")
 
     place = F.struct("doc_id", "text_hash", "line_no")

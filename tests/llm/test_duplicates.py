@@ -137,3 +137,15 @@ def test_lines_of_white_space_stay(spark):
     text = "First part of it here\r\n\r\nSecond part of it here\r\n\r\nThird\n\t\nFourth\n\t\nend"
     docs = spark.createDataFrame([(1, text), (2, "\r\n\t\nanother text")], "doc_id long, text string")
     assert {r.text for r in lines.without_repeated_lines(docs).collect()} == {text, "\r\n\t\nanother text"}
+
+
+def test_lines_that_share_a_passage_only_are_not_compared_in_full(spark, monkeypatch):
+    random.seed(5)
+    passage, *ends = ("".join(random.choices("abcdefghijklmnopqrstuvwxyz ", k=n)) for n in (200, *[70] * 40))
+    texts = list(enumerate([*(passage + "." + end + "." for end in ends), passage + ".first", passage + ".other"]))
+    compared = []
+    confirmed = lines._confirmed
+    monkeypatch.setattr(lines, "_confirmed", lambda pairs, texts: compared.append(pairs.count()) or confirmed(pairs, texts))
+    found = lines.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found] == [41]
+    assert sum(compared) < 42
