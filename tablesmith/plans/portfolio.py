@@ -33,6 +33,28 @@ def positions(holdings: DataFrame) -> DataFrame:
     return latest.filter(F.col("__n") > 0).select(*HOLDING_KEY, "value")
 
 
+def holding_totals(holdings: DataFrame) -> DataFrame:
+    """One row per holding key with what the reports need of its current rows: value, cost, gains and losses."""
+    gain = F.col("market_value") - F.col("cost_basis")
+    return dedup.latest_aggregates(
+        holdings, HOLDING_KEY, DELTA,
+        {
+            "value": F.sum("market_value"),
+            "n_values": F.count("market_value"),
+            "cost": F.sum("cost_basis"),
+            "gains": F.sum(F.when(gain > 0, gain)),
+            "losses": F.sum(F.when(gain < 0, gain)),
+        },
+    )
+
+
+def _positions(spark: SparkSession, data_dir: str, totals: DataFrame | None) -> DataFrame:
+    """Positions from ``totals`` (see :func:`holding_totals`) where several reports share them, else from the holdings."""
+    if totals is None:
+        return positions(read_table(spark, data_dir, "holdings"))
+    return totals.filter(F.col("n_values") > 0).select(*HOLDING_KEY, "value")
+
+
 def with_portfolio_weight(pos: DataFrame) -> DataFrame:
     """Add ``portfolio_weight`` = 100 × value / account-quarter total (NULL if 0)."""
     totals = pos.groupBy(*ACCOUNT_QUARTER).agg(F.sum("value").alias("__total"))
@@ -45,14 +67,14 @@ def _securities(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return sec
 
 
-def top_holdings(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+def top_holdings(spark: SparkSession, data_dir: str, top_n: int = 10, totals: DataFrame | None = None) -> DataFrame:
     """Per account-quarter, the ``top_n`` positions by portfolio weight.
 
     The rank filter lets Spark cut each group to ``top_n`` rows inside every
     map task before the shuffle (a window group limit), so a large account
     sends at most ``top_n`` rows per task to its final ranking.
     """
-    pos = with_portfolio_weight(positions(read_table(spark, data_dir, "holdings")))
+    pos = with_portfolio_weight(_positions(spark, data_dir, totals))
     w = Window.partitionBy(*ACCOUNT_QUARTER).orderBy(
         F.col("portfolio_weight").desc_nulls_last(), F.col("security_id").asc()
     )
@@ -74,9 +96,9 @@ def _share_by(pos: DataFrame, group_col: str) -> DataFrame:
     return groups.join(totals, list(ACCOUNT_QUARTER)).withColumn("portfolio_weight", weight)
 
 
-def sector_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_weights(spark: SparkSession, data_dir: str, totals: DataFrame | None = None) -> DataFrame:
     """Per account-quarter and sector: share of portfolio value and positions."""
-    pos = positions(read_table(spark, data_dir, "holdings"))
+    pos = _positions(spark, data_dir, totals)
     pos = pos.join(_securities(spark, data_dir, "sector_id"), "security_id", "left")
     return _share_by(pos, "sector_id").select(
         "reporting_year", "reporting_quarter", "account_tkn_id", "sector_id", "positions", "portfolio_weight"
@@ -103,9 +125,9 @@ def dividend_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.groupBy("reporting_year", "reporting_quarter", "account_tkn_id").agg(income.alias("dividend_income"))
 
 
-def country_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_exposure(spark: SparkSession, data_dir: str, totals: DataFrame | None = None) -> DataFrame:
     """Per account-quarter and issuer country (trimmed, lower-cased): value share."""
-    pos = positions(read_table(spark, data_dir, "holdings"))
+    pos = _positions(spark, data_dir, totals)
     country = F.nullif(F.lower(F.trim(F.col("country"))), F.lit(""))
     pos = pos.join(_securities(spark, data_dir, country.alias("country")), "security_id", "left")
     return _share_by(pos, "country").select(
@@ -113,19 +135,9 @@ def country_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_value(spark: SparkSession, data_dir: str, totals: DataFrame | None = None) -> DataFrame:
     """Per account-quarter: positions, value, cost basis, unrealized gains and losses."""
-    gain = F.col("market_value") - F.col("cost_basis")
-    per_key = dedup.latest_aggregates(
-        read_table(spark, data_dir, "holdings"), HOLDING_KEY, DELTA,
-        {
-            "value": F.sum("market_value"),
-            "n_values": F.count("market_value"),
-            "cost": F.sum("cost_basis"),
-            "gains": F.sum(F.when(gain > 0, gain)),
-            "losses": F.sum(F.when(gain < 0, gain)),
-        },
-    )
+    per_key = holding_totals(read_table(spark, data_dir, "holdings")) if totals is None else totals
     return (
         per_key.groupBy(*ACCOUNT_QUARTER)
         .agg(
@@ -150,9 +162,9 @@ def _weighted(value: str, attr: str):
     return F.when(den != 0, num / den)
 
 
-def portfolio_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_characteristics(spark: SparkSession, data_dir: str, totals: DataFrame | None = None) -> DataFrame:
     """Per account-quarter: holdings count, value-weighted yield and market cap."""
-    pos = positions(read_table(spark, data_dir, "holdings"))
+    pos = _positions(spark, data_dir, totals)
     pos = pos.join(_securities(spark, data_dir, "dividend_yield", "market_capitalization"), "security_id", "left")
     return pos.groupBy(*ACCOUNT_QUARTER).agg(
         F.count(F.lit(1)).alias("number_of_holdings"),

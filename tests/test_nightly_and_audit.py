@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.operators.binding import ColumnSpec
-from tablesmith.plans import audit, slices
+from tablesmith.plans import audit, portfolio, slices
 from tablesmith.plans.ingest import MarkStore, import_with_late_rows, read_import
 from tablesmith.plans.nightly import NightlyLoad
 from tablesmith.plans.reports import Report, publish_reports
@@ -110,3 +110,24 @@ def test_fields_that_lose_their_value(spark):
     assert lost["int"] == {r.text for r in fields.collect()} - {"7"}
     assert lost["float"] == {"N/A", "2024-02-30 10:00:00"}
     assert lost["varchar"] == set()
+
+
+def test_reports_from_shared_totals_equal_those_from_the_holdings(spark, scratch):
+    day = lambda d: dt.datetime(2024, 1, d)
+    rows = [  # account, security, quarter, version, value, cost; the first key has two versions, the second a tie
+        (1, 1, 1, day(1), 5.0, 1.0), (1, 1, 1, day(2), 10.0, 12.0), (1, 2, 1, day(1), 4.0, 1.0), (1, 2, 1, day(1), 6.0, 9.0),
+        (1, 3, 1, day(1), None, 2.0), (2, 1, 1, None, 8.0, 3.0), (2, 1, 1, day(3), 1.0, 1.0), (None, 2, 2, day(1), 7.0, None),
+    ]
+    schema = "account_tkn_id long, security_id long, reporting_quarter int, last_modified timestamp_ntz, market_value double, cost_basis double"
+    holdings = spark.createDataFrame(rows, schema).withColumn("reporting_year", F.lit(2024))
+    holdings.write.parquet(f"{scratch}/holdings.parquet")
+    securities = [(1, "One", 1, "US", 1.0, 5.0), (2, "Two", 2, None, None, 7.0)]
+    spark.createDataFrame(
+        securities, "id long, company_name string, sector_id int, country string, dividend_yield double, market_capitalization double"
+    ).write.parquet(f"{scratch}/securities.parquet")
+    totals = portfolio.holding_totals(holdings)
+    assert totals.count() == 5
+    for report in (portfolio.portfolio_value, portfolio.portfolio_characteristics, portfolio.sector_weights,
+                   portfolio.country_exposure, portfolio.top_holdings):
+        shared, own = (sorted(map(str, found.collect())) for found in (report(spark, scratch, totals=totals), report(spark, scratch)))
+        assert shared == own and own
