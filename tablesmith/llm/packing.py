@@ -32,7 +32,9 @@ class _WordIds(dict):
     """Token ids of words as little-endian bytes, filled on demand.
 
     The tokenizer never joins characters across a space, so a text's ids are its
-    words' ids in a row, and most words of a text have been seen before.
+    words' ids in a row, and most words of a text have been seen before.  A new word
+    of plain letters goes straight to the tokenizer's model: normalizing and splitting
+    would leave it whole, and take most of the time.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -40,13 +42,19 @@ class _WordIds(dict):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._model = self._tokenizer.model
+        as_bytes = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._in_model = str.maketrans({c: as_bytes(c)[0][0] for c in _PLAIN_LETTERS})
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_PUNCTUATION)
         if stem and len(stem) < len(word) and stem[-1] in _PLAIN_LETTERS:
             return self[stem] + self[word[len(stem) :]]  # the tokenizer parts letters and punctuation, too
-        if word and not word.islower() and _PLAIN_LETTERS.issuperset(word):
-            ids = self[word.lower()]  # nor does it tell upper from lower case
+        if word and _PLAIN_LETTERS.issuperset(word):
+            if word.islower():
+                ids = array("I", [token.id for token in self._model.tokenize(word.translate(self._in_model))]).tobytes()
+            else:
+                ids = self[word.lower()]  # nor does it tell upper from lower case
         else:
             ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= _CACHED_WORDS:

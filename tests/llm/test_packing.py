@@ -21,6 +21,14 @@ def test_cached_words_give_the_tokenizer_ids():
         assert words.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
+def test_plain_words_skip_normalizing_and_splitting():
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer, words = tokenizers.Tokenizer.from_file(TOKENIZER_FILE), packing._WordIds(TOKENIZER_FILE)
+    words._tokenizer = None
+    text = " ".join(["the", "Straße", "overfitting", "ÉTÉ", *sorted(packing._PLAIN_LETTERS), "".join(sorted(packing._PLAIN_LETTERS))])
+    assert words.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
 def test_lower_bound_and_packing():
     random.seed(7)
     for _ in range(200):
