@@ -79,6 +79,17 @@ def test_latest_table_folds_deltas_into_bases(spark, scratch):
     assert sorted(r["v"] for r in table.current().collect()) == expected
 
 
+def test_latest_table_leaves_keys_without_changes_in_place(spark, scratch):
+    table = LatestTable(spark, scratch + "/place", ["k"], "d", compact_every=1)
+    table.merge_batch(spark.createDataFrame([("a", 1, 1), (None, 1, 2), ("c", 5, 3), ("c", 5, 4)], "k string, d int, v int"), 0)
+    table.compact_every = 8
+    table.merge_batch(spark.createDataFrame([(None, 2, 5), ("c", 4, 6), ("e", 1, 7)], "k string, d int, v int"), 1)
+    current = table.current()
+    assert sorted(r["v"] for r in current.collect()) == [1, 3, 4, 5, 7]
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan  # rows of other keys pass by without being compared
+
+
 def test_full_import_round_trips_exactly(spark, data_root):
     import os
 
