@@ -52,6 +52,25 @@ def test_incremental_import_resumes_without_loss_or_repeat(spark, scratch):
     assert marks.current("db", "t") == base + dt.timedelta(hours=20)
 
 
+def test_late_rows_are_found_by_their_keys(spark, scratch, monkeypatch):
+    from tablesmith.plans import ingest
+
+    folders = []
+    monkeypatch.setattr(ingest, "new_work_dir", lambda _, purpose: folders.append(f"{scratch}/{purpose}-{len(folders)}") or folders[-1])
+    specs = [ColumnSpec("ID", 1, "bigint"), ColumnSpec("TS", 2, "datetime2")]
+    rows = [(i, dt.datetime(2024, 1, day), run) for i, day, run in [(1, 5, 1), (2, 6, 1), (3, 2, 2), (4, 9, 2), (5, 6, 2)]]
+    src = spark.createDataFrame(rows, "id long, ts timestamp_ntz, run int")
+    marks = MarkStore(spark, scratch + "/marks")
+    for run in (1, 2):
+        ingest.import_with_late_rows(
+            spark, src.filter(F.col("run") <= run).drop("run"), specs, scratch + "/raw", marks, "db", "t", "ts", "id", str(run))
+    moved = spark.read.parquet(folders[-1])
+    assert moved.columns == ["key"] and sorted(r["key"] for r in moved.collect()) == ["3", "5"]
+    back = read_import(spark, scratch + "/raw", specs, partition_cols=["run", "late"]).collect()
+    assert sorted((r["ID"], r["run"], r["late"]) for r in back) == [
+        ("1", "1", "false"), ("2", "1", "false"), ("3", "2", "true"), ("4", "2", "false"), ("5", "2", "true")]
+
+
 def test_latest_table_batches_retry_and_equal_batch_result(spark, scratch):
     table = LatestTable(spark, scratch + "/latest", ["k"], "d")
     b0 = spark.createDataFrame([("a", 1, 1), ("b", 5, 2)], "k string, d int, v int")
