@@ -23,6 +23,7 @@ from tablesmith.plans.holdings import DELTA, HOLDING_KEY
 from tablesmith.session import read_table
 
 ACCOUNT_QUARTER = ("account_tkn_id", "reporting_year", "reporting_quarter")
+ROWS_PER_TASK = 100_000
 
 
 def positions(holdings: DataFrame) -> DataFrame:
@@ -253,26 +254,26 @@ def restricted_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per restriction and quarter: accounts, positions and value held under it.
 
     A security falls under R when it is linked to R or to any descendant of
-    R.  The security -> restriction map is bounded by the reference tables and
-    is broadcast after a size check; positions never shuffle for it.
+    R.  Each position gets its security's restrictions as one array, and positions are dealt by
+    account and quarter before these unfold: every account is then counted where
+    its positions are, in tasks whose number grows with the holdings.
     """
     closure = restriction_closure(spark, data_dir)
     links = read_table(spark, data_dir, "security_restrictions").select("security_id", "restriction_id").distinct()
-    under = (
-        links.join(closure, "restriction_id")
-        .select("security_id", F.col("ancestor_id").alias("restriction"))
-        .distinct()
-    )
-    pos = positions(read_table(spark, data_dir, "holdings"))
-    held = pos.join(under, "security_id")
-    return held.groupBy(F.col("restriction").alias("restriction_id"), "reporting_year", "reporting_quarter").agg(
-        F.count_distinct("account_tkn_id").alias("accounts"),
-        F.count(F.lit(1)).alias("positions"),
+    under = links.join(closure, "restriction_id").groupBy("security_id").agg(
+        F.collect_set("ancestor_id").alias("restrictions"))
+    holdings = read_table(spark, data_dir, "holdings")
+    held = positions(holdings).join(under, "security_id").select(*ACCOUNT_QUARTER, "value", "restrictions")
+    dealt = held.repartition(1 + holdings.count() // ROWS_PER_TASK, *ACCOUNT_QUARTER)
+    per_account = dealt.select(*ACCOUNT_QUARTER, "value", F.explode("restrictions").alias("restriction_id")).groupBy(
+        "restriction_id", *ACCOUNT_QUARTER).agg(F.count(F.lit(1)).alias("positions"), F.sum("value").alias("value"))
+    return per_account.groupBy("restriction_id", "reporting_year", "reporting_quarter").agg(
+        F.count("account_tkn_id").alias("accounts"),
+        F.sum("positions").alias("positions"),
         F.sum("value").alias("market_value"),
     )
 
 
-
 def matched_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account-quarter, its matched benchmark index name (``benchmark``)."""
     bench = account_benchmarks(read_table(spark, data_dir, "account_info")).filter(

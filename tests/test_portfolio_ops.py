@@ -63,3 +63,18 @@ def test_closure_matches_brute_force(spark, parents):
     nodes = spark.createDataFrame(list(parents.items()), "id long, parent_id long")
     got = {(r[0], r[1]): r[2] for r in ancestor_closure(nodes).select("node_id", "ancestor_id", "depth").collect()}
     assert got == _brute_closure(parents)
+
+
+def test_restricted_holdings_take_more_tasks_as_holdings_grow(spark, small_dir, monkeypatch):
+    from tablesmith.plans import portfolio
+
+    def rows():
+        found = portfolio.restricted_holdings(spark, small_dir)
+        return found, sorted((r[0], r[1], r[2], r[3], r[4], round(r[5], 2)) for r in found.collect())
+
+    _, whole = rows()
+    monkeypatch.setattr(portfolio, "ROWS_PER_TASK", 100)
+    cut, same = rows()
+    assert same == whole
+    n = portfolio.read_table(spark, small_dir, "holdings").count()
+    assert f"], {1 + n // 100}" in cut._jdf.queryExecution().optimizedPlan().toString()
