@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tablesmith.llm.staging import broadcast_keys, staged
 
+SAMPLED = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for all nodes of ``edges`` (``a``, ``b``).
@@ -52,17 +54,13 @@ def _smaller_to_minimum(links: DataFrame) -> DataFrame:
 
 
 def band_members(keys: DataFrame, purpose: str) -> DataFrame:
-    """Items (``band``, ``item``) whose band holds another item.
+    """Items (``band``, ``item``) whose band holds another item, with the band's ``first``, its smallest item.
 
-    Each comes with two items of its band to be compared with: ``first``, the
-    smallest, is the same in most bands of a group of copies; ``other`` is picked
-    by a hash and so differs from band to band.
+    It is the same in most bands of a group of copies.
     """
     shared = keys.groupBy("band").agg(F.min("item").alias("first"), F.max("item").alias("last")).where("first < last")
     shared = broadcast_keys(staged(shared.select("band", "first"), f"{purpose}-shared"))
-    found = staged(keys.join(shared, "band").select("band", "item", "first").distinct(), f"{purpose}-found")
-    others = found.groupBy("band").agg(F.min(F.struct(F.xxhash64("item", "band"), "item")).getField("item").alias("other"))
-    return staged(found.join(others, "band"), f"{purpose}-members")
+    return staged(keys.join(shared, "band").select("band", "item", "first").distinct(), f"{purpose}-members")
 
 
 def band_components(
@@ -79,24 +77,26 @@ def band_components(
     ``confirmed`` keeps those pairs (``a``, ``b``) that are links.
 
     Each item is first compared with the ``first`` item of its bands, then, where
-    that left them apart, with the ``other`` ones.  This joins large groups of copies
+    that left them apart, with up to ``SAMPLED`` others, picked by a hash and so
+    different from band to band.  This joins large groups of near copies
     without pairing their members.  Only bands that still hold several
     components are then compared pair by pair, across components, and only pairs
     that are ``alike`` leave that join.
     """
-    def likely(chosen: str, among: DataFrame) -> DataFrame:
-        pairs = among.where(F.col("item") != F.col(chosen)).select(
-            F.least("item", chosen).alias("a"), F.greatest("item", chosen).alias("b")).distinct()
+    def likely(pairs: DataFrame) -> DataFrame:
         return (
-            pairs.join(details.alias("x"), F.col("a") == F.col("x.item"))
+            pairs.select(F.least("item", "with").alias("a"), F.greatest("item", "with").alias("b")).distinct()
+            .join(details.alias("x"), F.col("a") == F.col("x.item"))
             .join(details.alias("y"), F.col("b") == F.col("y.item"))
             .where(alike("x", "y")).select("a", "b")
         )
 
-    tried = staged(likely("first", members), f"{purpose}-pairs")
+    tried = staged(likely(members.where("item <> first").withColumnRenamed("first", "with")), f"{purpose}-pairs")
     links = staged(confirmed(tried), f"{purpose}-links")
-    others = likely("other", _in_open_bands(members, links, purpose)).join(tried, ["a", "b"], "left_anti")
+    apart = _in_open_bands(members, links, purpose)
+    others = staged(likely(_with_sampled(apart)).join(tried, ["a", "b"], "left_anti"), f"{purpose}-pairs")
     links = links.unionByName(staged(confirmed(others), f"{purpose}-links"))
+    tried = tried.unionByName(others)
     unsettled = staged(_in_open_bands(members, links, purpose).join(details, "item"), f"{purpose}-unsettled")
     across = unsettled.alias("x").join(
         unsettled.alias("y"),
@@ -107,6 +107,14 @@ def band_components(
     return connected_components(links.unionByName(more))
 
 
+def _with_sampled(members: DataFrame) -> DataFrame:
+    """Pair each item of a band with those of up to ``SAMPLED`` of the band's items that are in other components."""
+    part = F.pmod(F.xxhash64("band", "item"), F.lit(SAMPLED))
+    chosen = members.groupBy("band", part.alias("part")).agg(
+        F.min(F.struct(F.xxhash64("item", "band"), "item", "component")).alias("chosen"))
+    return members.join(chosen, "band").where("component <> chosen.component").select("item", F.col("chosen.item").alias("with"))
+
+
 def _in_open_bands(members: DataFrame, links: DataFrame, purpose: str) -> DataFrame:
     """Members of bands that hold several components of ``links``, with their ``component``."""
     labelled = staged(

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tablesmith.llm import components, lines, neardup
 
@@ -31,6 +32,19 @@ def test_components_of_paths_stars_and_random_graphs(spark):
     assert found == expected
 
 
+def test_a_large_group_is_joined_without_pairing_its_members(spark):
+    random.seed(9)
+    values = [(0, 50)] + [(i, random.randrange(100)) for i in range(1, 300)]
+    details = spark.createDataFrame(values, "item long, value long")
+    members = components.band_members(details.selectExpr("item", "1L AS band"), "test")
+    compared = []
+    found = components.band_components(
+        members, details, lambda a, b: F.abs(F.col(f"{a}.value") - F.col(f"{b}.value")) <= 20,
+        lambda pairs: compared.append(pairs.count()) or pairs, "test")
+    assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i, _ in values}
+    assert sum(compared) < 10 * len(values)
+
+
 def shingles(text):
     words = text.lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
